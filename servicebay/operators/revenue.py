@@ -452,3 +452,6 @@ flagged AS (
 SELECT dealer_id, month, total_revenue, warranty_pct, risk_flag,
        COALESCE(risk_flag <> LAG(risk_flag) OVER (PARTITION BY dealer_id ORDER BY month), FALSE) AS flag_changed
 FROM flagged""".format(facts=_MONTHLY_FACTS_CTE, pct=rounded_percent_sql("cw", "ct"))
+
+# The flags CTE (dealer rows with warranty_pct and risk_flag) for statements built on the report.
+FLAGS_CTE = _MIX_CTE
