@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import fleet, revenue, timelines
+from servicebay.operators import fleet, mining, revenue, sketches, timelines
 from servicebay.sources.tables import read_table, read_tables
 
 
@@ -91,3 +91,28 @@ def reliability_vs_warranty(spark: SparkSession, root: str) -> DataFrame:
     """Warranty rows and cost per vehicle by reliability rating."""
     t = read_tables(spark, root, "vehicles", "service")
     return fleet.reliability_vs_warranty(t["vehicles"], t["service"])
+
+
+def service_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of service amounts per type."""
+    return sketches.amount_quantiles(read_table(spark, root, "service"))
+
+
+def distinct_vehicles_per_dealer(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct vehicles serviced per dealer."""
+    return sketches.distinct_vehicles_per_dealer(read_table(spark, root, "service"))
+
+
+def fault_code_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Ten most frequent fault codes per month."""
+    return sketches.fault_code_heavy_hitters(read_table(spark, root, "service"))
+
+
+def parts_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Part sets often replaced together."""
+    return mining.frequent_itemsets(read_table(spark, root, "service"))
+
+
+def parts_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules 'when these parts are replaced, this part is too'."""
+    return mining.association_rules(read_table(spark, root, "service"))
