@@ -298,3 +298,53 @@ def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
         F.when(F.col("problem").isNull(), response).alias("response"),
         F.when(F.col("problem").isNotNull(), error).alias("error"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Ranked search over other texts and batches of single-term queries.
+
+NOTES_QUERY = "regen not completing P2463"
+NOTES_LIMIT = 10
+NOTE_KEY = ("service_id", "_note_id")
+
+
+def notes_search(spark: SparkSession, service: DataFrame, query: str = NOTES_QUERY, limit: int = NOTES_LIMIT) -> DataFrame:
+    """BM25 search over distinct (service_id, technician_notes) pairs holding a token.
+
+    Notes are keyed by service id and a SHA-256 of the text, so postings do
+    not carry the note text; only the final hits are joined back to it.
+    """
+    notes = (
+        service.filter(F.col("technician_notes").isNotNull())
+        .select("service_id", "technician_notes")
+        .distinct()
+        .withColumn("_note_id", F.sha2(F.col("technician_notes"), 256))
+        .filter(F.size(tokens(F.col("technician_notes"))) > 0)
+    )
+    index = build_index(notes.select(*NOTE_KEY, F.col("technician_notes").alias("note")), NOTE_KEY, "note")
+    ranked = scores(index.postings, index.stats, query_terms(spark, query), NOTE_KEY)
+    texts = notes.select(*NOTE_KEY, "technician_notes")
+    hits = ranked.join(texts, list(NOTE_KEY))
+    order = [F.col("score").desc(), F.col("service_id").asc(), F.col("technician_notes").asc()]
+    top = hits.orderBy(*order).limit(limit)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
+        "rank", "service_id", "score", "technician_notes"
+    )
+
+
+def single_term_top_k(index: Index, queries: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` chunks for each row of ``queries`` (columns ``query_key, term``) searched alone.
+
+    One pass over the matching postings answers every query; the per-query
+    top-k is a rank-limited window.
+    """
+    hits = index.postings.join(queries, "term")
+    df = hits.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("_df"))
+    parts = hits.join(df, "term").crossJoin(F.broadcast(_stats_columns(index.stats)))
+    scored = parts.select(
+        "query_key",
+        *KEY,
+        _part(F.col("tf").cast("double"), F.col("chunk_tokens").cast("double"), F.col("_df"), F.col("_n"), F.col("_avgdl")).alias("score"),
+    )
+    order = Window.partitionBy("query_key").orderBy(F.col("score").desc(), *[F.col(c).asc() for c in KEY])
+    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -161,3 +161,25 @@ def search_request_audit(spark: SparkSession, root: str) -> DataFrame:
 def text_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Chunks of the ``documents`` table's texts."""
     return chunking.chunk_texts(read_table(spark, root, "documents"))
+
+
+def notes_search(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword search over technicians' notes."""
+    return search.notes_search(spark, read_table(spark, root, "service"))
+
+
+def fault_code_guides(spark: SparkSession, service: DataFrame, index_path: str, k: int = 3) -> DataFrame:
+    """For every fault code in the service records, the ``k`` best manual passages."""
+    from servicebay.functions.text import fault_codes
+
+    codes = (
+        service.filter(F.col("fault_code").isNotNull())
+        .select("service_id", F.explode(fault_codes(F.col("fault_code"))).alias("fault_code"))
+        .groupBy("fault_code")
+        .agg(F.count_distinct("service_id").alias("events"))
+    )
+    queries = codes.select(F.col("fault_code").alias("query_key"), F.lower("fault_code").alias("term"))
+    hits = search.single_term_top_k(search.read_index(spark, index_path), queries, k)
+    return hits.join(codes, hits["query_key"] == codes["fault_code"]).select(
+        "fault_code", "events", "rank", *search.KEY, F.col("score").cast(search.SCORE).alias("score")
+    )

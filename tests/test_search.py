@@ -235,3 +235,38 @@ def test_json_answers_match_brute_force(spark, small_index):
             cache[q] = brute_force(chunks, q, 1000)
         want = [{c: by_key[(p, i)][c] for c in cols} for _, p, i, _ in cache[q][:lim]]
         assert json.loads(response) == {"results": want}, rid
+
+
+def test_notes_search_matches_brute_force(spark):
+    svc = read_table(spark, SMALL, "service").select("service_id", "technician_notes").distinct().collect()
+    docs = [r for r in svc if r.technician_notes is not None and _toks(r.technician_notes)]
+    terms = set(_toks(search.NOTES_QUERY))
+    n = len(docs)
+    avgdl = sum(len(_toks(d.technician_notes)) for d in docs) / n
+    tfs = [Counter(_toks(d.technician_notes)) for d in docs]
+    dfs = {t: sum(1 for tf in tfs if t in tf) for t in terms}
+    scored = []
+    for d, tf in zip(docs, tfs):
+        dl = sum(tf.values())
+        parts = [
+            _round9(math.log(1 + (n - dfs[t] + 0.5) / (dfs[t] + 0.5)) * tf[t] * 2.2
+                    / (tf[t] + 1.2 * (0.25 + 0.75 * dl / avgdl)))
+            for t in terms if tf[t]
+        ]
+        if parts:
+            scored.append((-sum(parts), d.service_id, d.technician_notes))
+    scored.sort()
+    want = [(i + 1, s[1], -s[0], s[2]) for i, s in enumerate(scored[:10])]
+    got = [tuple(r) for r in jobs.notes_search(spark, SMALL).collect()]
+    assert got == want
+
+
+def test_fault_code_guides_match_single_searches(spark, small_index):
+    tables, chunks = small_index
+    svc = read_table(spark, SMALL, "service")
+    got = {}
+    for r in jobs.fault_code_guides(spark, svc, tables.index).collect():
+        got.setdefault(r.fault_code, []).append((r.rank, r.relative_path, r.chunk_index, r.score))
+    assert got
+    for code, hits in list(got.items())[:15]:
+        assert sorted(hits) == brute_force(chunks, code, 3)
