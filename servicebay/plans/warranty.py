@@ -73,3 +73,16 @@ def warranty_monthly(spark: SparkSession, root: str) -> DataFrame:
 def flag_history(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative month-by-month warranty share, flag and flag changes per dealer."""
     return revenue.flag_history(*_facts(spark, root))
+
+
+def analytics_run(spark: SparkSession, extracts: dict[str, str], base: str) -> DataFrame:
+    """Load the five CSV extracts, record their row counts, and report warranty risk.
+
+    The loaded tables and their counts are published as one version under
+    ``base``; the returned report is computed from the stored tables.
+    """
+    from servicebay.sources import csv_tables, versioned
+
+    tables = csv_tables.load_star_schema(spark, extracts, base)
+    versioned.publish(spark, base, {"row_counts": csv_tables.loaded_row_counts(tables)})
+    return revenue.warranty_report(tables["dealers"], tables["vehicle_sales"], tables["service"])
