@@ -128,6 +128,12 @@ def revenue_mix(dealers: DataFrame, sales: DataFrame, service: DataFrame) -> Dat
     return _with_total(mix).filter(F.col("total_revenue") > 0)
 
 
+def mix_from_sums(dealers: DataFrame, sums: DataFrame) -> DataFrame:
+    """The revenue mix from per-raw-dealer-id sums of the four streams."""
+    mix = dealers.select("dealer_id", "dealer_name", "region").join(sums, "dealer_id", "left")
+    return _with_total(mix).filter(F.col("total_revenue") > 0)
+
+
 def _flag(pct: Column, threshold: float) -> Column:
     return F.when(pct >= F.lit(Decimal(str(threshold))), F.lit(SUSPICIOUS)).otherwise(F.lit(NORMAL))
 

@@ -1,0 +1,146 @@
+"""Keyed tables maintained incrementally: bucketed copy-on-write with a version log.
+
+Rows are hash-partitioned into ``buckets`` by their group columns (every
+row of one group lives in one bucket). A version rewrites only the buckets
+it touches, into a folder of its own, and records ``(version, table,
+bucket, path)`` rows in the log of the table set; untouched buckets keep
+pointing at the folders of earlier versions. The cost of an update is
+proportional to the touched buckets, not to the table.
+
+Publishing is one append to the log, for every table changed in that
+version together, so readers see whole versions only. An update always
+reads the state *before* its version number; replaying a version (after a
+crash, with the same input) therefore recomputes the same folders and
+overwrites them, and changes nothing.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+LOG = "_log"
+LOG_SCHEMA = "version bigint, table_name string, bucket int, path string, published_at timestamp"
+BUCKET = "_bucket"
+
+
+def _drop_groups(rows: DataFrame, groups: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose group (compared NULL-safely) is not in ``groups``."""
+    renamed = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cols])
+    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in cols])
+    return rows.join(renamed, on, "left_anti")
+
+
+@dataclass
+class KeyedTable:
+    """One bucketed table of a table set under ``base``."""
+
+    spark: SparkSession
+    base: str
+    name: str
+    schema: StructType
+    group_cols: list[str]
+    buckets: int = 16
+    bucket_cols: list[str] | None = None
+
+    def bucket_of(self, df: DataFrame) -> Column:
+        cols = self.bucket_cols or self.group_cols
+        return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.base}/{LOG}")
+        except AnalysisException:
+            return None
+
+    def paths(self, before_version: int | None = None) -> dict[int, str]:
+        """Current folder per bucket (at most ``buckets`` rows reach the driver)."""
+        log = self._log()
+        if log is None:
+            return {}
+        mine = log.filter(F.col("table_name") == self.name)
+        if before_version is not None:
+            mine = mine.filter(F.col("version") < before_version)
+        latest = mine.groupBy("bucket").agg(F.max_by("path", "version").alias("path")).collect()
+        return {r.bucket: r.path for r in latest}
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        paths = [p for p in paths if p]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, before_version: int | None = None) -> DataFrame:
+        """The table as of the latest published version (or the last one before ``before_version``)."""
+        return self._read_paths(list(self.paths(before_version).values()))
+
+    def replace_groups(self, version: int, new_rows: DataFrame, replaced: DataFrame) -> list[tuple]:
+        """Write a version in which the groups in ``replaced`` hold exactly ``new_rows``.
+
+        ``replaced`` has the group columns; groups listed there lose their
+        old rows (those without new rows are deleted). Returns the log rows
+        to publish.
+        """
+        replaced = replaced.select(*self.group_cols).distinct()
+        touched = sorted(
+            r[0] for r in replaced.select(self.bucket_of(replaced).alias(BUCKET)).distinct().collect()
+        )
+        if not touched:
+            return []
+        before = self.paths(before_version=version)
+        existing = self._read_paths([before[b] for b in touched if b in before])
+        kept = _drop_groups(existing, replaced, self.group_cols)
+        rows = kept.unionByName(new_rows.select(*self.schema.fieldNames()))
+        out = f"{self.base}/{self.name}/v{version:010d}"
+        (
+            rows.withColumn(BUCKET, self.bucket_of(rows))
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .partitionBy(BUCKET)
+            .parquet(out)
+        )
+        written = _written_buckets(out)
+        # A touched bucket left without rows is recorded with an empty path.
+        return [(version, self.name, b, f"{out}/{BUCKET}={b}" if b in written else "") for b in touched]
+
+
+def _written_buckets(folder: str) -> set[int]:
+    import pyarrow.fs as pafs
+
+    fs, path = pafs.FileSystem.from_uri(folder if ":" in folder.split("/")[0] else _absolute(folder))
+    infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+    prefix = f"{BUCKET}="
+    return {
+        int(i.base_name[len(prefix) :])
+        for i in infos
+        if i.type == pafs.FileType.Directory and i.base_name.startswith(prefix)
+    }
+
+
+def _absolute(path: str) -> str:
+    import os
+
+    return os.path.abspath(path)
+
+
+def publish(spark: SparkSession, base: str, log_rows: list[tuple]) -> None:
+    """Make one version's buckets visible, for all of its tables at once."""
+    if not log_rows:
+        return
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = [(*r, now) for r in log_rows]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/{LOG}")
+
+
+def latest_version(spark: SparkSession, base: str) -> int:
+    try:
+        row = spark.read.schema(LOG_SCHEMA).parquet(f"{base}/{LOG}").agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return 0
+    return int(row.v) if row and row.v is not None else 0
