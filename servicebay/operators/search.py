@@ -87,8 +87,13 @@ def build_index(chunks: DataFrame, key: tuple[str, ...] = KEY, text: str = "chun
 
 
 def write_index(index: Index, path: str, postings_partitions: int | None = None) -> None:
-    """Write the three index tables under ``path``; postings sorted by term."""
-    index.chunks.write.mode("overwrite").parquet(f"{path}/chunks")
+    """Write the three index tables under ``path``.
+
+    Postings are range-partitioned and sorted by term, chunks by key, so
+    term lookups and key lookups both skip row groups by their statistics.
+    """
+    chunks = index.chunks.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    chunks.write.mode("overwrite").parquet(f"{path}/chunks")
     postings = index.postings
     postings = (
         postings.repartitionByRange(postings_partitions, "term")
@@ -160,10 +165,15 @@ def top_hits(
         allowed = index.chunks.filter(where).select(*KEY)
         ranked = ranked.join(allowed, list(KEY), "left_semi")
     order = [F.col("score").desc(), F.col("relative_path").asc(), F.col("chunk_index").asc()]
-    top = ranked.orderBy(*order).limit(limit)
+    # The winners: at most `limit` rows, fetched so the chunk lookup can be
+    # pushed into the scan as a path filter.
+    winners = ranked.orderBy(*order).limit(limit).collect()
+    spark = index.chunks.sparkSession
+    top = spark.createDataFrame(winners, ranked.schema)
     extra = [c for c in columns if c not in KEY]
-    # At most `limit` rows meet the chunk table.
-    with_cols = F.broadcast(top).join(index.chunks.select(*KEY, *extra), list(KEY))
+    paths = sorted({w.relative_path for w in winners})
+    wanted = index.chunks.filter(F.col("relative_path").isin(*paths)) if paths else index.chunks.limit(0)
+    with_cols = F.broadcast(top).join(wanted.select(*KEY, *extra), list(KEY))
     out = with_cols.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return out.select("rank", *KEY, "score", *extra)
 
