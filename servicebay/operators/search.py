@@ -260,31 +260,74 @@ def _json_value(c: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
 
 
-def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
-    """``request_id, response, error`` for a table of JSON search requests.
+# A term held by more than this share of the chunks is "common" for pruning.
+COMMON_TERM_SHARE = 0.25
+
 
-    Requests are reduced to distinct query texts before scoring, so a query
-    asked a thousand times is scored once. Each (query, term) pair joins
-    the postings of that term; the per-query top-k is a window with a
-    rank limit, which Spark evaluates as a partial top-k before the
-    shuffle. Only the final hits meet the chunk table.
+def batch_scores(queries: DataFrame, index: Index, common_share: float = COMMON_TERM_SHARE) -> DataFrame:
+    """Top-k BM25 hits of many queries: ``query, relative_path, chunk_index, score, rank``.
+
+    ``queries`` holds ``query`` and its ``_k``. Scoring is exact, with
+    MaxScore pruning: a chunk holding none of a query's rare terms scores
+    at most the sum of the best parts of its common terms. Each query is
+    first scored only on the chunks that hold one of its rare terms; when
+    its k-th best score is strictly above that bound the answer is final,
+    and only the remaining queries are scored against every chunk of their
+    terms. Common terms therefore stop multiplying with every query.
     """
-    parsed = parse_requests(requests)
-    valid = parsed.filter(F.col("problem").isNull())
-    queries = valid.groupBy("query").agg(F.max("limit").alias("_k"))
     q_terms = queries.select("query", "_k", F.explode(F.array_distinct(tokens(F.col("query")))).alias("term"))
-    hits = index.postings.join(q_terms.select("query", "term"), "term")
-    df = hits.groupBy("query", "term").agg(F.count(F.lit(1)).cast("double").alias("_df"))
-    parts = hits.join(df, ["query", "term"]).crossJoin(F.broadcast(_stats_columns(index.stats)))
-    scored = parts.select(
-        "query",
+    terms = q_terms.select("term").distinct()
+    hits = index.postings.join(terms, "term", "left_semi")
+    df = hits.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("_df"))
+    stats = _stats_columns(index.stats)
+    weighted = hits.join(df, "term").crossJoin(F.broadcast(stats)).select(
+        "term",
         *KEY,
         _part(F.col("tf").cast("double"), F.col("chunk_tokens").cast("double"), F.col("_df"), F.col("_n"), F.col("_avgdl")).alias("_part"),
-    ).groupBy("query", *KEY).agg(F.sum("_part").cast(SCORE).alias("score"))
+        (F.col("_df") > F.lit(common_share) * F.col("_n")).alias("_common"),
+    )
+    term_info = weighted.groupBy("term").agg(F.max("_part").alias("_max"), F.max("_common").alias("_common"))
+    qt = q_terms.join(term_info, "term")
+    rare = qt.filter(~F.col("_common")).select("query", "term")
+    cands = rare.join(weighted.select("term", *KEY), "term").select("query", *KEY).distinct()
+    cand_parts = cands.join(q_terms.select("query", "term"), "query").join(weighted.select("term", *KEY, "_part"), ["term", *KEY])
+    cand_scores = cand_parts.groupBy("query", *KEY).agg(F.sum("_part").cast(SCORE).alias("score"))
     order = Window.partitionBy("query").orderBy(F.col("score").desc(), *[F.col(k).asc() for k in KEY])
-    ranked = scored.withColumn("rank", F.row_number().over(order)).join(queries, "query").filter(
+    ranked_cands = cand_scores.withColumn("rank", F.row_number().over(order)).join(queries, "query")
+    theta = ranked_cands.filter(F.col("rank") == F.col("_k")).select("query", F.col("score").alias("_theta"))
+    bound = qt.filter(F.col("_common")).groupBy("query").agg(F.sum("_max").alias("_bound"))
+    settled = (
+        queries.select("query")
+        .join(theta, "query")
+        .join(bound, "query", "left")
+        .filter(F.col("_theta") > F.coalesce(F.col("_bound"), F.lit(0)))
+        .select("query")
+    )
+    pruned = ranked_cands.join(settled, "query", "left_semi").filter(F.col("rank") <= F.col("_k"))
+    open_terms = q_terms.join(settled, "query", "left_anti").select("query", "term")
+    full_scores = (
+        open_terms.join(weighted.select("term", *KEY, "_part"), "term")
+        .groupBy("query", *KEY)
+        .agg(F.sum("_part").cast(SCORE).alias("score"))
+    )
+    full = full_scores.withColumn("rank", F.row_number().over(order)).join(queries, "query").filter(
         F.col("rank") <= F.col("_k")
     )
+    cols = ["query", *KEY, "score", "rank"]
+    return pruned.select(*cols).unionByName(full.select(*cols))
+
+
+def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
+    """``request_id, response, error`` for a table of JSON search requests.
+
+    Requests are reduced to distinct query texts before scoring (a query
+    asked a thousand times is scored once), scored with
+    :func:`batch_scores`, and only the final hits meet the chunk table.
+    """
+    parsed = parse_requests(requests)
+    valid = parsed.filter(F.col("problem").isNull())
+    queries = valid.groupBy("query").agg(F.max("limit").alias("_k"))
+    ranked = batch_scores(queries, index)
     attrs = index.chunks.select(*KEY, *[c for c in SEARCHABLE_COLUMNS if c not in KEY])
     hits_full = ranked.join(attrs, list(KEY))
     per_request = valid.select("request_id", "query", "columns", "limit").join(hits_full, "query").filter(
