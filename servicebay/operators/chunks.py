@@ -10,11 +10,12 @@ where it is read.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from servicebay.functions.chunking import DEFAULT_OVERLAP, DEFAULT_SIZE, split_text
+from servicebay.sources import versioned
 
 CHUNK_COLUMNS = ("relative_path", "document_type", "document_title", "model_number", "chunk_index", "chunk_text")
 
@@ -52,6 +53,6 @@ def chunk_texts(
     return _explode(documents, "text", ["doc_id"], size, overlap, fmt)
 
 
-def write_chunks(chunks: DataFrame, path: str) -> None:
-    """Replace the stored chunk table at ``path``."""
-    chunks.write.mode("overwrite").parquet(path)
+def write_chunks(spark: SparkSession, chunks: DataFrame, base: str) -> None:
+    """Publish ``chunks`` as the new version of the chunk table of the table set at ``base``."""
+    versioned.publish(spark, base, {"chunks": chunks.select(*CHUNK_COLUMNS)})

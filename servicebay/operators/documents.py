@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.labels import MODELS, SERVICE_GUIDE, WARRANTY_POLICY, is_pdf, labelled
 from servicebay.functions.pdf import PdfError, layout_text
+from servicebay.sources import versioned
 
 EXTRACTED_SCHEMA = "relative_path string, content string, error string"
 RAW_TEXT_COLUMNS = ("relative_path", "document_type", "document_title", "model_number", "extracted_text")
@@ -55,9 +56,9 @@ def raw_text(files: DataFrame) -> DataFrame:
     )
 
 
-def write_raw_text(raw: DataFrame, path: str) -> None:
-    """Replace the stored raw text table at ``path``."""
-    raw.select(*RAW_TEXT_COLUMNS).write.mode("overwrite").parquet(path)
+def write_raw_text(spark: SparkSession, raw: DataFrame, base: str) -> None:
+    """Publish ``raw`` as the new version of the raw text table of the table set at ``base``."""
+    versioned.publish(spark, base, {"raw_text": raw.select(*RAW_TEXT_COLUMNS)})
 
 
 def extraction_audit(raw: DataFrame) -> DataFrame:

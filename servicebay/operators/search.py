@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from servicebay.functions.text import tokens
+from servicebay.sources import versioned
 
 SCORE = DecimalType(18, 9)
 K1 = 1.2
@@ -86,30 +87,34 @@ def build_index(chunks: DataFrame, key: tuple[str, ...] = KEY, text: str = "chun
     return Index(chunk_table, postings, stats)
 
 
-def write_index(index: Index, path: str, postings_partitions: int | None = None) -> None:
-    """Write the three index tables under ``path``.
+INDEX_TABLES = ("index_chunks", "postings", "stats")
+
+
+def write_index(spark: SparkSession, index: Index, base: str, postings_partitions: int | None = None) -> None:
+    """Publish the three index tables as one new version of the table set at ``base``.
 
     Postings are range-partitioned and sorted by term, chunks by key, so
     term lookups and key lookups both skip row groups by their statistics.
+    Readers see the previous index until the new one is published whole.
     """
     chunks = index.chunks.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    chunks.write.mode("overwrite").parquet(f"{path}/chunks")
     postings = index.postings
     postings = (
         postings.repartitionByRange(postings_partitions, "term")
         if postings_partitions
         else postings.repartitionByRange("term")
     )
-    postings.sortWithinPartitions("term", *KEY).write.mode("overwrite").parquet(f"{path}/postings")
-    index.stats.write.mode("overwrite").parquet(f"{path}/stats")
+    frames = {
+        "index_chunks": chunks,
+        "postings": postings.sortWithinPartitions("term", *KEY),
+        "stats": index.stats,
+    }
+    versioned.publish(spark, base, frames)
 
 
-def read_index(spark: SparkSession, path: str) -> Index:
-    return Index(
-        spark.read.parquet(f"{path}/chunks"),
-        spark.read.parquet(f"{path}/postings"),
-        spark.read.parquet(f"{path}/stats"),
-    )
+def read_index(spark: SparkSession, base: str) -> Index:
+    """The published index of the table set at ``base``."""
+    return Index(*[versioned.read_current(spark, base, name) for name in INDEX_TABLES])
 
 
 def query_terms(spark: SparkSession, query: str) -> list[str]:

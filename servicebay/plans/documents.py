@@ -10,8 +10,10 @@ or chunk again:
 3. ``search_index``: tokenise the chunks and write the index tables;
 4. ``document_search``: run 1-3 and answer a query.
 
-Tables go to the given paths or, by default, to fresh folders under the
-session's shared work root (``spark.checkpoint.dir``).
+All tables of a run live in one versioned table set: each step publishes a
+new version, so reruns replace tables for readers without deleting
+anything. The set's folder is given, or a fresh one under the session's
+shared work root (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -24,17 +26,25 @@ from pyspark.sql import functions as F
 from servicebay.operators import chunks as chunking
 from servicebay.operators import documents, search
 from servicebay.session import new_table_path
-from servicebay.sources import stage
+from servicebay.sources import stage, versioned
 from servicebay.sources.tables import read_table
 
 
 @dataclass
 class DocumentTables:
-    """Where one run of the pipeline stored its tables."""
+    """Where one run of the pipeline published its tables.
 
+    ``base`` is the versioned table set (raw text, chunks and index);
+    ``raw_text`` and ``chunks`` are the folders of the published versions.
+    """
+
+    base: str
     raw_text: str
     chunks: str
-    index: str
+
+    @property
+    def index(self) -> str:
+        return self.base
 
 
 def file_inventory(spark: SparkSession, stage_root: str) -> DataFrame:
@@ -52,41 +62,40 @@ def text_extraction(spark: SparkSession, stage_root: str) -> DataFrame:
     return documents.extract_text(stage.scan_pdfs(spark, stage_root))
 
 
-def document_ingest(spark: SparkSession, stage_root: str, raw_path: str | None = None) -> DataFrame:
-    """Build and replace the raw text table; returns the stored table."""
-    raw_path = raw_path or new_table_path(spark, "raw_text")
-    documents.write_raw_text(documents.raw_text(stage.scan_pdfs(spark, stage_root)), raw_path)
-    return spark.read.parquet(raw_path)
+def document_ingest(spark: SparkSession, stage_root: str, base: str | None = None) -> DataFrame:
+    """Build the raw text table and publish it as a new version; returns the stored table."""
+    base = base or new_table_path(spark, "documents")
+    documents.write_raw_text(spark, documents.raw_text(stage.scan_pdfs(spark, stage_root)), base)
+    return versioned.read_current(spark, base, "raw_text")
 
 
-def extraction_audit(spark: SparkSession, raw_path: str) -> DataFrame:
+def extraction_audit(spark: SparkSession, base: str) -> DataFrame:
     """Text length per stored document, sorted by type and model."""
-    return documents.extraction_audit(spark.read.parquet(raw_path))
+    return documents.extraction_audit(versioned.read_current(spark, base, "raw_text"))
 
 
-def chunk_table(spark: SparkSession, raw_path: str, chunks_path: str | None = None) -> DataFrame:
-    """Build and replace the chunk table from the raw text table; returns the stored table."""
-    chunks_path = chunks_path or new_table_path(spark, "chunks")
-    chunking.write_chunks(chunking.chunk_documents(spark.read.parquet(raw_path)), chunks_path)
-    return spark.read.parquet(chunks_path)
+def chunk_table(spark: SparkSession, base: str) -> DataFrame:
+    """Chunk the published raw text table and publish the chunk table; returns the stored table."""
+    raw = versioned.read_current(spark, base, "raw_text")
+    chunking.write_chunks(spark, chunking.chunk_documents(raw), base)
+    return versioned.read_current(spark, base, "chunks")
 
 
-def search_index(spark: SparkSession, chunks_path: str, index_path: str | None = None) -> search.Index:
-    """Build and write the keyword index of a chunk table; returns the stored index."""
-    index_path = index_path or new_table_path(spark, "index")
-    search.write_index(search.build_index(spark.read.parquet(chunks_path)), index_path)
-    return search.read_index(spark, index_path)
+def search_index(spark: SparkSession, base: str) -> search.Index:
+    """Index the published chunk table and publish the index; returns the stored index."""
+    search.write_index(spark, search.build_index(versioned.read_current(spark, base, "chunks")), base)
+    return search.read_index(spark, base)
 
 
-def build_document_tables(spark: SparkSession, stage_root: str) -> DocumentTables:
-    """Ingest, chunk and index a stage folder into fresh tables."""
-    tables = DocumentTables(
-        new_table_path(spark, "raw_text"), new_table_path(spark, "chunks"), new_table_path(spark, "index")
+def build_document_tables(spark: SparkSession, stage_root: str, base: str | None = None) -> DocumentTables:
+    """Ingest, chunk and index a stage folder into the table set at ``base``."""
+    base = base or new_table_path(spark, "documents")
+    document_ingest(spark, stage_root, base)
+    chunk_table(spark, base)
+    search_index(spark, base)
+    return DocumentTables(
+        base, versioned.current_path(spark, base, "raw_text"), versioned.current_path(spark, base, "chunks")
     )
-    document_ingest(spark, stage_root, tables.raw_text)
-    chunk_table(spark, tables.raw_text, tables.chunks)
-    search_index(spark, tables.chunks, tables.index)
-    return tables
 
 
 def document_search(
@@ -95,21 +104,22 @@ def document_search(
     query: str = search.DEFAULT_QUERY,
     limit: int = search.DEFAULT_LIMIT,
     columns: tuple[str, ...] = search.DEFAULT_COLUMNS,
+    base: str | None = None,
 ) -> DataFrame:
     """From a folder of PDFs to the ranked passages answering ``query``."""
-    tables = build_document_tables(spark, stage_root)
-    return search.search(spark, search.read_index(spark, tables.index), query, limit, columns)
+    tables = build_document_tables(spark, stage_root, base)
+    return search.search(spark, search.read_index(spark, tables.base), query, limit, columns)
 
 
 def search_topk(
     spark: SparkSession,
-    index_path: str,
+    base: str,
     query: str = search.DEFAULT_QUERY,
     limit: int = search.DEFAULT_LIMIT,
     columns: tuple[str, ...] = search.DEFAULT_COLUMNS,
 ) -> DataFrame:
-    """Best chunks of a stored index for one query."""
-    return search.search(spark, search.read_index(spark, index_path), query, limit, columns)
+    """Best chunks of the published index for one query."""
+    return search.search(spark, search.read_index(spark, base), query, limit, columns)
 
 
 def default_filter() -> Column:
@@ -119,19 +129,19 @@ def default_filter() -> Column:
 
 def search_filtered(
     spark: SparkSession,
-    index_path: str,
+    base: str,
     where: Column | None = None,
     query: str = search.DEFAULT_QUERY,
     limit: int = search.DEFAULT_LIMIT,
 ) -> DataFrame:
     """Best chunks for one query among chunks passing ``where`` (default: T4000 service guides)."""
     where = default_filter() if where is None else where
-    return search.search(spark, search.read_index(spark, index_path), query, limit, search.DEFAULT_COLUMNS, where)
+    return search.search(spark, search.read_index(spark, base), query, limit, search.DEFAULT_COLUMNS, where)
 
 
-def search_json(spark: SparkSession, index_path: str, requests: DataFrame) -> DataFrame:
+def search_json(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
     """JSON responses (or errors) for a table of search requests."""
-    return search.answer_requests(requests, search.read_index(spark, index_path))
+    return search.answer_requests(requests, search.read_index(spark, base))
 
 
 # Jobs that read the upload log (``doc_files``) of a table folder directly.

@@ -10,12 +10,13 @@ proportional to the touched buckets, not to the table.
 Publishing is one append to the log, for every table changed in that
 version together, so readers see whole versions only. An update always
 reads the state *before* its version number; replaying a version (after a
-crash, with the same input) therefore recomputes the same folders and
-overwrites them, and changes nothing.
+crash, with the same input) therefore recomputes the same rows into a new
+folder, and either copy is the same version. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
@@ -97,11 +98,11 @@ class KeyedTable:
         existing = self._read_paths([before[b] for b in touched if b in before])
         kept = _drop_groups(existing, replaced, self.group_cols)
         rows = kept.unionByName(new_rows.select(*self.schema.fieldNames()))
-        out = f"{self.base}/{self.name}/v{version:010d}"
+        out = f"{self.base}/{self.name}/v{version:010d}-{uuid.uuid4().hex[:8]}"
         (
             rows.withColumn(BUCKET, self.bucket_of(rows))
             .repartition(BUCKET)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy(BUCKET)
             .parquet(out)
         )

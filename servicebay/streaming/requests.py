@@ -2,12 +2,15 @@
 
 Structured Streaming's ``dropDuplicates`` keeps every answered id in its
 checkpointed state store, so repeats of an id are dropped even across
-restarts. Each micro-batch's answers go to a folder named by its batch id
-and are overwritten if the batch is replayed.
+restarts. Each micro-batch attempt writes its answers to a fresh folder; a
+replayed batch writes the same answers again, and readers keep one answer
+per request id.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,7 +36,8 @@ def start(
     firsts = reader.parquet(source).dropDuplicates(["request_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        search.answer_requests(batch, index).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        folder = f"{out}/batch_{batch_id:010d}_{uuid.uuid4().hex[:8]}"
+        search.answer_requests(batch, index).write.mode("errorifexists").parquet(folder)
 
     writer = firsts.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -41,5 +45,5 @@ def start(
 
 
 def answers(spark: SparkSession, out: str) -> DataFrame:
-    """All answers written so far: ``request_id, response, error``."""
-    return spark.read.parquet(out).select("request_id", "response", "error")
+    """All answers written so far: ``request_id, response, error`` (one per id)."""
+    return spark.read.parquet(f"{out}/batch_*").select("request_id", "response", "error").dropDuplicates(["request_id"])

@@ -72,6 +72,8 @@ def test_layout_text_round_trip():
     assert layout_text(make_pdf([[]])) == ""
 
 
+# Deliberately broken files, made up for the test: empty, random bytes after a
+# header, a cut-off PDF, and a text note.
 @pytest.mark.parametrize(
     "data",
     [b"", b"%PDF-1.4\n" + os.urandom(300), make_pdf([[(10, "cut")]])[:-40], b"Upload notes\r\n"],
@@ -83,6 +85,7 @@ def test_broken_files_raise(data):
 
 
 def test_extraction_keeps_going(spark, tmp_path):
+    # One readable PDF and two deliberately corrupted ones, made up for the test.
     good = make_pdf([[(10, "fine")]])
     files = spark.createDataFrame(
         [("a.pdf", good), ("b.pdf", b"%PDF-1.4\n\x00\x01garbage"), ("c.pdf", good[:50])],
