@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from servicebay.functions.text import tokens
+from servicebay.session import materialize
 from servicebay.sources import versioned
 
 SCORE = DecimalType(18, 9)
@@ -280,16 +281,23 @@ def batch_scores(queries: DataFrame, index: Index, common_share: float = COMMON_
     and only the remaining queries are scored against every chunk of their
     terms. Common terms therefore stop multiplying with every query.
     """
-    q_terms = queries.select("query", "_k", F.explode(F.array_distinct(tokens(F.col("query")))).alias("term"))
+    # The query terms, the weighted postings of those terms and the candidate
+    # ranking are each read several times below; each is computed once.
+    queries = materialize(queries.select("query", "_k"))
+    q_terms = materialize(
+        queries.select("query", "_k", F.explode(F.array_distinct(tokens(F.col("query")))).alias("term"))
+    )
     terms = q_terms.select("term").distinct()
     hits = index.postings.join(terms, "term", "left_semi")
     df = hits.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("_df"))
     stats = _stats_columns(index.stats)
-    weighted = hits.join(df, "term").crossJoin(F.broadcast(stats)).select(
-        "term",
-        *KEY,
-        _part(F.col("tf").cast("double"), F.col("chunk_tokens").cast("double"), F.col("_df"), F.col("_n"), F.col("_avgdl")).alias("_part"),
-        (F.col("_df") > F.lit(common_share) * F.col("_n")).alias("_common"),
+    weighted = materialize(
+        hits.join(df, "term").crossJoin(F.broadcast(stats)).select(
+            "term",
+            *KEY,
+            _part(F.col("tf").cast("double"), F.col("chunk_tokens").cast("double"), F.col("_df"), F.col("_n"), F.col("_avgdl")).alias("_part"),
+            (F.col("_df") > F.lit(common_share) * F.col("_n")).alias("_common"),
+        )
     )
     term_info = weighted.groupBy("term").agg(F.max("_part").alias("_max"), F.max("_common").alias("_common"))
     qt = q_terms.join(term_info, "term")
@@ -298,7 +306,12 @@ def batch_scores(queries: DataFrame, index: Index, common_share: float = COMMON_
     cand_parts = cands.join(q_terms.select("query", "term"), "query").join(weighted.select("term", *KEY, "_part"), ["term", *KEY])
     cand_scores = cand_parts.groupBy("query", *KEY).agg(F.sum("_part").cast(SCORE).alias("score"))
     order = Window.partitionBy("query").orderBy(F.col("score").desc(), *[F.col(k).asc() for k in KEY])
-    ranked_cands = cand_scores.withColumn("rank", F.row_number().over(order)).join(queries, "query")
+    # Only the best k candidates of a query are read again (its k-th score and its answer).
+    ranked_cands = materialize(
+        cand_scores.withColumn("rank", F.row_number().over(order))
+        .join(queries, "query")
+        .filter(F.col("rank") <= F.col("_k"))
+    )
     theta = ranked_cands.filter(F.col("rank") == F.col("_k")).select("query", F.col("score").alias("_theta"))
     bound = qt.filter(F.col("_common")).groupBy("query").agg(F.sum("_max").alias("_bound"))
     settled = (
@@ -329,7 +342,7 @@ def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
     asked a thousand times is scored once), scored with
     :func:`batch_scores`, and only the final hits meet the chunk table.
     """
-    parsed = parse_requests(requests)
+    parsed = materialize(parse_requests(requests))
     valid = parsed.filter(F.col("problem").isNull())
     queries = valid.groupBy("query").agg(F.max("limit").alias("_k"))
     ranked = batch_scores(queries, index)

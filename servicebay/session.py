@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -41,3 +41,13 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a table folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the shared folder and cut its lineage.
+
+    For intermediates that a plan reads several times: without it each
+    reader re-runs the scans and shuffles that produced them.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
