@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 from servicebay.functions.exact import rounded_percent, rounded_quotient, rounded_quotient_sql
 from servicebay.functions.text import fault_codes, month_start, part_names
 from servicebay.operators.revenue import FLAGS_CTE, REPORTED_SERVICE_TYPES
+from servicebay.session import materialize
 
 MONEY = DecimalType(20, 2)
 # Technicians hired on or after this day count as recent hires.
@@ -187,20 +188,18 @@ def fault_code_trend(service: DataFrame, months: int = TRAILING_MONTHS) -> DataF
     Each code gets every month of the range through a per-code ``sequence``;
     window partitions hold one code's months.
     """
-    dated = service.filter(F.col("service_date").isNotNull())
-    bounds = dated.agg(
-        month_start(F.min("service_date")).alias("_first"), month_start(F.max("service_date")).alias("_last")
-    )
-    coded = (
-        dated.filter(F.col("fault_code").isNotNull())
-        .select(
-            "service_id",
-            month_start(F.col("service_date")).alias("month"),
-            F.explode(fault_codes(F.col("fault_code"))).alias("fault_code"),
-        )
+    # One pass over service: events per (code, month), plus a NULL-code row per
+    # month for dated events without a code, which only serve the date range.
+    # Uncoded service ids are not counted, so the NULL group stays one row per month.
+    code = F.explode_outer(fault_codes(F.col("fault_code"))).alias("fault_code")
+    monthly = materialize(
+        service.filter(F.col("service_date").isNotNull())
+        .select("service_id", month_start(F.col("service_date")).alias("month"), code)
         .groupBy("fault_code", "month")
-        .agg(F.count_distinct("service_id").alias("events"))
+        .agg(F.count_distinct(F.when(F.col("fault_code").isNotNull(), F.col("service_id"))).alias("events"))
     )
+    bounds = monthly.agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    coded = monthly.filter(F.col("fault_code").isNotNull())
     codes = coded.select("fault_code").distinct()
     # One-row bounds table; the join adds two columns to each code.
     grid = codes.crossJoin(F.broadcast(bounds)).select(

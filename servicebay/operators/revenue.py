@@ -31,6 +31,7 @@ from pyspark.sql.types import DecimalType
 
 from servicebay.functions.exact import rounded_percent, rounded_percent_sql
 from servicebay.functions.text import month_start
+from servicebay.session import materialize
 
 # Service types the report counts, matched exactly.
 REPORTED_SERVICE_TYPES = ("WARRANTY", "MAINTENANCE", "REPAIR")
@@ -267,7 +268,8 @@ def flag_history(
     months, bounded by the time span.
     """
     monthly = _sum_streams(revenue_facts(sales, service, by_month=True), ["dealer_id", "month"])
-    monthly = monthly.join(dealers.select("dealer_id"), "dealer_id", "left_semi")
+    # Dealers x months rows, read three times below: the facts are scanned once.
+    monthly = materialize(monthly.join(dealers.select("dealer_id"), "dealer_id", "left_semi"))
     # One row: the last month of any dated fact; a single-row broadcast.
     last = monthly.agg(F.max("month").alias("_last"))
     spans = monthly.groupBy("dealer_id").agg(F.min("month").alias("_first"))

@@ -385,7 +385,8 @@ def notes_search(spark: SparkSession, service: DataFrame, query: str = NOTES_QUE
     Notes are keyed by service id and a SHA-256 of the text, so postings do
     not carry the note text; only the final hits are joined back to it.
     """
-    notes = (
+    # Read by the postings, the statistics and the final hits: deduplicated once.
+    notes = materialize(
         service.filter(F.col("technician_notes").isNotNull())
         .select("service_id", "technician_notes")
         .distinct()
