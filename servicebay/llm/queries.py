@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.llm import id_files, packing, token_counts
+from servicebay.llm import decontamination, id_files, language, packing, token_counts, toxicity
 from servicebay.session import new_table_path
 from servicebay.sources.tables import read_table
 
@@ -30,3 +30,24 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_table_path(spark, "token-ids")
     id_files.write_ids(read_table(spark, folder, "documents"), path, _tokenizer())
     return id_files.read_ids(spark, path)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = language.fit(docs.filter(~language.held_out()))
+    found = language.identify(docs, model)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~language.held_out()))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", language.held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark's test items, and which, so that they can be kept out of training."""
+    return decontamination.find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
