@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 _WORD = re.compile(r"[^\W_]+")
 _LAST_PART = re.compile(r"(?<=[.?!:])\s+|\n+")
 ITEMS_PER_INDEX = 4000
-ITEMS_PER_BLOCK = 16
+BLOCKS = 100
 
 
 def words(text: str | None) -> list[str]:
@@ -50,16 +51,17 @@ class ItemIndex:
         self.stride = max((len(w) for _, _, w in items), default=1)
         counts = [Counter(w) for _, _, w in items]
         df = Counter(t for c in counts for t in c)
+        self.block_items = max(1, -(-len(items) // BLOCKS))
         self.terms = {t: k for k, t in enumerate(sorted(df))}
         mean = sum(len(w) for _, _, w in items) / max(1, len(items))
-        self.block_max = np.zeros((len(self.terms), -(-len(items) // ITEMS_PER_BLOCK)), np.float32)
+        self.block_max = np.zeros((len(self.terms), -(-len(items) // self.block_items)), np.float32)
         self.postings: list[dict[int, float]] = [{} for _ in self.terms]
         for k, (c, (_, _, own)) in enumerate(zip(counts, items, strict=True)):
             norm = k1 * (1 - b + b * len(own) / mean)
             weight = {t: np.log(1 + (len(items) - df[t] + 0.5) / (df[t] + 0.5)) * n * (k1 + 1) / (n + norm) for t, n in c.items()}
             total = sum(weight.values())
             for t, w in weight.items():
-                term, block = self.terms[t], k // ITEMS_PER_BLOCK
+                term, block = self.terms[t], k // self.block_items
                 self.postings[term][k] = w / total
                 self.block_max[term, block] = max(self.block_max[term, block], w / total)
 
@@ -69,7 +71,7 @@ class ItemIndex:
         A passage is two strides long and starts every stride, a stride being the longest item, so any
         copy of an item lies whole in one passage.
         """
-        found = np.array([self.terms.get(t, -1) for t in tokens], np.int64)
+        found = np.fromiter(map(self.terms.get, tokens, repeat(-1)), np.int64, len(tokens))
         at = np.flatnonzero(found >= 0)
         if not len(at):
             return {}
@@ -86,7 +88,7 @@ class ItemIndex:
             opened, scores = set(blocks[passages == passage].tolist()), Counter()
             for t in set(term[lo:hi].tolist()):
                 for k, w in self.postings[t].items():
-                    if k // ITEMS_PER_BLOCK in opened:
+                    if k // self.block_items in opened:
                         scores[k] += w
             for k, score in scores.items():
                 if score >= threshold and score > best.get(k, (0.0, 0))[0]:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.llm import decontamination, id_files, language, packing, token_counts, toxicity
+from servicebay.llm import decontamination, exact_copies as copies, id_files, language, packing, shingle_join, token_counts, toxicity
 from servicebay.session import new_table_path
 from servicebay.sources.tables import read_table
 
@@ -51,3 +51,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark's test items, and which, so that they can be kept out of training."""
     return decontamination.find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, and the one of each group that stays."""
+    return copies.find_copies(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90% of their three-word shingles, directly or through others."""
+    return shingle_join.similar_groups(read_table(spark, folder, "documents"), n=3, percent=90)
