@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.llm import decontamination, exact_copies as copies, id_files, language, packing, shingle_join, token_counts, toxicity
+from servicebay.llm import decontamination, id_files, language, main_text, packing, shingle_join, token_counts, toxicity, warc
+from servicebay.llm import exact_copies as copies
 from servicebay.session import new_table_path
 from servicebay.sources.tables import read_table
 
@@ -61,3 +62,15 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90% of their three-word shingles, directly or through others."""
     return shingle_join.similar_groups(read_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages in WARC archives that store equal payloads once, as the archives give them back."""
+    path = new_table_path(spark, "archive")
+    warc.archive_pages(read_table(spark, folder, "pages"), path)
+    return warc.archived_pages(spark, path)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without menus, adverts and other surroundings."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
