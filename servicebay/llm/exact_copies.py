@@ -51,6 +51,6 @@ def find_copies(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        (F.col("doc_id") == F.coalesce("keep_id", "doc_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.coalesce("keep_id", "doc_id")).alias("kept"),
         "text_sha256",
     )

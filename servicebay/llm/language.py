@@ -138,6 +138,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {doc_id}, lang_pred string, score double, rejected boolean")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text is not rejected."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not model.predict(t)[2] for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fixed quarter of all documents, which no model learns from."""
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2

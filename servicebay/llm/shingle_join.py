@@ -128,7 +128,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     Documents are linked if their sets of ``n``-word shingles have a Jaccard similarity of ``percent`` or
     more; ``component_id`` is the smallest ``doc_id`` that links lead to. Null and empty texts, and those
-    without words, have no shingles and no links. Repeated rows are linked like copies. Other columns are
+    without words, have no shingles and no links; a row without ``doc_id`` has no links either. Repeated rows are linked like copies. Other columns are
     ignored. Two different shingles count as one with a chance of one in 2**63.
     """
     common = _common_shingles(docs, n)
@@ -136,28 +136,28 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text").to_pylist():
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 own = shingles(text, n)
                 place = np.searchsorted(common, own)
                 rare = own[common[np.minimum(place, len(common) - 1)] != own] if len(common) else own
                 early = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                 if len(rare) < early:
                     rare = np.concatenate([rare, np.setdiff1d(own, rare, assume_unique=True)])
-                rows.append((len(own), _digest(own), rare[:early].astype(np.int64)))
+                rows.append((len(own), None if doc_id is None else _digest(own), rare[:early].astype(np.int64)))
             columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64())))]
             yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "digest", "early"])
 
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    sets = stored(docs.mapInArrow(describe, f"doc_id {doc_id}, n_shingles long, digest binary, early array<long>"), "shingle-sets")
+    sets = stored(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, early array<long>"), "shingle-sets")
 
-    distinct = sets.filter("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "early")).alias("s"), F.count(F.lit(1)).alias("copies"))
+    distinct = sets.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "early")).alias("s"), F.count(F.lit(1)).alias("copies"))
     distinct = stored(distinct.select("digest", "copies", "s.*"), "distinct-sets")
     early = distinct.select("doc_id", "n_shingles", F.explode("early").alias("shingle"))
     meeting = early.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     meeting = stored(meeting.select("shingle", "group"), "shared-shingles")
     members = stored(early.join(meeting, "shingle").select("group", "doc_id", "n_shingles").distinct(), "groups")
-    links = _links(docs, members, n, percent, doc_id)
+    links = _links(docs, members, n, percent, id_type)
 
     found = connected_components(links)
     named = distinct.join(found, distinct.doc_id == found.node, "left").filter("copies > 1 or component is not null")
@@ -172,7 +172,7 @@ def _digest(own: np.ndarray) -> bytes | None:
     return np.array([_mixed(own * _ODD).sum(), _mixed(own + _ODD).sum()], np.uint64).tobytes()
 
 
-def _links(docs: DataFrame, members: DataFrame, n: int, percent: int, doc_id: str) -> DataFrame:
+def _links(docs: DataFrame, members: DataFrame, n: int, percent: int, id_type: str) -> DataFrame:
     """Links (``a``, ``b``) that unite all similar members of each group."""
     sizes = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
     sizes = stored(sizes, "group-sizes")
@@ -196,4 +196,4 @@ def _links(docs: DataFrame, members: DataFrame, n: int, percent: int, doc_id: st
 
     texts = placed.join(docs, "doc_id").select("group", "pair.i", "pair.j", "doc_id", "text")
     texts = texts.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
-    return texts.mapInArrow(unite, f"a {doc_id}, b {doc_id}")
+    return texts.mapInArrow(unite, f"a {id_type}, b {id_type}")
