@@ -1,9 +1,10 @@
 """Joining documents whose sets of word n-grams are similar, and the groups that such links form.
 
-Equal sets are joined at once. For the others, two sets of Jaccard similarity t share one of the first
-(1 - t) of their n-grams in any common order of all n-grams. The order puts common n-grams last, so
-that passages that many documents quote bring few together. All documents that share an early n-gram
-meet in one group, named by its smallest document. In a group the sets form a prefix tree: a set is held
+Equal sets are joined at once. Of the others, two sets of Jaccard similarity t each lack at most (1 - t) of
+the other. So in any common order of all n-grams they share about half of the first 2 (1 - t) of theirs,
+and a document that shares fewer with the rest of the corpus has no partner. The order puts common
+n-grams last, so that passages that many documents quote bring few together. All remaining documents
+that share an early n-gram meet in one group, named by its smallest document. In a group the sets form a prefix tree: a set is held
 against a whole branch at once, and a branch is left as soon as what remains cannot reach the threshold.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicebay.llm.components import connected_components
@@ -56,7 +57,9 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     runs = np.full(len(words) - n + 1, n, np.uint64)
     for k in range(n):
         runs = _mixed(runs * _ODD + words[k : len(words) - n + 1 + k])
-    return np.unique(runs >> np.uint64(1))
+    runs >>= np.uint64(1)
+    runs.sort()
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
 class PrefixTree:
@@ -106,6 +109,17 @@ class PrefixTree:
         return links
 
 
+def early_shingles(size: int, percent: int) -> tuple[int, int]:
+    """How many first shingles of a set to look at, and how many of them a similar set shares at least.
+
+    A set may lack ``missing`` shingles of a similar one, so the first shingles both have, up to the smaller
+    allowance and one more, stand among the first ``2 * missing + 1`` of each.
+    """
+    missing = (100 - percent) * size // 100
+    smallest = -(-percent * size // 100)
+    return min(size, 2 * missing + 1), (100 - percent) * smallest // 100 + 1
+
+
 def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     """Hashes of the n-grams that a share of all documents holds, found in every part of the corpus."""
 
@@ -140,23 +154,30 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 own = shingles(text, n)
                 place = np.searchsorted(common, own)
                 rare = own[common[np.minimum(place, len(common) - 1)] != own] if len(common) else own
-                early = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
+                early, least = early_shingles(len(own), percent)
                 if len(rare) < early:
                     rare = np.concatenate([rare, np.setdiff1d(own, rare, assume_unique=True)])
-                rows.append((len(own), None if doc_id is None else _digest(own), rare[:early].astype(np.int64)))
-            columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64())))]
-            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "digest", "early"])
+                rows.append((len(own), None if doc_id is None else _digest(own), least, rare[:early].astype(np.int64)))
+            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
+            columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)]
+            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "digest", "least", "early"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    sets = stored(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, early array<long>"), "shingle-sets")
+    sets = stored(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, least long, early array<long>"), "shingle-sets")
 
-    distinct = sets.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "early")).alias("s"), F.count(F.lit(1)).alias("copies"))
+    distinct = sets.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "least", "early")).alias("s"), F.count(F.lit(1)).alias("copies"))
     distinct = stored(distinct.select("digest", "copies", "s.*"), "distinct-sets")
-    early = distinct.select("doc_id", "n_shingles", F.explode("early").alias("shingle"))
+    early = distinct.select("doc_id", F.explode("early").alias("shingle"))
     meeting = early.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     meeting = stored(meeting.select("shingle", "group"), "shared-shingles")
-    members = stored(early.join(meeting, "shingle").select("group", "doc_id", "n_shingles").distinct(), "groups")
+    shared = early.join(meeting, "shingle").groupBy("doc_id", "group").agg(F.count(F.lit(1)).alias("n"))
+    own = Window.partitionBy("doc_id")  # a row for each group of one document
+    shared = shared.withColumns({"total": F.sum("n").over(own), "upto": F.sum("n").over(own.orderBy("n", "group").rowsBetween(Window.unboundedPreceding, 0))})
+    # Two similar documents share `least` early shingles or more. Each may leave its smallest groups as long as
+    # they hold fewer than half of these, and still the two meet in some group.
+    shared = shared.join(distinct, "doc_id").filter("total >= least and 2 * upto >= least")
+    members = stored(shared.select("group", "doc_id", "n_shingles"), "groups")
     links = _links(docs, members, n, percent, id_type)
 
     found = connected_components(links)
@@ -174,8 +195,8 @@ def _digest(own: np.ndarray) -> bytes | None:
 
 def _links(docs: DataFrame, members: DataFrame, n: int, percent: int, id_type: str) -> DataFrame:
     """Links (``a``, ``b``) that unite all similar members of each group."""
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
-    sizes = stored(sizes, "group-sizes")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
+    sizes = stored(sizes.filter("n > 1").drop("n"), "group-sizes")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least(k, part).alias("i"), F.greatest(k, part).alias("j")))
     placed = members.join(sizes, "group").select("doc_id", "group", F.explode(pairs).alias("pair"))
