@@ -1,8 +1,8 @@
 """Joining documents whose sets of word n-grams are similar, and the groups that such links form.
 
 Equal sets are joined at once. Of the others, two sets of Jaccard similarity t each lack at most (1 - t) of
-the other. So in any common order of all n-grams they share about half of the first 2 (1 - t) of theirs,
-and a document that shares fewer with the rest of the corpus has no partner. The order puts common
+the other. So in any common order of all n-grams they share about a third of the first 1.5 (1 - t) of
+theirs, and a document that shares fewer with the rest of the corpus has no partner. The order puts common
 n-grams last, so that passages that many documents quote bring few together. All remaining documents
 that share an early n-gram meet in one group, named by its smallest document. In a group the sets form a prefix tree: a set is held
 against a whole branch at once, and a branch is left as soon as what remains cannot reach the threshold.
@@ -112,12 +112,16 @@ class PrefixTree:
 def early_shingles(size: int, percent: int) -> tuple[int, int]:
     """How many first shingles of a set to look at, and how many of them a similar set shares at least.
 
-    A set may lack ``missing`` shingles of a similar one, so the first shingles both have, up to the smaller
-    allowance and one more, stand among the first ``2 * missing + 1`` of each.
+    A set has at most ``missing`` shingles that a similar one lacks, so the k-th shingle that both have
+    stands among the first ``missing + k`` of each. Looking half as far again keeps k at half of ``missing``.
     """
-    missing = (100 - percent) * size // 100
+
+    def allowance(n: int) -> tuple[int, int]:
+        missing = (100 - percent) * n // 100
+        return missing, missing // 2 + 1
+
     smallest = -(-percent * size // 100)
-    return min(size, 2 * missing + 1), (100 - percent) * smallest // 100 + 1
+    return min(size, sum(allowance(size))), allowance(smallest)[1]
 
 
 def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
