@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-BUCKETS = 1 << 14
+BUCKETS = 1 << 13
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -30,7 +30,7 @@ def subword_counts(text: str) -> np.ndarray:
     b = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
     inside = (b[1:-2] > 32) & (b[2:-1] > 32)
     runs = b[:-3] | b[1:-2].astype(np.uint32) << 8 | b[2:-1].astype(np.uint32) << 16 | b[3:].astype(np.uint32) << 24
-    return np.bincount((runs[inside] * np.uint32(2654435761)) >> np.uint32(18), minlength=BUCKETS)
+    return np.bincount((runs[inside] * np.uint32(2654435761)) >> np.uint32(19), minlength=BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
+def fit(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most about ``sample_rows`` rows, as many of each language.
 
     Rows without text, letters or language are left out. Without any other row the model knows no
