@@ -22,7 +22,7 @@ from servicebay.llm.encoding import encoder, portions, read_tokenizer
 #: Ids in a word by selector; 0 is unused and 15 is the escape.
 HELD = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 ESCAPE = 15
-BLOCK_IDS = 1 << 17
+BLOCK_IDS = 1 << 14
 
 
 def pack_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,7 @@ def read_ids(spark: SparkSession, path: str, with_ids: bool = False) -> DataFram
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n"))  # a row for each written file
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = files.join(parts, "part").withColumn("start", F.col("before") + F.col("ids_before"))
+    placed = files.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("ids_before"))
     return placed.select("start", "n_ids", "doc_ids", "offsets", "words", "escapes").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
     )
