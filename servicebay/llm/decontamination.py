@@ -65,8 +65,8 @@ class ItemIndex:
                 self.postings[term][k] = w / total
                 self.block_max[term, block] = max(self.block_max[term, block], w / total)
 
-    def search(self, tokens: list[str], threshold: float) -> dict[int, tuple[float, int]]:
-        """Every item that some passage scores at least ``threshold``: its best score and that passage's first word.
+    def search(self, tokens: list[str], threshold: float) -> dict[int, list[tuple[float, int]]]:
+        """For each item the passages that score at least ``threshold`` for it: score and first word.
 
         A passage is two strides long and starts every stride, a stride being the longest item, so any
         copy of an item lies whole in one passage.
@@ -81,7 +81,7 @@ class ItemIndex:
         first = np.flatnonzero(np.diff(stride, prepend=-1))
         bound = np.zeros((len(tokens) // self.stride + 2, self.block_max.shape[1]), np.float32)
         bound[stride[first]] = np.add.reduceat(self.block_max[term], first)
-        best: dict[int, tuple[float, int]] = {}
+        hits: dict[int, list[tuple[float, int]]] = {}
         passages, blocks = np.nonzero(bound[:-1] + bound[1:] >= threshold * 0.9999)
         for passage in np.unique(passages):
             lo, hi = np.searchsorted(stride, (passage, passage + 2))
@@ -91,9 +91,9 @@ class ItemIndex:
                     if k // self.block_items in opened:
                         scores[k] += w
             for k, score in scores.items():
-                if score >= threshold and score > best.get(k, (0.0, 0))[0]:
-                    best[k] = (score, int(passage) * self.stride)
-        return best
+                if score >= threshold:
+                    hits.setdefault(k, []).append((score, int(passage) * self.stride))
+        return hits
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8, run: int = 5) -> DataFrame:
@@ -126,11 +126,16 @@ def _search(index: ItemIndex, threshold: float, overlap: float, run: int, types:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 tokens = words(text)
-                for k, (score, start) in index.search(tokens, threshold).items():
-                    passage = tokens[start : start + 2 * index.stride]
-                    shares = [len(own & runs(passage, min(run, len(part)))) / len(own) for part in index.parts[k] for own in [runs(part, run)]]
-                    if min(shares) >= overlap:
-                        rows.append((doc_id, index.ids[k], score, *shares))
+                for k, passages in index.search(tokens, threshold).items():
+                    parts = [runs(part, run) for part in index.parts[k]]
+                    verified = []
+                    for score, start in passages:
+                        passage = tokens[start : start + 2 * index.stride]
+                        shares = [len(own & runs(passage, min(run, len(part)))) / len(own) for own, part in zip(parts, index.parts[k], strict=True)]
+                        if min(shares) >= overlap:
+                            verified.append((score, *shares))
+                    if verified:
+                        rows.append((doc_id, index.ids[k], *max(verified)))
             yield pa.record_batch([pa.array([r[c] for r in rows], t) for c, t in enumerate(columns.types)], schema=columns)
 
     return search
