@@ -270,8 +270,9 @@ def flag_history(
     monthly = _sum_streams(revenue_facts(sales, service, by_month=True), ["dealer_id", "month"])
     # Dealers x months rows, read three times below: the facts are scanned once.
     monthly = materialize(monthly.join(dealers.select("dealer_id"), "dealer_id", "left_semi"))
-    # One row: the last month of any dated fact; a single-row broadcast.
-    last = monthly.agg(F.max("month").alias("_last"))
+    # One row: the last month of any dated fact, reported or not; a single-row broadcast.
+    dates = sales.agg(F.max("sale_date").alias("d")).union(service.agg(F.max("service_date")))
+    last = dates.agg(month_start(F.max("d")).alias("_last"))
     spans = monthly.groupBy("dealer_id").agg(F.min("month").alias("_first"))
     grid = spans.crossJoin(F.broadcast(last)).select(
         "dealer_id", F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("month")
@@ -436,7 +437,9 @@ FROM t WHERE total_revenue > 0""".format(
 )
 
 DEALER_FLAG_HISTORY_SQL = """WITH {facts},
-bounds AS (SELECT MAX(month) AS last_month FROM monthly),
+bounds AS (
+  SELECT DATE_TRUNC('month', GREATEST((SELECT MAX(sale_date) FROM vehicle_sales), (SELECT MAX(service_date) FROM service))) AS last_month
+),
 firsts AS (SELECT dealer_id, MIN(month) AS first_month FROM monthly GROUP BY 1),
 grid AS (
   SELECT f.dealer_id, CAST(g.month AS DATE) AS month

@@ -63,14 +63,6 @@ class Index:
     stats: DataFrame
 
 
-def _term_counts(toks: Column) -> Column:
-    """Distinct tokens of an array with their occurrence counts, computed within the row."""
-    return F.transform(
-        F.array_distinct(toks),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(toks, lambda x: x == t)).alias("tf")),
-    )
-
-
 def build_index(chunks: DataFrame, key: tuple[str, ...] = KEY, text: str = "chunk_text") -> Index:
     """Index tables for chunk rows holding ``key`` columns, ``text`` and attributes."""
     tokenized = chunks.withColumn("_toks", tokens(F.col(text)))
@@ -79,9 +71,10 @@ def build_index(chunks: DataFrame, key: tuple[str, ...] = KEY, text: str = "chun
     chunk_table = tokenized.select(
         *key, text, *attrs, F.size("_toks").alias("chunk_tokens"), row_hash.alias("row_hash")
     )
-    postings = tokenized.select(
-        *key, F.size("_toks").alias("chunk_tokens"), F.explode(_term_counts(F.col("_toks"))).alias("_p")
-    ).select(F.col("_p.term").alias("term"), *key, F.col("_p.tf").alias("tf"), "chunk_tokens")
+    # A chunk's tokens stand in one partition, so they are counted before the shuffle.
+    occurrences = tokenized.select(*key, F.size("_toks").alias("chunk_tokens"), F.explode("_toks").alias("term"))
+    postings = occurrences.groupBy("term", *key, "chunk_tokens").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    postings = postings.select("term", *key, "tf", "chunk_tokens")
     stats = chunk_table.agg(
         F.count(F.lit(1)).alias("chunks"), F.coalesce(F.sum("chunk_tokens"), F.lit(0)).alias("total_tokens")
     )
@@ -133,7 +126,7 @@ def _part(tf: Column, dl: Column, df: Column, n: Column, avgdl: Column) -> Colum
 def _stats_columns(stats: DataFrame) -> DataFrame:
     return stats.select(
         F.col("chunks").cast("double").alias("_n"),
-        (F.col("total_tokens") / F.col("chunks")).cast("double").alias("_avgdl"),
+        F.try_divide("total_tokens", "chunks").cast("double").alias("_avgdl"),
     )
 
 
@@ -214,7 +207,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     per_id = requests.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("requests_seen"), F.min("body").alias("body")
     )
-    v = F.try_parse_json(F.col("body"))
+    # The parser ignores text after a value. Inside an array, anything after the object shows.
+    closed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    alone = (F.try_variant_get(closed, "$[1]", "string") == "end") & F.try_variant_get(closed, "$[2]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(closed, "$[0]", "variant"))
     kind = F.schema_of_variant(v)
     q_kind = F.schema_of_variant(F.try_variant_get(v, "$.query", "variant"))
     c_kind = F.schema_of_variant(F.try_variant_get(v, "$.columns", "variant"))
@@ -263,7 +259,8 @@ _ERRORS = {
 
 def _json_value(c: Column) -> Column:
     """JSON text of a scalar column (a string is quoted and escaped; NULL is null)."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    text = F.to_json(F.array(c))
+    return F.substring(text, F.lit(2), F.length(text) - 2)
 
 
 # A term held by more than this share of the chunks is "common" for pruning.

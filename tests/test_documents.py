@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SMALL, assert_matches_sql, duck, rows_of
+from table_helpers import ODD, SMALL, assert_matches_sql, duck, rows_of
 import stagewriter
 from pdfwriter import make_pdf
 from servicebay.functions.labels import labelled

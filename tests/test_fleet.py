@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import ODD, SMALL, assert_matches_sql, rows_of
+from table_helpers import ODD, SMALL, assert_matches_sql, rows_of
 from servicebay.operators import fleet, timelines
 from servicebay.plans import fleet as jobs
 

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from conftest import ODD, SMALL
+from table_helpers import ODD, SMALL
 from servicebay.operators import mining
 from servicebay.sources.tables import read_table
 

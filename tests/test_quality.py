@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from conftest import ODD, SMALL, assert_matches_sql, rows_of
+from table_helpers import ODD, SMALL, assert_matches_sql, rows_of
 from servicebay.operators import quality
 from servicebay.plans import quality as jobs
 

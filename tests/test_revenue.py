@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SMALL, TINY, assert_matches_sql, rows_of
+from table_helpers import ODD, SMALL, TINY, assert_matches_sql, rows_of
 from servicebay.operators import revenue
 from servicebay.plans import warranty
 
@@ -94,3 +94,12 @@ def test_rounding_is_exact(spark):
     )
     got = [r[0] for r in df.select(rounded_percent(F.col("n"), F.col("d"))).collect()]
     assert got == [Decimal("6.00"), Decimal("33.33"), Decimal("-12.50"), None]
+
+
+def test_flag_history_runs_to_the_last_dated_fact(spark):
+    day = date
+    dealers = spark.createDataFrame([("D1",)], "dealer_id string")
+    sales = spark.createDataFrame([("D1", day(2024, 1, 5), Decimal(10)), ("NOBODY", day(2024, 3, 5), Decimal(10))], "sales_dealer_id string, sale_date date, sale_price decimal(10,2)")
+    service = spark.createDataFrame([("D1", day(2024, 4, 2), "RECALL", Decimal(1))], "service_dealer_id string, service_date date, service_type string, service_amount decimal(10,2)")
+    for facts, months in ((service, 4), (service.limit(0), 3)):
+        assert revenue.flag_history(dealers, sales, facts).count() == months

@@ -13,7 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import stagewriter
-from conftest import SMALL
+from pyspark.sql import functions as F
+from table_helpers import SMALL
+
 from servicebay.functions.chunking import split_text
 from servicebay.operators import search
 from servicebay.plans import documents as jobs
@@ -270,3 +272,23 @@ def test_fault_code_guides_match_single_searches(spark, small_index):
     assert got
     for code, hits in list(got.items())[:15]:
         assert sorted(hits) == brute_force(chunks, code, 3)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    ok = '{"query": "oil", "columns": ["chunk_text"]}'
+    bodies = [ok, ok + " trailing", ok + "}", ok + ok, ok + "," + ok, ok + ',"end"', "[" + ok + "]", f"\n{ok}\n"]  # made up
+    requests = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "request_id long, body string")
+    got = {r.request_id: r.valid for r in search.request_audit(requests).collect()}
+    assert got == {k: k in (0, 7) for k in range(len(bodies))}
+
+
+def test_json_values_keep_line_separators(spark):
+    text = "a b\u0085c\n"
+    got = spark.createDataFrame([(text,)], "t string").select(search._json_value(F.col("t")).alias("j")).first().j
+    assert json.loads(got) == text
+
+
+def test_an_empty_index_has_no_hits(spark):
+    chunks = spark.createDataFrame([], "relative_path string, chunk_index int, chunk_text string")
+    index = search.build_index(chunks)
+    assert search.scores(index.postings, index.stats, ["oil"]).collect() == []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from conftest import ODD, SMALL, duck
+from table_helpers import ODD, SMALL, duck
 from servicebay.operators import sketches
 from servicebay.sources.tables import read_table
 
