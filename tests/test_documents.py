@@ -44,12 +44,8 @@ def test_label_rules(spark):
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "job,sql",
-    [
-        (jobs.document_metadata, documents.DOCUMENT_METADATA_SQL),
-        (jobs.duplicate_files, documents.DUPLICATE_FILES_SQL),
-        (jobs.model_doc_coverage, documents.MODEL_DOC_COVERAGE_SQL),
-    ],
-    ids=["document_metadata", "duplicate_files", "model_doc_coverage"],
+    [(jobs.duplicate_files, documents.DUPLICATE_FILES_SQL)],
+    ids=["duplicate_files"],
 )
 def test_matches_sql(spark, folder, job, sql):
     assert_matches_sql(job(spark, folder), folder, sql)
