@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from servicebay.functions.exact import rounded_percent, rounded_percent_sql
+from servicebay.functions.exact import rounded_quotient, rounded_percent, rounded_percent_sql
 from servicebay.functions.text import month_start
 from servicebay.session import materialize
 
@@ -256,6 +256,31 @@ def warranty_monthly(
     )
 
 
+def claim_denial_rate(dealers: DataFrame, sales: DataFrame, service: DataFrame) -> DataFrame:
+    """Share of each dealer's warranty claims denied per month, next to its warranty share and flag.
+
+    A claim is a distinct ``service_id``; re-sent copies count once, and as denied if any of them is.
+    Claims without a date or of an unknown dealer are left out.
+    """
+    denied = F.upper(F.regexp_replace("claim_status", r"^\s+|\s+$", "")) == "DENIED"
+    claims = service.filter("service_type = 'WARRANTY' and service_date is not null").select(
+        F.col("service_dealer_id").alias("dealer_id"),
+        month_start(F.col("service_date")).alias("month"),
+        "service_id",
+        F.coalesce(denied, F.lit(False)).alias("denied"),
+    )
+    each = claims.groupBy("dealer_id", "month", "service_id").agg(F.bool_or("denied").alias("denied"))
+    counts = each.groupBy("dealer_id", "month").agg(
+        F.count(F.lit(1)).alias("claims"), F.count_if("denied").alias("denied_claims")
+    )
+    counts = counts.join(dealers.select("dealer_id"), "dealer_id", "left_semi")
+    shares = warranty_monthly(dealers, sales, service).select("dealer_id", "month", "warranty_pct", "risk_flag")
+    pct = rounded_quotient("denied_claims", "claims", factor=100).cast("decimal(5,2)")
+    return counts.withColumn("denial_pct", pct).join(shares, ["dealer_id", "month"], "left").select(
+        "dealer_id", "month", "claims", "denied_claims", "denial_pct", "warranty_pct", "risk_flag"
+    )
+
+
 def flag_history(
     dealers: DataFrame, sales: DataFrame, service: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

@@ -70,6 +70,11 @@ def warranty_monthly(spark: SparkSession, root: str) -> DataFrame:
     return revenue.warranty_monthly(*_facts(spark, root))
 
 
+def claim_denial_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of denied warranty claims per dealer, next to its warranty share and flag."""
+    return revenue.claim_denial_rate(*_facts(spark, root))
+
+
 def flag_history(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative month-by-month warranty share, flag and flag changes per dealer."""
     return revenue.flag_history(*_facts(spark, root))

@@ -103,3 +103,17 @@ def test_flag_history_runs_to_the_last_dated_fact(spark):
     service = spark.createDataFrame([("D1", day(2024, 4, 2), "RECALL", Decimal(1))], "service_dealer_id string, service_date date, service_type string, service_amount decimal(10,2)")
     for facts, months in ((service, 4), (service.limit(0), 3)):
         assert revenue.flag_history(dealers, sales, facts).count() == months
+
+
+def test_claim_denial_rate_counts_each_claim_once(spark):
+    dealers = spark.createDataFrame([("D1",)], "dealer_id string")
+    sales = spark.createDataFrame([], "sales_dealer_id string, sale_date date, sale_price decimal(10,2)")
+    may, june = date(2024, 5, 9), date(2024, 6, 1)
+    rows = [(1, "D1", may, "PAID"), (1, "D1", may, " denied\t"), (2, "D1", may, None), (3, "D1", may, "PAID"), (3, "D1", may, "PAID")]
+    rows += [(4, "D1", june, "DENIED"), (5, "D2", may, "DENIED"), (6, "D1", None, "DENIED")]
+    service = spark.createDataFrame(
+        [(i, d, day, "WARRANTY", status, Decimal(5)) for i, d, day, status in rows] + [(7, "D1", may, "REPAIR", "DENIED", Decimal(5))],
+        "service_id long, service_dealer_id string, service_date date, service_type string, claim_status string, service_amount decimal(10,2)",
+    )
+    got = sorted(tuple(r)[:5] for r in revenue.claim_denial_rate(dealers, sales, service).collect())
+    assert got == [("D1", date(2024, 5, 1), 3, 1, Decimal("33.33")), ("D1", date(2024, 6, 1), 1, 1, Decimal("100.00"))]
