@@ -1,10 +1,8 @@
 """Incremental maintenance of the keyword index.
 
 The index tables (chunks, postings, statistics) live in a keyed table set
-(:mod:`servicebay.sources.keyed`): chunks and postings are bucketed by
-document path, so a change rewrites only the buckets of the documents it
-touches, and the statistics are adjusted by the difference of the replaced
-and the new chunks. Every update is published as one version.
+(:mod:`servicebay.sources.keyed`): an update writes the changed chunks, their
+postings and one difference of the statistics, and publishes them together.
 
 ``refresh`` compares two chunk snapshots by chunk key: a key only in the
 new snapshot is ADDED, only in the old one DELETED, in both with any
@@ -46,55 +44,43 @@ POSTINGS_SCHEMA = StructType(
         StructField("chunk_tokens", IntegerType()),
     ]
 )
-STATS_SCHEMA = StructType(
-    [StructField("stats_id", IntegerType()), StructField("chunks", LongType()), StructField("total_tokens", LongType())]
-)
+STATS_SCHEMA = StructType([StructField("chunks", LongType()), StructField("total_tokens", LongType())])
 
 
 class IndexStore:
     """The keyword index as an incrementally maintained table set under ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
-        self.chunks = keyed.KeyedTable(spark, base, "chunks", INDEX_CHUNKS_SCHEMA, KEY, buckets, ["relative_path"])
-        self.postings = keyed.KeyedTable(spark, base, "postings", POSTINGS_SCHEMA, KEY, buckets, ["relative_path"])
-        self.stats = keyed.KeyedTable(spark, base, "stats", STATS_SCHEMA, ["stats_id"], 1)
-
-    def index(self, before_version: int | None = None) -> search.Index:
-        stats = self.stats.read(before_version).select("chunks", "total_tokens")
-        return search.Index(self.chunks.read(before_version), self.postings.read(before_version), stats)
+        self.chunks = keyed.KeyedTable(spark, base, "chunks", INDEX_CHUNKS_SCHEMA, KEY, KEY)
+        self.postings = keyed.KeyedTable(spark, base, "postings", POSTINGS_SCHEMA, KEY, ["term", *KEY])
+        # Differences made by each update; their sum is the statistics row.
+        self.stats = keyed.KeyedTable(spark, base, "stats", STATS_SCHEMA, [])
+
+    def index(self) -> search.Index:
+        stats = self.stats.read().agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in STATS_SCHEMA.fieldNames()]
+        )
+        return search.Index(self.chunks.read(), self.postings.read(), stats)
 
-    def update(self, version: int, new_chunks: DataFrame, replaced_keys: DataFrame) -> list[tuple]:
-        """Log rows of a version where the chunks at ``replaced_keys`` become ``new_chunks``."""
-        keys = replaced_keys.select(*KEY).distinct()
+    def update(self, new_chunks: DataFrame, replaced_keys: DataFrame) -> list[tuple]:
+        """Log rows of a change in which the chunks at ``replaced_keys`` become ``new_chunks``."""
         built = search.build_index(new_chunks.select(*CHUNK_FIELDS))
-        old = self.chunks.read(before_version=version).join(keys, KEY, "left_semi")
-        delta_old = old.agg(F.count(F.lit(1)).alias("c"), F.coalesce(F.sum("chunk_tokens"), F.lit(0)).alias("t"))
-        delta_new = built.chunks.agg(
-            F.count(F.lit(1)).alias("c"), F.coalesce(F.sum("chunk_tokens"), F.lit(0)).alias("t")
-        )
-        prior = self.stats.read(before_version=version)
-        base_row = prior.unionByName(self.spark.createDataFrame([(0, 0, 0)], STATS_SCHEMA)).groupBy("stats_id").agg(
-            F.sum("chunks").alias("chunks"), F.sum("total_tokens").alias("total_tokens")
-        )
-        # Three single-row tables.
-        stats = base_row.crossJoin(delta_old.withColumnsRenamed({"c": "oc", "t": "ot"})).crossJoin(delta_new).select(
-            "stats_id",
-            (F.col("chunks") - F.col("oc") + F.col("c")).cast("long").alias("chunks"),
-            (F.col("total_tokens") - F.col("ot") + F.col("t")).cast("long").alias("total_tokens"),
+        keys = replaced_keys.select(*KEY).distinct()
+        old = self.chunks.read().join(keys, KEY, "left_semi")
+        lost = old.agg(
+            (-F.count(F.lit(1))).alias("chunks"), (-F.coalesce(F.sum("chunk_tokens"), F.lit(0))).alias("total_tokens")
         )
-        rows = self.chunks.replace_groups(version, built.chunks, keys)
-        rows += self.postings.replace_groups(version, built.postings, keys)
-        rows += self.stats.replace_groups(version, stats, self.spark.createDataFrame([(0,)], "stats_id int"))
-        return rows
+        return [
+            *self.stats.add(built.stats.unionByName(lost)),
+            *self.chunks.replace_groups(built.chunks, keys),
+            *self.postings.replace_groups(built.postings, keys),
+        ]
 
     def publish(self, log_rows: list[tuple]) -> None:
         keyed.publish(self.spark, self.base, log_rows)
 
-    def latest_version(self) -> int:
-        return keyed.latest_version(self.spark, self.base)
-
 
 def diff_chunks(old: DataFrame, new: DataFrame) -> DataFrame:
     """``relative_path, chunk_index, change`` for every key whose chunk row differs."""
@@ -123,17 +109,15 @@ def refresh(store: IndexStore, new_snapshot: DataFrame) -> DataFrame:
     result). A snapshot equal to the stored one publishes nothing.
     """
     work_root(store.spark)
-    version = store.latest_version() + 1
     current = store.index().chunks.select(*CHUNK_FIELDS)
     changes = diff_chunks(current, new_snapshot).checkpoint()
     if changes.isEmpty():
         return changes
     touched = new_snapshot.join(changes.filter(F.col("change") != "DELETED"), KEY, "left_semi")
-    store.publish(store.update(version, touched, changes.select(*KEY)))
+    store.publish(store.update(touched, changes.select(*KEY)))
     return changes
 
 
 def build(store: IndexStore, snapshot: DataFrame) -> None:
-    """Publish a full index of ``snapshot`` as the store's next version."""
-    version = store.latest_version() + 1
-    store.publish(store.update(version, snapshot, snapshot.select(*KEY)))
+    """Publish an index of ``snapshot`` in an empty store."""
+    store.publish(store.update(snapshot, snapshot.select(*KEY)))

@@ -24,6 +24,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -263,89 +266,103 @@ def _json_value(c: Column) -> Column:
     return F.substring(text, F.lit(2), F.length(text) - 2)
 
 
-# A term held by more than this share of the chunks is "common" for pruning.
-COMMON_TERM_SHARE = 0.25
+# Most rows of each side that one scoring task holds: distinct term sets and chunks.
+QUERY_BLOCK = 5_000
+CHUNK_BLOCK = 20_000
+# Scores are summed as whole billionths, so that they do not depend on the order of summing.
+BILLION = 1_000_000_000
+HIT_SCHEMA = "terms string, relative_path string, chunk_index int, billionths bigint"
+
+
+def query_key(query: Column) -> Column:
+    """The distinct tokens of a query in order, joined by blanks: equal for queries that rank alike."""
+    return F.array_join(F.array_sort(F.array_distinct(tokens(query))), " ")
+
+
+def _best_hits(queries: pa.Table, chunks: pa.Table) -> pa.Table:
+    """The best ``k`` chunks of a block for each query of a block, ties by chunk key."""
+    chunks = chunks.sort_by([(c, "ascending") for c in KEY])
+    held = chunks["held"].combine_chunks()
+    encoded = pc.list_flatten(held).dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    by_term = np.argsort(codes, kind="stable")
+    rows = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy(zero_copy_only=False))[by_term]
+    parts = pc.list_flatten(chunks["parts"].combine_chunks()).to_numpy()[by_term]
+    ends = np.searchsorted(codes[by_term], np.arange(len(encoded.dictionary) + 1))
+    postings = {t: slice(ends[i], ends[i + 1]) for i, t in enumerate(encoded.dictionary.to_pylist())}
+    best, best_scores = [], []
+    for terms, k in zip(queries["terms"].to_pylist(), queries["k"].to_pylist()):
+        total, found = np.zeros(len(held), np.int64), np.zeros(len(held), bool)
+        for span in [postings[t] for t in terms.split(" ") if t in postings]:
+            total[rows[span]] += parts[span]
+            found[rows[span]] = True
+        hits = np.flatnonzero(found)
+        if len(hits) > k:
+            last = np.partition(total[hits], -k)[-k]
+            above = hits[total[hits] > last]
+            hits = np.concatenate([above, hits[total[hits] == last][: k - len(above)]])
+        best.append(hits)
+        best_scores.append(total[hits])
+    query_rows = np.repeat(np.arange(len(best)), [len(h) for h in best])
+    keys = chunks.select(KEY).take(pa.array(np.concatenate([*best, np.zeros(0, np.int64)]), pa.int64()))
+    return pa.table(
+        [queries["terms"].take(pa.array(query_rows, pa.int64())), *keys.columns, np.concatenate([*best_scores, np.zeros(0, np.int64)])],
+        names=["terms", *KEY, "billionths"],
+    )
 
 
-def batch_scores(queries: DataFrame, index: Index, common_share: float = COMMON_TERM_SHARE) -> DataFrame:
-    """Top-k BM25 hits of many queries: ``query, relative_path, chunk_index, score, rank``.
+def batch_scores(queries: DataFrame, index: Index, query_block: int = QUERY_BLOCK, chunk_block: int = CHUNK_BLOCK) -> DataFrame:
+    """Top-k BM25 hits of many queries: ``terms, relative_path, chunk_index, score, rank``.
 
-    ``queries`` holds ``query`` and its ``_k``. Scoring is exact, with
-    MaxScore pruning: a chunk holding none of a query's rare terms scores
-    at most the sum of the best parts of its common terms. Each query is
-    first scored only on the chunks that hold one of its rare terms; when
-    its k-th best score is strictly above that bound the answer is final,
-    and only the remaining queries are scored against every chunk of their
-    terms. Common terms therefore stop multiplying with every query.
+    ``queries`` holds distinct ``terms`` (see :func:`query_key`) and their ``k``.
+    Queries and chunks are cut into blocks of bounded size, and each pair of
+    blocks is scored by one task, which returns only the best ``k`` chunks of
+    its block for each query. No row stands for a query and a chunk that does
+    not rank, and a term that most chunks hold does not gather in one task.
     """
-    # The query terms, the weighted postings of those terms and the candidate
-    # ranking are each read several times below; each is computed once.
-    queries = materialize(queries.select("query", "_k"))
-    q_terms = materialize(
-        queries.select("query", "_k", F.explode(F.array_distinct(tokens(F.col("query")))).alias("term"))
-    )
-    terms = q_terms.select("term").distinct()
-    hits = index.postings.join(terms, "term", "left_semi")
-    df = hits.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("_df"))
-    stats = _stats_columns(index.stats)
-    weighted = materialize(
-        hits.join(df, "term").crossJoin(F.broadcast(stats)).select(
-            "term",
-            *KEY,
-            _part(F.col("tf").cast("double"), F.col("chunk_tokens").cast("double"), F.col("_df"), F.col("_n"), F.col("_avgdl")).alias("_part"),
-            (F.col("_df") > F.lit(common_share) * F.col("_n")).alias("_common"),
-        )
-    )
-    term_info = weighted.groupBy("term").agg(F.max("_part").alias("_max"), F.max("_common").alias("_common"))
-    qt = q_terms.join(term_info, "term")
-    rare = qt.filter(~F.col("_common")).select("query", "term")
-    cands = rare.join(weighted.select("term", *KEY), "term").select("query", *KEY).distinct()
-    cand_parts = cands.join(q_terms.select("query", "term"), "query").join(weighted.select("term", *KEY, "_part"), ["term", *KEY])
-    cand_scores = cand_parts.groupBy("query", *KEY).agg(F.sum("_part").cast(SCORE).alias("score"))
-    order = Window.partitionBy("query").orderBy(F.col("score").desc(), *[F.col(k).asc() for k in KEY])
-    # Only the best k candidates of a query are read again (its k-th score and its answer).
-    ranked_cands = materialize(
-        cand_scores.withColumn("rank", F.row_number().over(order))
-        .join(queries, "query")
-        .filter(F.col("rank") <= F.col("_k"))
-    )
-    theta = ranked_cands.filter(F.col("rank") == F.col("_k")).select("query", F.col("score").alias("_theta"))
-    bound = qt.filter(F.col("_common")).groupBy("query").agg(F.sum("_max").alias("_bound"))
-    settled = (
-        queries.select("query")
-        .join(theta, "query")
-        .join(bound, "query", "left")
-        .filter(F.col("_theta") > F.coalesce(F.col("_bound"), F.lit(0)))
-        .select("query")
+    queries = materialize(queries.filter(F.col("terms") != ""))
+    query_blocks = queries.count() // query_block + 1
+    chunk_blocks = index.stats.first().chunks // chunk_block + 1
+    wanted = queries.select(F.explode(F.split("terms", " ")).alias("term")).distinct()
+    df = index.postings.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("_df"))
+    part = _part(F.col("tf").cast("double"), F.col("chunk_tokens").cast("double"), F.col("_df"), F.col("_n"), F.col("_avgdl"))
+    weighted = index.postings.join(df, "term").crossJoin(F.broadcast(_stats_columns(index.stats))).select(
+        *KEY, F.struct("term", (part * BILLION).cast("long").alias("part")).alias("_p")
     )
-    pruned = ranked_cands.join(settled, "query", "left_semi").filter(F.col("rank") <= F.col("_k"))
-    open_terms = q_terms.join(settled, "query", "left_anti").select("query", "term")
-    full_scores = (
-        open_terms.join(weighted.select("term", *KEY, "_part"), "term")
-        .groupBy("query", *KEY)
-        .agg(F.sum("_part").cast(SCORE).alias("score"))
+    chunks = weighted.groupBy(*KEY).agg(F.collect_list("_p").alias("_p")).select(
+        *KEY,
+        F.col("_p.term").alias("held"),
+        F.col("_p.part").alias("parts"),
+        F.pmod(F.xxhash64(*KEY), F.lit(chunk_blocks)).cast("int").alias("chunk_block"),
+        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
     )
-    full = full_scores.withColumn("rank", F.row_number().over(order)).join(queries, "query").filter(
-        F.col("rank") <= F.col("_k")
+    asked = queries.select(
+        "terms",
+        "k",
+        F.pmod(F.xxhash64("terms"), F.lit(query_blocks)).cast("int").alias("query_block"),
+        F.explode(F.sequence(F.lit(0), F.lit(chunk_blocks - 1))).alias("chunk_block"),
     )
-    cols = ["query", *KEY, "score", "rank"]
-    return pruned.select(*cols).unionByName(full.select(*cols))
+    pair = ["query_block", "chunk_block"]
+    hits = asked.groupBy(*pair).cogroup(chunks.groupBy(*pair)).applyInArrow(_best_hits, HIT_SCHEMA)
+    order = Window.partitionBy("terms").orderBy(F.col("billionths").desc(), *[F.col(k).asc() for k in KEY])
+    ranked = hits.withColumn("rank", F.row_number().over(order)).join(queries, "terms").filter(F.col("rank") <= F.col("k"))
+    score = (F.col("billionths").cast("decimal(20,0)") / F.lit(BILLION)).cast(SCORE)
+    return ranked.select("terms", *KEY, score.alias("score"), "rank")
 
 
 def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
     """``request_id, response, error`` for a table of JSON search requests.
 
-    Requests are reduced to distinct query texts before scoring (a query
-    asked a thousand times is scored once), scored with
-    :func:`batch_scores`, and only the final hits meet the chunk table.
+    Requests with the same terms are ranked once by :func:`batch_scores`, and
+    those that also ask for the same columns and number of hits share one
+    response text. Only the final hits meet the chunk table.
     """
-    parsed = materialize(parse_requests(requests))
+    parsed = materialize(parse_requests(requests).withColumn("terms", query_key(F.col("query"))))
     valid = parsed.filter(F.col("problem").isNull())
-    queries = valid.groupBy("query").agg(F.max("limit").alias("_k"))
-    ranked = batch_scores(queries, index)
+    ranked = batch_scores(valid.groupBy("terms").agg(F.max("limit").alias("k")), index)
     attrs = index.chunks.select(*KEY, *[c for c in SEARCHABLE_COLUMNS if c not in KEY])
-    hits_full = ranked.join(attrs, list(KEY))
-    per_request = valid.select("request_id", "query", "columns", "limit").join(hits_full, "query").filter(
+    question = ["terms", "columns", "limit"]
+    hits = valid.select(*question).distinct().join(ranked.join(attrs, list(KEY)), "terms").filter(
         F.col("rank") <= F.col("limit")
     )
     fields = [
@@ -353,12 +370,12 @@ def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
         for name in SEARCHABLE_COLUMNS
     ]
     obj = F.concat(F.lit("{"), F.array_join(F.filter(F.array(*fields), lambda x: x.isNotNull()), ","), F.lit("}"))
-    results = per_request.groupBy("request_id").agg(
+    results = hits.groupBy(*question).agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("rank", obj.alias("o")))), lambda s: s["o"]), ","
         ).alias("_results")
     )
-    answered = parsed.join(results, "request_id", "left")
+    answered = parsed.join(results, question, "left")
     response = F.concat(F.lit('{"results":['), F.coalesce(F.col("_results"), F.lit("")), F.lit("]}"))
     error = F.create_map(*[x for k, m in _ERRORS.items() for x in (F.lit(k), F.lit(m))])[F.col("problem")]
     return answered.select(
@@ -373,28 +390,41 @@ def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
 
 NOTES_QUERY = "regen not completing P2463"
 NOTES_LIMIT = 10
-NOTE_KEY = ("service_id", "_note_id")
 
 
 def notes_search(spark: SparkSession, service: DataFrame, query: str = NOTES_QUERY, limit: int = NOTES_LIMIT) -> DataFrame:
     """BM25 search over distinct (service_id, technician_notes) pairs holding a token.
 
-    Notes are keyed by service id and a SHA-256 of the text, so postings do
-    not carry the note text; only the final hits are joined back to it.
+    Only the query's terms are counted, inside each note, so no index is built.
     """
-    # Read by the postings, the statistics and the final hits: deduplicated once.
+    terms = query_terms(spark, query)
+    words = tokens(F.col("technician_notes"))
+
+    def times(term: str) -> Column:
+        return F.size(F.filter("_words", lambda word: word == term))
+
+    counts = [times(term).alias(f"_tf{i}") for i, term in enumerate(terms)]
+    # Read by the statistics and by the ranking: deduplicated and counted once.
     notes = materialize(
-        service.filter(F.col("technician_notes").isNotNull())
-        .select("service_id", "technician_notes")
+        service.select("service_id", "technician_notes")
         .distinct()
-        .withColumn("_note_id", F.sha2(F.col("technician_notes"), 256))
-        .filter(F.size(tokens(F.col("technician_notes"))) > 0)
+        .withColumn("_words", words)
+        .filter(F.size("_words") > 0)
+        .select("service_id", "technician_notes", F.size("_words").alias("_tokens"), *counts)
+    )
+    stats = notes.agg(
+        F.count(F.lit(1)).cast("double").alias("_n"),
+        F.avg("_tokens").alias("_avgdl"),
+        *[F.count_if(F.col(f"_tf{i}") > 0).cast("double").alias(f"_df{i}") for i in range(len(terms))],
     )
-    index = build_index(notes.select(*NOTE_KEY, F.col("technician_notes").alias("note")), NOTE_KEY, "note")
-    ranked = scores(index.postings, index.stats, query_terms(spark, query), NOTE_KEY)
-    texts = notes.select(*NOTE_KEY, "technician_notes")
-    hits = ranked.join(texts, list(NOTE_KEY))
+    score = F.lit(0).cast(SCORE)
+    for i in range(len(terms)):
+        tf = F.col(f"_tf{i}")
+        part = _part(tf.cast("double"), F.col("_tokens").cast("double"), F.col(f"_df{i}"), F.col("_n"), F.col("_avgdl"))
+        score = score + F.when(tf > 0, part).otherwise(0)
+    found = F.greatest(F.lit(0), F.lit(0), *[F.col(f"_tf{i}") for i in range(len(terms))]) > 0
     order = [F.col("score").desc(), F.col("service_id").asc(), F.col("technician_notes").asc()]
+    hits = notes.filter(found).crossJoin(F.broadcast(stats)).withColumn("score", score.cast(SCORE))
     top = hits.orderBy(*order).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "rank", "service_id", "score", "technician_notes"

@@ -1,147 +1,117 @@
-"""Keyed tables maintained incrementally: bucketed copy-on-write with a version log.
-
-Rows are hash-partitioned into ``buckets`` by their group columns (every
-row of one group lives in one bucket). A version rewrites only the buckets
-it touches, into a folder of its own, and records ``(version, table,
-bucket, path)`` rows in the log of the table set; untouched buckets keep
-pointing at the folders of earlier versions. The cost of an update is
-proportional to the touched buckets, not to the table.
-
-Publishing is one append to the log, for every table changed in that
-version together, so readers see whole versions only. An update always
-reads the state *before* its version number; replaying a version (after a
-crash, with the same input) therefore recomputes the same rows into a new
-folder, and either copy is the same version. Nothing is ever deleted.
+"""Keyed tables maintained as a series of changes.
+
+A change removes whole groups of rows (rows that share the values of the
+table's group columns) and adds new ones. Only the removed keys and the
+added rows are written, so an update costs as much as what it changes, at
+any table size. A reader takes every added row whose group no later change
+removed. After ``merge_after`` changes the next one writes the table whole,
+which bounds the number of changes a reader has to put together.
+
+A change becomes visible by one append to the log of the table set, for
+all tables changed together, so readers see whole updates only. A failed
+update leaves folders that no log row names. One writer at a time updates a
+table set.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 LOG = "_log"
-LOG_SCHEMA = "version bigint, table_name string, bucket int, path string, published_at timestamp"
-BUCKET = "_bucket"
-
-
-def _drop_groups(rows: DataFrame, groups: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose group (compared NULL-safely) is not in ``groups``."""
-    renamed = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cols])
-    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in cols])
-    return rows.join(renamed, on, "left_anti")
+LOG_SCHEMA = "table_name string, version bigint, part string, path string"
+# Parts of a change: rows added, keys removed, or the table as a whole.
+ADDED, REMOVED, WHOLE = "added", "removed", "whole"
+VERSION = "_version"
 
 
 @dataclass
 class KeyedTable:
-    """One bucketed table of a table set under ``base``."""
+    """One table of the table set under ``base``; ``sort_cols`` order the stored rows for pruned reads."""
 
     spark: SparkSession
     base: str
     name: str
     schema: StructType
     group_cols: list[str]
-    buckets: int = 16
-    bucket_cols: list[str] | None = None
+    sort_cols: list[str] | None = None
+    merge_after: int = 24
 
-    def bucket_of(self, df: DataFrame) -> Column:
-        cols = self.bucket_cols or self.group_cols
-        return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
-
-    def _log(self) -> DataFrame | None:
+    def _parts(self) -> list:
+        """Log rows since the table was last written whole: at most two for each later change."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.base}/{LOG}")
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.base}/{LOG}")
         except AnalysisException:
-            return None
-
-    def paths(self, before_version: int | None = None) -> dict[int, str]:
-        """Current folder per bucket (at most ``buckets`` rows reach the driver)."""
-        log = self._log()
-        if log is None:
-            return {}
+            return []
         mine = log.filter(F.col("table_name") == self.name)
-        if before_version is not None:
-            mine = mine.filter(F.col("version") < before_version)
-        latest = mine.groupBy("bucket").agg(F.max_by("path", "version").alias("path")).collect()
-        return {r.bucket: r.path for r in latest}
+        start = mine.filter(F.col("part") == WHOLE).agg(F.max("version")).first()[0]
+        return mine.filter(F.col("version") >= start).collect() if start else []
 
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        paths = [p for p in paths if p]
+    def _load(self, parts: list, kinds: tuple[str, ...], columns: list[str]) -> DataFrame:
+        fields = [self.schema[c] for c in columns] + [StructField(VERSION, LongType())]
+        paths = [p.path for p in parts if p.part in kinds]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.createDataFrame([], StructType(fields))
+        return self.spark.read.schema(StructType(fields)).parquet(*paths)
+
+    def _merged(self, parts: list) -> DataFrame:
+        rows = self._load(parts, (WHOLE, ADDED), self.schema.fieldNames())
+        if any(p.part == REMOVED for p in parts):
+            removed = self._load(parts, (REMOVED,), self.group_cols)
+            rows = _without(rows, removed, self.group_cols, rows[VERSION] < removed[VERSION])
+        return rows.drop(VERSION)
+
+    def read(self) -> DataFrame:
+        """The table as last published."""
+        return self._merged(self._parts())
+
+    def _write(self, rows: DataFrame, version: int, part: str, sort_cols: list[str] | None) -> tuple:
+        path = f"{self.base}/{self.name}/{part}-{version:010d}-{uuid.uuid4().hex[:8]}"
+        if sort_cols:
+            rows = rows.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+        rows.withColumn(VERSION, F.lit(version).cast("long")).write.mode("errorifexists").parquet(path)
+        return self.name, version, part, path
+
+    def add(self, new_rows: DataFrame) -> list[tuple]:
+        """Write a change that only adds rows. Returns the log rows to publish."""
+        return self._change(new_rows, None)
+
+    def replace_groups(self, new_rows: DataFrame, replaced: DataFrame) -> list[tuple]:
+        """Write a change after which the groups in ``replaced`` hold exactly ``new_rows``.
+
+        ``replaced`` has the group columns, compared NULL-safely; groups
+        without new rows are deleted. Returns the log rows to publish.
+        """
+        return self._change(new_rows, replaced.select(*self.group_cols).distinct())
 
-    def read(self, before_version: int | None = None) -> DataFrame:
-        """The table as of the latest published version (or the last one before ``before_version``)."""
-        return self._read_paths(list(self.paths(before_version).values()))
+    def _change(self, new_rows: DataFrame, replaced: DataFrame | None) -> list[tuple]:
+        parts = self._parts()
+        version = max((p.version for p in parts), default=0) + 1
+        new_rows = new_rows.select(*self.schema.fieldNames())
+        if not parts:
+            return [self._write(new_rows, version, WHOLE, self.sort_cols)]
+        if len({p.version for p in parts}) > self.merge_after:
+            kept = self._merged(parts)
+            if replaced is not None:
+                kept = _without(kept, replaced, self.group_cols)
+            return [self._write(kept.unionByName(new_rows), version, WHOLE, self.sort_cols)]
+        added = self._write(new_rows, version, ADDED, self.sort_cols)
+        return [added] if replaced is None else [self._write(replaced, version, REMOVED, None), added]
 
-    def replace_groups(self, version: int, new_rows: DataFrame, replaced: DataFrame) -> list[tuple]:
-        """Write a version in which the groups in ``replaced`` hold exactly ``new_rows``.
 
-        ``replaced`` has the group columns; groups listed there lose their
-        old rows (those without new rows are deleted). Returns the log rows
-        to publish.
-        """
-        replaced = replaced.select(*self.group_cols).distinct()
-        touched = sorted(
-            r[0] for r in replaced.select(self.bucket_of(replaced).alias(BUCKET)).distinct().collect()
-        )
-        if not touched:
-            return []
-        before = self.paths(before_version=version)
-        existing = self._read_paths([before[b] for b in touched if b in before])
-        kept = _drop_groups(existing, replaced, self.group_cols)
-        rows = kept.unionByName(new_rows.select(*self.schema.fieldNames()))
-        out = f"{self.base}/{self.name}/v{version:010d}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.withColumn(BUCKET, self.bucket_of(rows))
-            .repartition(BUCKET)
-            .write.mode("errorifexists")
-            .partitionBy(BUCKET)
-            .parquet(out)
-        )
-        written = _written_buckets(out)
-        # A touched bucket left without rows is recorded with an empty path.
-        return [(version, self.name, b, f"{out}/{BUCKET}={b}" if b in written else "") for b in touched]
-
-
-def _written_buckets(folder: str) -> set[int]:
-    import pyarrow.fs as pafs
-
-    fs, path = pafs.FileSystem.from_uri(folder if ":" in folder.split("/")[0] else _absolute(folder))
-    infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
-    prefix = f"{BUCKET}="
-    return {
-        int(i.base_name[len(prefix) :])
-        for i in infos
-        if i.type == pafs.FileType.Directory and i.base_name.startswith(prefix)
-    }
-
-
-def _absolute(path: str) -> str:
-    import os
-
-    return os.path.abspath(path)
+def _without(rows: DataFrame, groups: DataFrame, cols: list[str], *conditions) -> DataFrame:
+    """Rows whose group is not in ``groups`` (of those meeting ``conditions``)."""
+    same = [rows[c].eqNullSafe(groups[c]) for c in cols]
+    return rows.join(groups, reduce(lambda a, b: a & b, [*same, *conditions]), "left_anti")
 
 
 def publish(spark: SparkSession, base: str, log_rows: list[tuple]) -> None:
-    """Make one version's buckets visible, for all of its tables at once."""
-    if not log_rows:
-        return
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    rows = [(*r, now) for r in log_rows]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/{LOG}")
-
-
-def latest_version(spark: SparkSession, base: str) -> int:
-    try:
-        row = spark.read.schema(LOG_SCHEMA).parquet(f"{base}/{LOG}").agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return 0
-    return int(row.v) if row and row.v is not None else 0
+    """Make the changes in ``log_rows`` visible, for all of their tables at once."""
+    if log_rows:
+        spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/{LOG}")

@@ -36,9 +36,9 @@ def latest_version(spark: SparkSession, base: str) -> int:
     return int(row.v or 0)
 
 
-def publish(spark: SparkSession, base: str, tables: dict[str, DataFrame], version: int | None = None) -> dict[str, str]:
+def publish(spark: SparkSession, base: str, tables: dict[str, DataFrame]) -> dict[str, str]:
     """Write ``tables`` as a new version under ``base`` and publish them together."""
-    version = latest_version(spark, base) + 1 if version is None else version
+    version = latest_version(spark, base) + 1
     tag = uuid.uuid4().hex[:8]
     paths = {}
     for name, df in tables.items():

@@ -10,11 +10,12 @@ The upload log is read as a stream of file versions. Each micro-batch:
    become tombstones that still block older versions);
 4. optionally re-chunks the changed documents and replaces their chunks and
    postings in the index;
-5. publishes state and index as one version numbered by the batch id.
+5. publishes state and index together.
 
 Progress is checkpointed by Structured Streaming; state and index live in
-a bucketed keyed table set, so a batch rewrites only the buckets of the
-paths it touches.
+a keyed table set, so a batch writes only what it changes. A stream started
+with a new checkpoint on existing state reads the log again and changes
+nothing until newer versions come.
 """
 
 from __future__ import annotations
@@ -51,11 +52,11 @@ DEFAULT_TRIGGER = "30 minutes"
 class DocumentState:
     """Per-path latest file version with its extracted text, plus an optional index."""
 
-    def __init__(self, spark: SparkSession, base: str, buckets: int = 16, with_index: bool = False):
+    def __init__(self, spark: SparkSession, base: str, with_index: bool = False):
         self.spark = spark
         self.base = base
-        self.state = keyed.KeyedTable(spark, base, "raw_state", RAW_STATE_SCHEMA, ["relative_path"], buckets)
-        self.index = IndexStore(spark, base, buckets) if with_index else None
+        self.state = keyed.KeyedTable(spark, base, "raw_state", RAW_STATE_SCHEMA, ["relative_path"])
+        self.index = IndexStore(spark, base) if with_index else None
 
     def raw_text(self) -> DataFrame:
         """The raw text table of the current stage."""
@@ -64,15 +65,13 @@ class DocumentState:
         )
         return present.select(*documents.RAW_TEXT_COLUMNS)
 
-    def apply_batch(self, versions: DataFrame, version: int) -> None:
-        """Fold one batch of file versions into state (and index) as ``version``."""
+    def apply_batch(self, versions: DataFrame) -> None:
+        """Fold one batch of file versions into state (and index)."""
         work_root(self.spark)
         latest = versions.groupBy("relative_path").agg(
             F.max_by(F.struct("uploaded_at", "removed_at", "size", "content"), "uploaded_at").alias("_v")
         ).select("relative_path", "_v.*")
-        prior = self.state.read(before_version=version).select(
-            "relative_path", F.col("uploaded_at").alias("_prior_at")
-        )
+        prior = self.state.read().select("relative_path", F.col("uploaded_at").alias("_prior_at"))
         newer = latest.join(prior, "relative_path", "left").filter(
             F.col("_prior_at").isNull() | (F.col("uploaded_at") > F.col("_prior_at"))
         )
@@ -97,15 +96,15 @@ class DocumentState:
         if rows.isEmpty():
             return
         paths = rows.select("relative_path")
-        log_rows = self.state.replace_groups(version, rows, paths)
+        log_rows = self.state.replace_groups(rows, paths)
         if self.index is not None:
             present = rows.filter(
                 F.col("removed_at").isNull() & is_pdf(F.col("relative_path")) & (F.col("size") > 0)
             )
             new_chunks = chunking.chunk_documents(present.select(*documents.RAW_TEXT_COLUMNS)).checkpoint()
-            old_keys = self.index.chunks.read(before_version=version).join(paths, "relative_path", "left_semi")
+            old_keys = self.index.chunks.read().join(paths, "relative_path", "left_semi")
             replaced = old_keys.select(*KEY).unionByName(new_chunks.select(*KEY))
-            log_rows += self.index.update(version, new_chunks, replaced)
+            log_rows += self.index.update(new_chunks, replaced)
         keyed.publish(self.spark, self.base, log_rows)
 
 
@@ -127,7 +126,7 @@ def start(
     stream = reader.parquet(source)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.apply_batch(batch, batch_id + 1)
+        state.apply_batch(batch)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

@@ -10,8 +10,11 @@ dealer count and the time span bound.
 * The revenue mix keeps one row per raw dealer id and republishes the whole
   (small) mix after each batch.
 * The monthly amounts emit only the groups a batch changed ("update"
-  mode) and replace exactly those rows in a bucketed keyed table, so late
-  records rewrite the months they belong to.
+  mode) and replace exactly those rows in a keyed table, so late records rewrite the
+  months they belong to.
+
+A repeated batch publishes the same amounts once more, and a stream started
+with a new checkpoint on existing output continues from its last version.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from servicebay.functions.text import month_start
 from servicebay.operators import revenue
+from servicebay.session import materialize
 from servicebay.sources import keyed, versioned
 
 MONEY = DecimalType(20, 2)
@@ -70,7 +74,7 @@ def start_mix(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         mix = revenue.mix_from_sums(dealers, batch)
-        versioned.publish(spark, out, {"mix": mix}, version=batch_id + 1)
+        versioned.publish(spark, out, {"mix": mix})
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, trigger).start()
@@ -80,8 +84,8 @@ def current_mix(spark: SparkSession, out: str) -> DataFrame:
     return versioned.read_current(spark, out, "mix")
 
 
-def monthly_table(spark: SparkSession, out: str, buckets: int = 16) -> keyed.KeyedTable:
-    return keyed.KeyedTable(spark, out, "monthly", MONTHLY_SCHEMA, ["service_dealer_id", "month"], buckets)
+def monthly_table(spark: SparkSession, out: str) -> keyed.KeyedTable:
+    return keyed.KeyedTable(spark, out, "monthly", MONTHLY_SCHEMA, ["service_dealer_id", "month"])
 
 
 def start_monthly(
@@ -111,9 +115,9 @@ def start_monthly(
     table = monthly_table(spark, out)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*MONTHLY_SCHEMA.fieldNames())
-        keys = rows.select("service_dealer_id", "month")
-        keyed.publish(spark, out, table.replace_groups(batch_id + 1, rows, keys))
+        # Stored once: the keys and the rows are written apart, and a stateful batch is costly to repeat.
+        rows = materialize(batch.select(*MONTHLY_SCHEMA.fieldNames()))
+        keyed.publish(spark, out, table.replace_groups(rows, rows))
 
     writer = sums.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, trigger).start()

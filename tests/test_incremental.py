@@ -18,31 +18,56 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_replace_groups_touches_only_changed_groups(spark, tmp_path):
-    base = str(tmp_path / "set")
-    table = keyed.KeyedTable(spark, base, "t", SCHEMA, ["k"], buckets=4)
-    first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], SCHEMA)
-    keyed.publish(spark, base, table.replace_groups(1, first, first.select("k")))
-    assert _rows(table.read()) == Counter([("a", 1), ("b", 2), (None, 3)])
+def _table(spark, base, **options):
+    return keyed.KeyedTable(spark, str(base), "t", SCHEMA, ["k"], **options)
+
+
+def _replace(table, rows, keys):
+    new = table.spark.createDataFrame(rows, SCHEMA)
+    changes = table.replace_groups(new, table.spark.createDataFrame([(k,) for k in keys], "k string"))
+    keyed.publish(table.spark, table.base, changes)
+    return changes
+
+
+def test_replaced_groups_hold_only_their_new_rows(spark, tmp_path):
+    table = _table(spark, tmp_path / "set")
+    assert table.read().isEmpty()
+    _replace(table, [("a", 1), ("b", 2), (None, 3)], ["a", "b", None])
+    before = table.read()
     # Replace group a, delete group NULL (no new rows), keep b.
-    change = spark.createDataFrame([("a", 10), ("a", 11)], SCHEMA)
-    replaced = spark.createDataFrame([("a",), (None,)], "k string")
-    keyed.publish(spark, base, table.replace_groups(2, change, replaced))
+    changes = _replace(table, [("a", 10), ("a", 11)], ["a", None])
     assert _rows(table.read()) == Counter([("a", 10), ("a", 11), ("b", 2)])
-    # The earlier version stays readable.
-    assert _rows(table.read(before_version=2)) == Counter([("a", 1), ("b", 2), (None, 3)])
+    # Only the change was written, and a reader of the table before it is not disturbed.
+    assert {part: spark.read.parquet(path).count() for _, _, part, path in changes} == {"removed": 2, "added": 2}
+    assert _rows(before) == Counter([("a", 1), ("b", 2), (None, 3)])
 
 
-def test_replayed_version_changes_nothing(spark, tmp_path):
-    base = str(tmp_path / "set")
-    table = keyed.KeyedTable(spark, base, "t", SCHEMA, ["k"], buckets=4)
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA)
-    keyed.publish(spark, base, table.replace_groups(1, rows, rows.select("k")))
-    update = spark.createDataFrame([("a", 5)], SCHEMA)
+def test_unpublished_and_repeated_changes(spark, tmp_path):
+    table = _table(spark, tmp_path / "set")
+    _replace(table, [("a", 1), ("b", 2)], ["a", "b"])
+    lost = spark.createDataFrame([("b", 9)], SCHEMA)
+    table.replace_groups(lost, lost)
+    assert _rows(table.read()) == Counter([("a", 1), ("b", 2)])
     for _ in range(2):
-        keyed.publish(spark, base, table.replace_groups(2, update, update.select("k")))
+        _replace(table, [("a", 5)], ["a"])
     assert _rows(table.read()) == Counter([("a", 5), ("b", 2)])
-    assert keyed.latest_version(spark, base) == 2
+
+
+def test_many_changes_are_merged(spark, tmp_path):
+    table = _table(spark, tmp_path / "set", sort_cols=["v"], merge_after=2)
+    parts = []
+    for i in range(6):
+        parts.append([part for _, _, part, _ in _replace(table, [("a", i), (f"k{i}", i)], ["a", f"k{i}", f"k{i - 2}"])])
+    assert parts == [["whole"], ["removed", "added"], ["removed", "added"]] * 2
+    assert _rows(table.read()) == Counter([("a", 5), ("k4", 4), ("k5", 5)])
+
+
+def test_table_paths_without_a_scheme(spark, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    table = _table(spark, "relative-set")
+    _replace(table, [("a", 1)], ["a"])
+    _replace(table, [("b", 2)], ["b"])
+    assert _rows(table.read()) == Counter([("a", 1), ("b", 2)])
 
 
 def test_versioned_set_publishes_tables_together(spark, tmp_path):

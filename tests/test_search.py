@@ -274,6 +274,21 @@ def test_fault_code_guides_match_single_searches(spark, small_index):
         assert sorted(hits) == brute_force(chunks, code, 3)
 
 
+def test_blocks_of_any_size_rank_alike(spark):
+    # Equal texts tie, "oil" stands in every chunk, and the last query matches nothing.
+    texts = ["oil filter", "oil", "oil", "oil pump seal", "oil filter filter"] * 6
+    rows = [(f"m{k % 7}.pdf", k, text) for k, text in enumerate(texts)]
+    index = search.build_index(spark.createDataFrame(rows, "relative_path string, chunk_index int, chunk_text string"))
+    asked = [("filter oil", 4), ("oil", 9), ("pump", 1000), ("brake", 3), ("", 5)]
+    queries = spark.createDataFrame(asked, "terms string, k int")
+    whole = {tuple(r) for r in search.batch_scores(queries, index).collect()}
+    assert whole == {tuple(r) for r in search.batch_scores(queries, index, query_block=2, chunk_block=7).collect()}
+    assert Counter(r[0] for r in whole) == {"filter oil": 4, "oil": 9, "pump": 6}
+    for terms, k in asked[:2]:
+        want = search.top_hits(index, terms.split(), k, ()).collect()
+        assert {(terms, r.relative_path, r.chunk_index, r.score, r.rank) for r in want} == {r for r in whole if r[0] == terms}
+
+
 def test_text_after_the_object_is_malformed(spark):
     ok = '{"query": "oil", "columns": ["chunk_text"]}'
     bodies = [ok, ok + " trailing", ok + "}", ok + ok, ok + "," + ok, ok + ',"end"', "[" + ok + "]", f"\n{ok}\n"]  # made up
