@@ -75,17 +75,17 @@ def extraction_audit(raw: DataFrame) -> DataFrame:
 def duplicate_files(present: DataFrame) -> DataFrame:
     """Present files whose bytes equal another present file's.
 
-    Files are grouped by (size, SHA-256 of the content); the groups are
+    ``present`` holds ``relative_path, size`` and the SHA-256 ``digest`` of the
+    content. Files are grouped by size and digest; the groups are
     aggregated first and joined back, so a large group of copies (every
     empty file, for example) never gathers in one window partition.
     """
-    keyed = present.select("relative_path", "size", F.sha2(F.col("content"), 256).alias("_h"))
     groups = (
-        keyed.groupBy("size", "_h")
+        present.groupBy("size", "digest")
         .agg(F.count(F.lit(1)).alias("group_size"), F.min("relative_path").alias("group_path"))
         .filter(F.col("group_size") > 1)
     )
-    return keyed.join(groups, ["size", "_h"]).select("relative_path", "group_path", "group_size")
+    return present.join(groups, ["size", "digest"]).select("relative_path", "group_path", "group_size")
 
 
 def model_doc_coverage(spark: SparkSession, vehicles: DataFrame, present: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from servicebay.operators import chunks as chunking
 from servicebay.operators import documents, search
-from servicebay.session import new_table_path
+from servicebay.session import materialize, new_table_path
 from servicebay.sources import stage, versioned
 from servicebay.sources.tables import read_table
 
@@ -154,12 +154,13 @@ def document_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
     """Present files whose bytes equal another present file's."""
-    return documents.duplicate_files(stage.stage_files(read_table(spark, root, "doc_files")))
+    log = read_table(spark, root, "doc_files").withColumn("content", F.sha2("content", 256))
+    return documents.duplicate_files(stage.stage_files(log.withColumnRenamed("content", "digest")))
 
 
 def model_doc_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles, guides and policies per truck model."""
-    present = stage.stage_files(read_table(spark, root, "doc_files")).select("relative_path")
+    present = stage.stage_files(read_table(spark, root, "doc_files").drop("size", "content"))
     return documents.model_doc_coverage(spark, read_table(spark, root, "vehicles"), present)
 
 
@@ -182,7 +183,8 @@ def fault_code_guides(spark: SparkSession, service: DataFrame, index_path: str,
     """For every fault code in the service records, the ``k`` best manual passages."""
     from servicebay.functions.text import fault_codes
 
-    codes = (
+    # Read by the search and by the result: counted once.
+    codes = materialize(
         service.filter(F.col("fault_code").isNotNull())
         .select("service_id", F.explode(fault_codes(F.col("fault_code"))).alias("fault_code"))
         .groupBy("fault_code")

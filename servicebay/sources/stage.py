@@ -7,8 +7,12 @@ Two views of the same stage:
   files present at a point in time (latest version per path, unless that
   version was removed by then);
 * the **stage folder**: files at their relative paths. :func:`list_files`
-  lists it (zero-byte files included) and :func:`scan_pdfs` reads the PDF
-  files' bytes with Spark's ``binaryFile`` source.
+  lists it and :func:`scan_pdfs` reads the PDF files' bytes. Both see every
+  file, also empty ones and those whose names start with ``_`` or ``.``, which
+  Spark's file sources leave out.
+
+A folder is a local path or a URI that ``pyarrow.fs`` knows (``file``, ``hdfs``,
+``s3``, ``gs``).
 """
 
 from __future__ import annotations
@@ -16,102 +20,84 @@ from __future__ import annotations
 import os
 import re
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.labels import is_pdf
+from servicebay.session import materialize
 
 LISTING_SCHEMA = "relative_path string, size bigint, modified timestamp"
+BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def stage_files(doc_files: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Files present in the stage at ``as_of`` (default: after the whole log).
 
-    One row per present path: ``relative_path, size, content, uploaded_at``.
-    The latest version per path is chosen with ``max_by`` in a partial
-    aggregation, so each map task forwards at most one version per path.
+    One row per present path with the log's other columns. All of these move
+    with the path, so drop or hash ``content`` first where the bytes are not needed.
     """
     rows = doc_files if as_of is None else doc_files.filter(F.col("uploaded_at") <= F.lit(as_of))
-    version = F.struct("uploaded_at", "removed_at", "size", "content")
-    latest = rows.groupBy("relative_path").agg(F.max_by(version, "uploaded_at").alias("_v"))
+    others = [c for c in doc_files.columns if c != "relative_path"]
+    latest = rows.groupBy("relative_path").agg(F.max_by(F.struct(*others), "uploaded_at").alias("_v"))
     removed = F.col("_v.removed_at").isNotNull()
     if as_of is not None:
         removed = removed & (F.col("_v.removed_at") <= F.lit(as_of))
-    return latest.filter(~removed).select(
-        "relative_path",
-        F.col("_v.size").alias("size"),
-        F.col("_v.content").alias("content"),
-        F.col("_v.uploaded_at").alias("uploaded_at"),
-    )
+    return latest.filter(~removed).select("relative_path", *[F.col(f"_v.{c}").alias(c) for c in others if c != "removed_at"])
 
 
-def _split_root(root: str) -> tuple[str, bool]:
+def _open(root: str) -> tuple[pafs.FileSystem, str]:
     has_scheme = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", root) is not None
-    return (root if has_scheme else os.path.abspath(root)).rstrip("/"), has_scheme
+    fs, base = pafs.FileSystem.from_uri(root if has_scheme else os.path.abspath(root))
+    return fs, base.rstrip("/")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` with its size and modification time.
 
-    Unlike Spark's file sources this keeps zero-byte files. The top level of
-    the folder is listed on the driver; each top-level subtree is then
-    listed recursively by an executor task, so a deep stage is walked in
-    parallel.
+    The folders of one level are listed in parallel, then those found in them.
     """
-    import pyarrow.fs as pafs
-
-    base_uri, _ = _split_root(root)
-    fs, base = pafs.FileSystem.from_uri(base_uri)
-    top = fs.get_file_info(pafs.FileSelector(base, recursive=False))
-    seeds = [(i.path[len(base) :].lstrip("/"), i.type == pafs.FileType.Directory) for i in top]
-    if not seeds:
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    parts = max(1, min(len(seeds), spark.sparkContext.defaultParallelism))
-    seeds_df = spark.createDataFrame(seeds, "entry string, is_dir boolean").repartition(parts)
-
-    def walk(batches):
-        task_fs, task_base = pafs.FileSystem.from_uri(base_uri)
+
+    def list_folders(batches):
+        fs, base = _open(root)
         for batch in batches:
-            found = []
-            for entry, is_dir in zip(batch["entry"], batch["is_dir"]):
-                path = f"{task_base}/{entry}"
-                infos = (
-                    task_fs.get_file_info(pafs.FileSelector(path, recursive=True))
-                    if is_dir
-                    else task_fs.get_file_info([path])
-                )
-                for info in infos:
-                    if info.type == pafs.FileType.File:
-                        rel = info.path[len(task_base) :].lstrip("/")
-                        found.append((rel, info.size, info.mtime))
-            yield pd.DataFrame(found, columns=["relative_path", "size", "modified"])
-
-    return seeds_df.mapInPandas(walk, LISTING_SCHEMA)
+            for folder in batch["relative_path"]:
+                entries = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                found = [
+                    (e.path[len(base) :].lstrip("/"), e.size or 0, e.mtime, e.type == pafs.FileType.Directory)
+                    for e in entries
+                ]
+                yield pd.DataFrame(found, columns=["relative_path", "size", "modified", "is_folder"])
+
+    tasks = spark.sparkContext.defaultParallelism
+    folders = spark.createDataFrame([("",)], "relative_path string")
+    levels = []
+    while not folders.isEmpty():
+        entries = folders.repartition(tasks).mapInPandas(list_folders, f"{LISTING_SCHEMA}, is_folder boolean")
+        level = materialize(entries)
+        levels.append(level.filter(~F.col("is_folder")).drop("is_folder"))
+        folders = level.filter("is_folder").select("relative_path")
+    return reduce(DataFrame.unionByName, levels)
 
 
 def scan_pdfs(spark: SparkSession, root: str) -> DataFrame:
     """``relative_path, size, content`` of every non-empty ``.pdf`` file under ``root``.
 
-    Spark lists and reads the files (``binaryFile``, recursive, glob on
-    ``*.pdf`` before any bytes are read), packing small files into
-    partitions of at most ``spark.sql.files.maxPartitionBytes``.
+    Only paths are shuffled; each task then reads about ``BYTES_PER_TASK``, one file at a time.
     """
-    base, _ = _split_root(root)
-    tail = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", base) + "/"
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.pdf")
-        .load(base)
-    )
-    rel = F.expr(f"substring(path, locate('{_sql_literal(tail)}', path) + {len(tail)})")
-    return (
-        files.select(rel.alias("relative_path"), F.col("length").alias("size"), "content")
-        .filter(is_pdf(F.col("relative_path")) & (F.col("size") > 0))
-    )
-
-
-def _sql_literal(s: str) -> str:
-    return s.replace("\\", "\\\\").replace("'", "\\'")
+
+    def read(batches):
+        fs, base = _open(root)
+        for batch in batches:
+            for path, size in zip(batch["relative_path"], batch["size"]):
+                with fs.open_input_stream(f"{base}/{path}") as file:
+                    yield pd.DataFrame({"relative_path": [path], "size": [size], "content": [file.read()]})
+
+    files = list_files(spark, root).filter(is_pdf(F.col("relative_path")) & (F.col("size") > 0))
+    total = files.agg(F.sum("size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total // BYTES_PER_TASK + 1)
+    paths = files.select("relative_path", "size").repartition(tasks, "relative_path")
+    return paths.mapInPandas(read, "relative_path string, size bigint, content binary")

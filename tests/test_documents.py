@@ -100,6 +100,8 @@ def _make_stage(root):
         "archive/3/MODEL-T8000_Service_Guide.PDF": make_pdf([[(10, "gamma")]]),
         "readme_1.txt": b"notes",
         "empty.pdf": b"",
+        "_draft.pdf": b"draft",
+        ".old/_v1/.hidden.pdf": b"hidden",
     }
     for rel, data in files.items():
         path = os.path.join(root, rel)

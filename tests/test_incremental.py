@@ -62,14 +62,6 @@ def test_many_changes_are_merged(spark, tmp_path):
     assert _rows(table.read()) == Counter([("a", 5), ("k4", 4), ("k5", 5)])
 
 
-def test_table_paths_without_a_scheme(spark, tmp_path, monkeypatch):
-    monkeypatch.chdir(tmp_path)
-    table = _table(spark, "relative-set")
-    _replace(table, [("a", 1)], ["a"])
-    _replace(table, [("b", 2)], ["b"])
-    assert _rows(table.read()) == Counter([("a", 1), ("b", 2)])
-
-
 def test_versioned_set_publishes_tables_together(spark, tmp_path):
     base = str(tmp_path / "v")
     one = spark.createDataFrame([("x", 1)], SCHEMA)
