@@ -281,6 +281,34 @@ def claim_denial_rate(dealers: DataFrame, sales: DataFrame, service: DataFrame)
     )
 
 
+def suspicious_dealer_technicians(
+    dealers: DataFrame, sales: DataFrame, service: DataFrame, technicians: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """For each suspicious dealer, the technicians behind its warranty revenue.
+
+    ``share_pct`` is a technician's part of the dealer's warranty revenue, ``pct_without``
+    the dealer's warranty share if that part were taken out of its revenue. Work without a
+    technician is one row of its own.
+    """
+    flagged = with_risk_flag(revenue_mix(dealers, sales, service), threshold).filter(F.col("risk_flag") == SUSPICIOUS)
+    dealer = flagged.select("dealer_id", F.col("warranty_revenue").alias("_warranty"), F.col("total_revenue").alias("_total"))
+    work = (
+        service.filter("service_type = 'WARRANTY'")
+        .groupBy(F.col("service_dealer_id").alias("dealer_id"), "technician_id")
+        .agg(F.coalesce(F.sum("service_amount").cast(MONEY), _zero()).alias("warranty_revenue"))
+    )
+    people = technicians.select("technician_id", "technician_name", "hire_date", "performance_rating")
+    left = (F.col("_total") - F.col("warranty_revenue")).cast(MONEY)
+    without = rounded_percent((F.col("_warranty") - F.col("warranty_revenue")).cast(MONEY), left, precision=20)
+    return work.join(dealer, "dealer_id").join(people, "technician_id", "left").select(
+        "dealer_id",
+        *people.columns,
+        "warranty_revenue",
+        rounded_percent("warranty_revenue", "_warranty", precision=20).alias("share_pct"),
+        F.when(left > 0, without).alias("pct_without"),
+    )
+
+
 def flag_history(
     dealers: DataFrame, sales: DataFrame, service: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -363,6 +391,19 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY warranty_pct DESC, dealer_id) AS INTEGER
        repair_revenue, total_revenue, warranty_pct, risk_flag
 FROM flags ORDER BY warranty_pct DESC, dealer_id LIMIT 10"""
 
+SUSPICIOUS_DEALER_TECHNICIANS_SQL = f"""WITH {_MIX_CTE},
+work AS (
+  SELECT service_dealer_id AS dealer_id, technician_id,
+         CAST(COALESCE(SUM(service_amount), 0) AS DECIMAL(20,2)) AS revenue
+  FROM service WHERE service_type = 'WARRANTY' GROUP BY ALL
+)
+SELECT w.dealer_id, w.technician_id, technician_name, hire_date, performance_rating, revenue AS warranty_revenue,
+       {rounded_percent_sql("revenue", "warranty_revenue", precision=20)} AS share_pct,
+       CASE WHEN total_revenue > revenue THEN
+         {rounded_percent_sql("warranty_revenue - revenue", "total_revenue - revenue", precision=20)} END AS pct_without
+FROM work w JOIN flags f ON f.dealer_id = w.dealer_id AND f.risk_flag = '{SUSPICIOUS}'
+LEFT JOIN technicians t ON t.technician_id = w.technician_id"""
+
 SALES_BY_DEALER_SQL = """
 SELECT sales_dealer_id, CAST(SUM(sale_price) AS DECIMAL(20,2)) AS sales_revenue, COUNT(*) AS sale_rows
 FROM vehicle_sales GROUP BY sales_dealer_id"""

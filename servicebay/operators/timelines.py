@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from servicebay.functions.exact import rounded_percent
+from servicebay.functions.exact import rounded_percent, rounded_percent_sql
 from servicebay.functions.text import fault_codes
 
 MONEY = DecimalType(20, 2)
@@ -122,6 +122,38 @@ def comebacks(service: DataFrame, max_days: int = COMEBACK_DAYS) -> DataFrame:
     )
 
 
+def comeback_rates(technicians: DataFrame, service: DataFrame, max_days: int = COMEBACK_DAYS) -> DataFrame:
+    """Per technician, the repairs booked and how many came back (see :func:`comebacks`).
+
+    A repair is one fault code of an event. It counts for every technician on its
+    service rows, also ids unknown to ``technicians``; a comeback counts for those of
+    the earlier repair, whoever did the later one.
+    """
+    repair = ["service_id", "chassis_number", "service_date", "fault_code"]
+    booked = (
+        service.filter("technician_id is not null and chassis_number is not null and service_date is not null")
+        .select("technician_id", *repair[:3], F.explode(fault_codes(F.col("fault_code"))).alias("fault_code"))
+        .distinct()
+    )
+    returned = comebacks(service, max_days).select(
+        F.col("previous_service_id").alias("service_id"),
+        "chassis_number",
+        F.col("previous_date").alias("service_date"),
+        "fault_code",
+        F.lit(1).alias("_returned"),
+    )
+    counts = booked.join(returned, repair, "left").groupBy("technician_id").agg(
+        F.count(F.lit(1)).alias("repairs"), F.count("_returned").alias("comebacks")
+    )
+    return counts.join(technicians.select("technician_id", "technician_name"), "technician_id", "left").select(
+        "technician_id",
+        "technician_name",
+        "repairs",
+        "comebacks",
+        rounded_percent("comebacks", "repairs", precision=5).alias("comeback_pct"),
+    )
+
+
 def shop_visits(service: DataFrame, gap_days: int = VISIT_GAP_DAYS) -> DataFrame:
     """A truck's service lines grouped into visits: same dealer, days at most ``gap_days`` apart.
 
@@ -262,6 +294,24 @@ FROM p
 WHERE previous_service_id IS NOT NULL AND previous_service_id <> service_id
   AND service_date - previous_date BETWEEN 0 AND {COMEBACK_DAYS}"""
 
+TECHNICIAN_COMEBACK_RATE_SQL = f"""
+WITH booked AS (
+  SELECT DISTINCT technician_id, service_id, chassis_number, service_date,
+         unnest(list_distinct(regexp_extract_all(upper(fault_code), '[A-Z][0-9A-F]{{4}}'))) AS fault_code
+  FROM service
+  WHERE technician_id IS NOT NULL AND chassis_number IS NOT NULL AND service_date IS NOT NULL AND fault_code IS NOT NULL
+),
+returned AS ({REPEAT_REPAIR_SQL}),
+counts AS (
+  SELECT technician_id, COUNT(*) AS repairs, COUNT(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM returned r WHERE r.previous_service_id = b.service_id AND r.chassis_number = b.chassis_number
+      AND r.previous_date = b.service_date AND r.fault_code = b.fault_code)) AS comebacks
+  FROM booked b GROUP BY technician_id
+)
+SELECT technician_id, technician_name, repairs, comebacks,
+       {rounded_percent_sql("comebacks", "repairs", precision=5)} AS comeback_pct
+FROM counts LEFT JOIN technicians USING (technician_id)"""
+
 SERVICE_VISITS_SQL = f"""
 WITH e AS (
   SELECT DISTINCT service_id, chassis_number, service_dealer_id, service_date, service_amount FROM service

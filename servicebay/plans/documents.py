@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators import chunks as chunking
-from servicebay.operators import documents, search
+from servicebay.operators import documents, freshness, search
 from servicebay.session import materialize, new_table_path
 from servicebay.sources import stage, versioned
 from servicebay.sources.tables import read_table
@@ -164,6 +164,11 @@ def model_doc_coverage(spark: SparkSession, root: str) -> DataFrame:
     return documents.model_doc_coverage(spark, read_table(spark, root, "vehicles"), present)
 
 
+def search_index_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per index batch, how long its files waited to become searchable, and the files overdue then."""
+    return freshness.index_lag(read_table(spark, root, "index_batches"), read_table(spark, root, "doc_files"))
+
+
 def search_request_audit(spark: SparkSession, root: str) -> DataFrame:
     """Validity and first problem of every logged search request."""
     return search.request_audit(read_table(spark, root, "search_requests"))

@@ -19,6 +19,11 @@ def repeat_repair(spark: SparkSession, root: str) -> DataFrame:
     return timelines.comebacks(read_table(spark, root, "service"))
 
 
+def technician_comeback_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per technician, how many repairs came back with the same fault within 30 days."""
+    return timelines.comeback_rates(read_table(spark, root, "technicians"), read_table(spark, root, "service"))
+
+
 def technician_warranty_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of warranty work per technician."""
     t = read_tables(spark, root, "service", "technicians")

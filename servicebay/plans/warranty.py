@@ -75,6 +75,11 @@ def claim_denial_rate(spark: SparkSession, root: str) -> DataFrame:
     return revenue.claim_denial_rate(*_facts(spark, root))
 
 
+def suspicious_dealer_technicians(spark: SparkSession, root: str) -> DataFrame:
+    """The technicians behind the warranty revenue of each suspicious dealer."""
+    return revenue.suspicious_dealer_technicians(*_facts(spark, root), read_table(spark, root, "technicians"))
+
+
 def flag_history(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative month-by-month warranty share, flag and flag changes per dealer."""
     return revenue.flag_history(*_facts(spark, root))

@@ -8,12 +8,15 @@ from decimal import Decimal
 import pytest
 
 from table_helpers import ODD, SMALL, assert_matches_sql, rows_of
-from servicebay.operators import fleet, timelines
+from servicebay.operators import fleet, freshness, timelines
+from servicebay.plans import documents as document_jobs
 from servicebay.plans import fleet as jobs
 
 CASES = [
     (jobs.fault_code_by_model, fleet.FAULT_CODE_BY_MODEL_SQL),
     (jobs.repeat_repair, timelines.REPEAT_REPAIR_SQL),
+    (jobs.technician_comeback_rate, timelines.TECHNICIAN_COMEBACK_RATE_SQL),
+    (document_jobs.search_index_lag, freshness.SEARCH_INDEX_LAG_SQL),
     (jobs.technician_warranty_share, fleet.TECHNICIAN_WARRANTY_SHARE_SQL),
     (jobs.technician_hire_risk, fleet.TECHNICIAN_HIRE_RISK_SQL),
     (jobs.vehicle_service_history, timelines.VEHICLE_SERVICE_HISTORY_SQL),

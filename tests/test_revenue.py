@@ -22,6 +22,7 @@ CASES = [
     (warranty.rank_in_region, revenue.DEALER_RANK_IN_REGION_SQL),
     (warranty.outlier_scores, revenue.DEALER_OUTLIER_SCORE_SQL),
     (warranty.warranty_monthly, revenue.DEALER_WARRANTY_MONTHLY_SQL),
+    (warranty.suspicious_dealer_technicians, revenue.SUSPICIOUS_DEALER_TECHNICIANS_SQL),
     (warranty.flag_history, revenue.DEALER_FLAG_HISTORY_SQL),
 ]
 
