@@ -1,10 +1,11 @@
 """The article of a web page, found by composite text density.
 
 Every element of the page has a density: its characters outside links for each of its tags. The
-element whose children have the largest sum of densities lies in the article. From there the search
-climbs towards the body while the sum stays above a share of that largest one, so that an article
-of one long paragraph keeps its heading. Parts that say what they are, such as menus, forms or
-comments, count for nothing and are left out.
+element whose children have the largest sum of densities lies in the article, and the smallest density
+on the way from it to the body is the threshold. Of every subtree that reaches the threshold the part
+with the largest sum is kept whole, so an article may consist of many sections. Headings and other
+short texts around the kept parts fall below the threshold but belong to the article too. Parts that
+say what they are, such as menus, forms or comments, count for nothing and are left out.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,19 +37,22 @@ INLINE = {
 }
 #: Elements that end an open one of the same kind, and the elements in which they stand.
 ENDS_ITSELF = {"p": (), "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ()}
-CLIMB_SHARE = 0.5
+#: Elements that may hold anything. Outside an article element, short ones before or after the kept parts are no part of it.
+GENERAL = {"div", "article"}
 
 
 class Element:
     """An element with its text pieces and children in page order, and what lies below it."""
 
-    __slots__ = ("name", "parent", "parts", "left_out", "chars", "linked", "tags", "total")
+    __slots__ = ("name", "parent", "parts", "left_out", "chars", "linked", "tags", "total", "densest", "whole", "holds")
 
     def __init__(self, name: str, parent: Element | None, left_out: bool) -> None:
         self.name, self.parent, self.left_out = name, parent, left_out
         self.parts: list[str | Element] = []
         self.chars = self.linked = self.tags = 0
         self.total = 0.0
+        self.densest = self  # the block in this subtree with the largest total
+        self.whole = self.holds = False  # kept as it is, or above an element that is
 
     def density(self) -> float:
         """Characters outside links for each tag."""
@@ -120,17 +125,46 @@ def main_text(page: str | None) -> str:
             e.parent.chars += e.chars
             e.parent.linked += e.linked
             e.parent.tags += e.tags + 1
-    best = max((e for e in elements if not e.left_out), key=lambda e: e.total)
-    article, climbing = best, best.parent
-    while climbing:
-        if climbing.total >= CLIMB_SHARE * best.total:
-            article = climbing
-        climbing = climbing.parent
+        e.densest = max([e, *(p.densest for p in inner)], key=lambda b: -1.0 if b.name in INLINE else b.total)
+    _mark(elements)
     pieces: list[str] = []
-    _collect(article, pieces)
+    _collect(elements[0], pieces)
     return _SPACE.sub(" ", "".join(pieces)).strip()
 
 
+def _mark(elements: list[Element]) -> None:
+    """Find the threshold and the subtrees that are kept whole."""
+    e = elements[0].densest
+    threshold = e.density()
+    while e.parent and e.name != "body":
+        e = e.parent
+        threshold = min(threshold, e.density())
+    ahead = [elements[0]]
+    while ahead:
+        e = ahead.pop()
+        if not e.whole and e.density() >= threshold:
+            e.densest.whole = True
+        if not e.whole:
+            ahead += [p for p in e.parts if isinstance(p, Element) and not p.left_out]
+    for e in reversed(elements):
+        if e.parent and (e.whole or e.holds):
+            e.parent.holds = True
+
+
+def _around(e: Element) -> list[str | Element]:
+    """What belongs to the article of an element that holds kept parts: these and the texts around them, but no lists of links."""
+    lines = [list(g) for _, g in groupby(e.parts, lambda p: id(p) if isinstance(p, Element) and p.name not in INLINE | VOID else 0)]
+    kept = [k for k, line in enumerate(lines) if any(isinstance(p, Element) and (p.whole or p.holds) for p in line)]
+    found: list[str | Element] = []
+    for k, line in enumerate(lines):
+        chars = sum(len(p.strip()) if isinstance(p, str) else p.chars for p in line)
+        links = sum(p.linked for p in line if isinstance(p, Element))
+        general = isinstance(line[0], Element) and line[0].name in GENERAL
+        if k in kept or 2 * links <= chars and (not general or kept[0] < k < kept[-1] or _within(e, "article")):
+            found += line
+    return found
+
+
 def _collect(top: Element, pieces: list[str]) -> None:
     ahead: list[str | Element] = [top]
     while ahead:
@@ -139,7 +173,7 @@ def _collect(top: Element, pieces: list[str]) -> None:
             pieces.append(part)
         elif not part.left_out:
             edge = [] if part.name in INLINE else [" "]
-            ahead += edge + part.parts[::-1] + edge
+            ahead += edge + (_around(part) if part.holds else part.parts)[::-1] + edge
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

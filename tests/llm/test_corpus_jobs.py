@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -247,6 +248,24 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.main_text(t) for t in (None, "", "<nav>x</nav>", "plain < text", "<p>cut <a hre")] == ["", "", "", "plain < text", "cut"]
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    sections = ["<h2>Part</h2>" + "".join(f"<p>{prose(10 * k + i, 40)}</p>" for i in range(8)) for k in range(3)]
+    sections.append("<h2>End</h2><p>Short.</p>")
+    menu = "<div><a href=x>One</a> <a href=y>Two</a></div>"
+    for tag in ("section", "div"):
+        article = "<h1>Title</h1><p>By <a href=z>me</a>, today</p>" + "".join(f"<{tag}>{s}</{tag}>" for s in sections)
+        page = f"<html><body>{menu}<div>Buy</div><article>{article}</article><div>Imprint</div></body></html>"
+        assert main_text.main_text(page) == " ".join(re.sub("<(?!/?a)[^>]*>", " ", article).replace("<a href=z>", "").replace("</a>", "").split())
+
+
+def test_main_text_keeps_the_paragraphs_around_a_long_list():
+    before, after = [prose(k, 40) for k in range(3)], [prose(9, 30), "That is all."]
+    items = [prose(100 + k, 12) for k in range(60)]
+    article = "".join(f"<p>{t}</p>" for t in before) + "<ul>" + "".join(f"<li>{t}" for t in items) + "</ul>" + "".join(f"<p>{t}</p>" for t in after)
+    page = f"<body><div><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></div><div><h1>Title</h1>{article}</div><div>Imprint</div></body>"
+    assert main_text.main_text(page) == " ".join(["Title", *before, *items, *after])
+
+
 def test_pipeline_stages_drop_what_they_should(spark, tmp_path):
     item = prose(1, 30) + ". " + prose(2, 8) + "."
     near = prose(5, 200)
