@@ -4,7 +4,8 @@ The test items form the inverted index and every passage of every document is a
 BM25 weights are divided by the item's own total, so a passage that holds all of an item scores 1.
 Items of similar length form blocks, and an index term keeps its largest weight in each block. A block
 whose largest weights cannot add up to the threshold is skipped for a passage (block-max WAND); the
-items of the others are scored exactly. What remains is verified word by word.
+items of the others are scored exactly. What remains is aligned with the item word by word, so that a
+copy with a few changed words is found too.
 """
 
 from __future__ import annotations
@@ -41,6 +42,64 @@ def runs(tokens: list[str], n: int) -> set[tuple[str, ...]]:
     return {tuple(tokens[k : k + n]) for k in range(max(1, len(tokens) - n + 1))}
 
 
+def _places(part: list[str]) -> dict[str, int]:
+    """For each word the places where it stands, as bits."""
+    places: dict[str, int] = {}
+    for k, w in enumerate(part):
+        places[w] = places.get(w, 0) | 1 << k
+    return places
+
+
+def closest_window(part: list[str], passage: list[str]) -> list[str]:
+    """The words of ``passage`` that become ``part`` with the fewest edits, and up to a quarter more before them.
+
+    The column of edit distances is held as bits of its differences (Myers' algorithm).
+    """
+    places, n = _places(part), len(part)
+    every, last = (1 << n) - 1, 1 << (n - 1)
+    up, down, edits, best = every, 0, n, (n, 0)
+    for end, w in enumerate(passage, 1):
+        same = places.get(w, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = (down | ~(across | up)) & every, up & across
+        edits += bool(more & last) - bool(less & last)
+        more, less = more << 1 & every, less << 1 & every
+        up, down = (less | ~(same | down | more)) & every, more & (same | down)
+        best = min(best, (edits, end))
+    return passage[max(0, best[1] - n - n // 4) : best[1]]
+
+
+def in_order(part: list[str], window: list[str]) -> int:
+    """How many words of ``part`` stand in ``window`` in the same order."""
+    places, every = _places(part), (1 << len(part)) - 1
+    missing = every
+    for w in window:
+        met = missing & places.get(w, 0)
+        missing = ((missing + met) | (missing - met)) & every
+    return len(part) - missing.bit_count()
+
+
+def shares_held(question: list[str], answer: list[str], passage: list[str], overlap: float, run: int) -> tuple[float, float] | None:
+    """The shares of question and answer that ``passage`` holds, or None if it does not hold the item."""
+    shares = []
+    for part in (question, answer):
+        own = runs(part, run)
+        share = len(own & runs(passage, min(run, len(part)))) / len(own)
+        shares.append(share if share == 1 else max(share, in_order(part, closest_window(part, passage)) / len(part)))
+        if shares[-1] < overlap and len(part) not in (3, 4):
+            return None
+    if min(shares) < overlap:
+        # One changed word is more than a fifth of a short part, whose other words must then stand in their place.
+        item = question + answer if question is not answer else answer
+        window = closest_window(item, passage)
+        ends = window[: len(window) - len(answer) + 1] if question is not answer else window, window[-len(answer) - 1 :]
+        if in_order(item, window) < overlap * len(item):
+            return None
+        if any(s < overlap and in_order(p, e) < len(p) - 1 for s, p, e in zip(shares, (question, answer), ends, strict=True)):
+            return None
+    return shares[0], shares[1]
+
+
 class ItemIndex:
     """Block-max BM25 index over a bounded number of test items, given as (id, text)."""
 
@@ -100,8 +159,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
     """Which test items each document holds: doc_id, item_id, score, question_overlap, answer_overlap.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. A document holds an item
-    if a passage scores at least ``threshold`` and has at least the share ``overlap`` of the
-    ``run``-word runs of the item's question and of its answer. Null texts and texts without words
+    if a passage scores at least ``threshold`` and has at least the share ``overlap`` of the item's
+    question and of its answer: of the words, in order and close together, or of the ``run``-word
+    runs, in any order. A question or answer of three or four words may lack one. Null texts and texts without words
     hold nothing and are held by nothing. Repeated rows give repeated results. Items are indexed
     in portions of bounded size, each of which is held against all documents.
     """
@@ -127,12 +187,10 @@ def _search(index: ItemIndex, threshold: float, overlap: float, run: int, types:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 tokens = words(text)
                 for k, passages in index.search(tokens, threshold).items():
-                    parts = [runs(part, run) for part in index.parts[k]]
                     verified = []
                     for score, start in passages:
-                        passage = tokens[start : start + 2 * index.stride]
-                        shares = [len(own & runs(passage, min(run, len(part)))) / len(own) for own, part in zip(parts, index.parts[k], strict=True)]
-                        if min(shares) >= overlap:
+                        shares = shares_held(*index.parts[k], tokens[start : start + 2 * index.stride], overlap, run)
+                        if shares:
                             verified.append((score, *shares))
                     if verified:
                         rows.append((doc_id, index.ids[k], *max(verified)))

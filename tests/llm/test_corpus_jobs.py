@@ -237,6 +237,35 @@ def test_test_items_are_found_whole_only(spark):
     assert decontamination.find_benchmark_items(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_test_items_with_one_changed_word_are_found(spark):
+    lengths = [(q, a) for q in (12, 20, 28) for a in (3, 4, 5, 8)]
+    items = [[f"q{k}x{i}" for i in range(q)] + [f"a{k}x{i}" for i in range(a)] for k, (q, a) in enumerate(lengths)]
+    texts, expected = [], []
+    for k, ((q, a), item) in enumerate(zip(lengths, items, strict=True)):
+        for at in (q // 2, q + a // 2, q + a - 1):
+            expected.append((len(texts), k))
+            texts.append(" ".join([prose(k, 60), *item[:at], "changed", *item[at + 1 :], prose(k + 50, 60)]))
+        texts += [prose(k + 100, 150), " ".join([prose(k, 60), *item[:q], prose(k + 50, 60)])]  # clean, and without the answer
+    table = spark.createDataFrame([(k, " ".join(i[:q]) + "? " + " ".join(i[q:])) for k, (i, (q, _)) in enumerate(zip(items, lengths, strict=True))], "item_id long, text string")
+    found = decontamination.find_benchmark_items(documents(spark, texts), table)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == expected
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from("abcd"), min_size=1, max_size=9), st.lists(st.sampled_from("abcde"), max_size=14))
+def test_alignment_matches_the_plain_tables(part, passage):
+    edits, common = [[0] * (len(passage) + 1)], [[0] * (len(passage) + 1)]
+    for k, w in enumerate(part, 1):
+        edits.append([k])
+        common.append([0])
+        for j, v in enumerate(passage, 1):
+            edits[k].append(min(edits[k - 1][j - 1] + (w != v), edits[k - 1][j] + 1, edits[k][j - 1] + 1))
+            common[k].append(common[k - 1][j - 1] + 1 if w == v else max(common[k - 1][j], common[k][j - 1]))
+    end = edits[-1].index(min(edits[-1]))
+    assert decontamination.closest_window(part, passage) == passage[max(0, end - len(part) - len(part) // 4) : end]
+    assert decontamination.in_order(part, passage) == common[-1][-1]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     body = "<h1>A &amp; B</h1><p><b>First  one.<br><p>Second <i>on</i>e.</p><div class='comments'><p>I disagree!</p></div>"
     page = (
