@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-BUCKETS = 1 << 13
+BUCKETS = 1 << 14
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -30,7 +30,7 @@ def subword_counts(text: str) -> np.ndarray:
     b = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
     inside = (b[1:-2] > 32) & (b[2:-1] > 32)
     runs = b[:-3] | b[1:-2].astype(np.uint32) << 8 | b[2:-1].astype(np.uint32) << 16 | b[3:].astype(np.uint32) << 24
-    return np.bincount((runs[inside] * np.uint32(2654435761)) >> np.uint32(19), minlength=BUCKETS)
+    return np.bincount((runs[inside] * np.uint32(2654435761)) >> np.uint32(18), minlength=BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,34 @@ class LanguageModel:
         return self.languages[best], score, score < self.lowest_score
 
 
-def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, epochs: int = 10, rejected: float = 0.0005) -> LanguageModel:
-    """Fit embeddings and softmax to average vectors ``x``, calibrating on every fifth row.
+@dataclass(frozen=True)
+class Profiles:
+    """Each text's buckets and their shares of its subwords, one text after the other; text k starts at ``starts[k]``."""
+
+    starts: np.ndarray
+    buckets: np.ndarray
+    shares: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.starts) - 1
+
+    def block(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that occur in a few texts, and a matrix of their shares."""
+        sizes = self.starts[rows + 1] - self.starts[rows]
+        at = np.repeat(self.starts[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        seen = np.flatnonzero(np.bincount(self.buckets[at], minlength=BUCKETS))
+        x = np.zeros((len(rows), len(seen)), np.float32)
+        x[np.repeat(np.arange(len(rows)), sizes), np.searchsorted(seen, self.buckets[at])] = self.shares[at]
+        return seen, x
+
+    def times(self, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The product of the texts' shares with a matrix that has a row for each bucket."""
+        blocks = (self.block(part) for part in np.array_split(rows, len(rows) // 32 + 1))
+        return np.concatenate([x @ matrix[seen] for seen, x in blocks])
+
+
+def train(x: Profiles, y: np.ndarray, languages: list[str], size: int = 16, epochs: int = 10, rejected: float = 0.0005) -> LanguageModel:
+    """Fit embeddings and softmax to the texts ``x``, calibrating on every fifth row.
 
     The softmax is scaled so that its probabilities fit the rows kept for calibration best.
     A text is rejected when its score is nearer to a blind guess than to the score that all but the
@@ -65,22 +91,22 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], size: int = 16, ep
     rng = np.random.default_rng(0)
     check = np.arange(len(x)) % 5 == 4 if len(x) >= 50 else np.ones(len(x), bool)
     rows = np.flatnonzero(~check) if len(x) >= 50 else np.arange(len(x))
-    embed = rng.normal(0, 0.1, (x.shape[1], size)).astype(np.float32)
+    embed = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
     head, bias = rng.normal(0, 0.1, (size, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)
     share = np.bincount(y, minlength=len(languages)) / len(y)
     for epoch in range(epochs):
         rate = 1 - epoch / epochs
         for batch in np.array_split(rng.permutation(rows), max(1, len(rows) // 32)):
-            hidden = x[batch] @ embed
+            seen, own = x.block(batch)
+            hidden = own @ embed[seen]
             p = _softmax(hidden @ head + bias)
             p[np.arange(len(batch)), y[batch]] -= 1
             p /= (len(batch) * len(languages) * np.maximum(share[y[batch]], 1e-6))[:, None]  # each language counts alike
             back = p @ head.T
             head -= rate * hidden.T @ p
             bias -= 0.1 * rate * p.sum(0)
-            seen = np.flatnonzero(x[batch].any(0))
-            embed[seen] -= 200 * rate * x[np.ix_(batch, seen)].T @ back
-    logits, own = x[check] @ embed @ head + bias, y[check]
+            embed[seen] -= 200 * rate * own.T @ back
+    logits, own = x.times(embed, np.flatnonzero(check)) @ head + bias, y[check]
     scale = min(2.0 ** np.arange(-4, 5), key=lambda s: -np.log(_softmax(s * logits)[np.arange(len(own)), own] + 1e-9).sum())
     lowest = float(np.quantile(_softmax(scale * logits).max(1), rejected, method="lower") + 1 / len(languages)) / 2
     return LanguageModel(languages, (scale * embed @ head).astype(np.float32), (scale * bias).astype(np.float32), lowest)
@@ -91,7 +117,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
+def fit(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most about ``sample_rows`` rows, as many of each language.
 
     Rows without text, letters or language are left out. Without any other row the model knows no
@@ -114,10 +140,12 @@ def fit(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
 
     kinds = f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, lang string, seen array<int>, n array<int>"
     rows = labelled.filter(drawn).mapInArrow(features, kinds).toArrow().sort_by("doc_id")
-    x = np.zeros((rows.num_rows, BUCKETS), np.float32)
-    for own, seen, n in zip(x, rows["seen"], rows["n"], strict=True):
-        own[seen.values.to_numpy()] = n.values.to_numpy()
-    x /= np.maximum(1, x.sum(1, keepdims=True))
+    seen, n = rows["seen"].combine_chunks(), rows["n"].combine_chunks()
+    sizes = seen.value_lengths().to_numpy()
+    counts = n.flatten().to_numpy().astype(np.float32)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    totals = np.bincount(np.repeat(np.arange(len(sizes)), sizes), counts, len(sizes))
+    x = Profiles(starts, seen.flatten().to_numpy(), (counts / np.repeat(totals, sizes)).astype(np.float32))
     return train(x, np.array([languages.index(v) for v in rows["lang"].to_pylist()]), languages)
 
 

@@ -227,6 +227,16 @@ def test_languages_of_texts_held_out(spark):
     assert language.fit(docs.limit(0)).predict("text")[0] == "und"
 
 
+def test_profiles_multiply_like_a_full_matrix():
+    counts = [language.subword_counts(prose(k, k)) for k in (30, 0, 5, *range(40, 80))]
+    seen = [np.flatnonzero(c) for c in counts]
+    full = np.array([c / max(1, c.sum()) for c in counts], np.float32)
+    starts = np.concatenate([[0], np.cumsum([len(s) for s in seen])])
+    x = language.Profiles(starts, np.concatenate(seen), np.concatenate([f[s] for f, s in zip(full, seen, strict=True)]))
+    matrix, rows = np.random.default_rng(0).normal(size=(language.BUCKETS, 3)), np.arange(len(counts))[::-1]
+    assert np.allclose(x.times(matrix, rows), full[rows] @ matrix, atol=1e-5)
+
+
 def test_test_items_are_found_whole_only(spark):
     items = [prose(1000 + k, 15 + k) + ". " + prose(2000 + k, 8) + "." for k in range(30)]
     texts = [prose(k, 150) + " " + items[k].upper() + " " + prose(k + 50, 90) for k in range(30)]
