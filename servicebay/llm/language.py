@@ -4,6 +4,9 @@ A document is the average of the embeddings of its subwords, hashed into a fixed
 followed by a linear softmax. Embeddings and softmax are trained together by stochastic gradient
 descent on a bounded sample. As both are linear, prediction needs only their product: one weight for
 each bucket and language.
+
+The softmax must choose a known language and is often sure of it for texts in another one. Whether a
+text is in any of them is therefore judged by how usual its subwords are in each.
 """
 
 from __future__ import annotations
@@ -19,6 +22,10 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
+#: So many subwords of usual frequency are added to every text, as a few unusual ones prove nothing.
+BENEFIT_OF_DOUBT = 20
+#: Digits and signs belong to no language and count as spaces.
+_SPACED = np.array([32 if b < 97 or 122 < b < 128 else b for b in range(256)], np.uint8)
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -27,7 +34,7 @@ def subword_counts(text: str) -> np.ndarray:
 
     A space may begin or end a run, so beginnings and endings of words have subwords of their own.
     """
-    b = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
+    b = _SPACED[np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)]
     inside = (b[1:-2] > 32) & (b[2:-1] > 32)
     runs = b[:-3] | b[1:-2].astype(np.uint32) << 8 | b[2:-1].astype(np.uint32) << 16 | b[3:].astype(np.uint32) << 24
     return np.bincount((runs[inside] * np.uint32(2654435761)) >> np.uint32(18), minlength=BUCKETS)
@@ -35,12 +42,16 @@ def subword_counts(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each bucket and a column for each language."""
+    """``weights`` and ``usual`` have a row for each bucket and a column for each language.
+
+    ``usual`` is the logarithm of the bucket's share in the language, compared with that of a typical known text.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
-    lowest_score: float
+    usual: np.ndarray
+    least_usual: float
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether the text is rejected as none of the known languages."""
@@ -52,16 +63,18 @@ class LanguageModel:
         odds = np.exp(logits - logits.max())
         best = int(odds.argmax())
         score = float(odds[best] / odds.sum())
-        return self.languages[best], score, score < self.lowest_score
+        familiar = (counts[seen] @ self.usual[seen]).max() / (counts.sum() + BENEFIT_OF_DOUBT)
+        return self.languages[best], score, bool(familiar < self.least_usual)
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Each text's buckets and their shares of its subwords, one text after the other; text k starts at ``starts[k]``."""
+    """Each text's buckets and their shares of its subwords, one text after the other; text k starts at ``starts[k]`` and has ``totals[k]`` subwords."""
 
     starts: np.ndarray
     buckets: np.ndarray
     shares: np.ndarray
+    totals: np.ndarray
 
     def __len__(self) -> int:
         return len(self.starts) - 1
@@ -81,12 +94,10 @@ class Profiles:
         return np.concatenate([x @ matrix[seen] for seen, x in blocks])
 
 
-def train(x: Profiles, y: np.ndarray, languages: list[str], size: int = 16, epochs: int = 10, rejected: float = 0.0005) -> LanguageModel:
+def train(x: Profiles, y: np.ndarray, languages: list[str], size: int = 16, epochs: int = 10) -> LanguageModel:
     """Fit embeddings and softmax to the texts ``x``, calibrating on every fifth row.
 
     The softmax is scaled so that its probabilities fit the rows kept for calibration best.
-    A text is rejected when its score is nearer to a blind guess than to the score that all but the
-    share ``rejected`` of those rows reach.
     """
     rng = np.random.default_rng(0)
     check = np.arange(len(x)) % 5 == 4 if len(x) >= 50 else np.ones(len(x), bool)
@@ -108,8 +119,30 @@ def train(x: Profiles, y: np.ndarray, languages: list[str], size: int = 16, epoc
             embed[seen] -= 200 * rate * own.T @ back
     logits, own = x.times(embed, np.flatnonzero(check)) @ head + bias, y[check]
     scale = min(2.0 ** np.arange(-4, 5), key=lambda s: -np.log(_softmax(s * logits)[np.arange(len(own)), own] + 1e-9).sum())
-    lowest = float(np.quantile(_softmax(scale * logits).max(1), rejected, method="lower") + 1 / len(languages)) / 2
-    return LanguageModel(languages, (scale * embed @ head).astype(np.float32), (scale * bias).astype(np.float32), lowest)
+    usual, least = familiarity(x, y, rows, np.flatnonzero(check), len(languages))
+    return LanguageModel(languages, (scale * embed @ head).astype(np.float32), (scale * bias).astype(np.float32), usual, least)
+
+
+def familiarity(x: Profiles, y: np.ndarray, rows: np.ndarray, check: np.ndarray, languages: int) -> tuple[np.ndarray, float]:
+    """How usual each bucket is in each language, learned from ``rows``, and the limit below which a text is in none.
+
+    The texts ``check`` are compared with all languages and, as if their own had been left out, with the
+    others alone. The limit lies halfway between what all but a few reach with their own language
+    and what only a few reach without it.
+    """
+    usual = np.zeros((BUCKETS, languages), np.float32)
+    for k in range(languages):
+        for part in np.array_split(own := rows[y[rows] == k], len(own) // 32 + 1):
+            seen, shares = x.block(part)
+            usual[seen, k] += shares.sum(0) / len(own)
+    usual = np.log(usual + np.float32(1e-5))
+    found = x.times(usual, check)
+    typical = np.median(found.max(1))
+    weight = x.totals[check] / (x.totals[check] + BENEFIT_OF_DOUBT)
+    found = (found - typical) * weight[:, None]
+    known = np.quantile(found.max(1), 0.005)
+    found[np.arange(len(check)), y[check]] = np.log(1e-5) - typical  # a text without any known subword
+    return usual - typical, float(known + min(known, np.quantile(found.max(1), 0.98))) / 2
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -127,7 +160,7 @@ def fit(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), np.zeros((BUCKETS, 0), np.float32), 0.0)
     share = F.create_map(*(F.lit(v) for k in languages for v in (k, min(1.0, sample_rows / len(languages) / counts[k]))))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
 
@@ -145,7 +178,7 @@ def fit(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
     counts = n.flatten().to_numpy().astype(np.float32)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     totals = np.bincount(np.repeat(np.arange(len(sizes)), sizes), counts, len(sizes))
-    x = Profiles(starts, seen.flatten().to_numpy(), (counts / np.repeat(totals, sizes)).astype(np.float32))
+    x = Profiles(starts, seen.flatten().to_numpy(), (counts / np.repeat(totals, sizes)).astype(np.float32), totals)
     return train(x, np.array([languages.index(v) for v in rows["lang"].to_pylist()]), languages)
 
 

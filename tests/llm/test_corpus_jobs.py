@@ -227,12 +227,26 @@ def test_languages_of_texts_held_out(spark):
     assert language.fit(docs.limit(0)).predict("text")[0] == "und"
 
 
+def test_texts_in_an_unknown_language_are_rejected(spark):
+    rng = random.Random(8)
+    parts = {"aa": ["ba", "ku", "lim"], "bb": ["tr", "sch", "ong"], "cc": ["é", "que", "ois"], "other": ["zor", "wi", "hax"]}
+
+    def text(lang):
+        # Every fourth word of the unknown language also occurs in a known one.
+        return " ".join("".join(rng.choices(parts["aa" if lang == "other" and k % 4 == 0 else lang], k=3)) for k in range(40))
+
+    rows = [(k, text(lang), lang) for k, lang in enumerate(["aa", "bb", "cc"] * 100 + ["other"] * 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs.filter("doc_id < 200"))
+    assert [r.doc_id for r in language.identify(docs, model).filter("not rejected").orderBy("doc_id").collect()] == list(range(300))
+
+
 def test_profiles_multiply_like_a_full_matrix():
     counts = [language.subword_counts(prose(k, k)) for k in (30, 0, 5, *range(40, 80))]
     seen = [np.flatnonzero(c) for c in counts]
     full = np.array([c / max(1, c.sum()) for c in counts], np.float32)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in seen])])
-    x = language.Profiles(starts, np.concatenate(seen), np.concatenate([f[s] for f, s in zip(full, seen, strict=True)]))
+    x = language.Profiles(starts, np.concatenate(seen), np.concatenate([f[s] for f, s in zip(full, seen, strict=True)]), np.array([c.sum() for c in counts]))
     matrix, rows = np.random.default_rng(0).normal(size=(language.BUCKETS, 3)), np.arange(len(counts))[::-1]
     assert np.allclose(x.times(matrix, rows), full[rows] @ matrix, atol=1e-5)
 
