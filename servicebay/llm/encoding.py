@@ -6,7 +6,8 @@ same ids in tiktoken, which is about five times as fast; any other .json file is
 tokenizers and a .model file by sentencepiece.
 
 A byte-level BPE also allows a text to be cut before any space that a non-space follows,
-because no token reaches over that place. Long texts are encoded in such segments.
+because no token reaches over that place. Long texts are encoded in such segments. Where a text has
+no such place for long, tokenizers encodes the segment: tiktoken fails on a million blanks in a row.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SEGMENT_CHARS = 1 << 16
-PORTION_CHARS = 1 << 20
+UNCUT_CHARS = 1 << 18
+PORTION_BYTES = 1 << 20
 
 _SAFE_CUT = re.compile(r" (?=\S)")
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -51,15 +55,13 @@ class Encoder:
 
             special = {t["content"]: t["id"] for t in spec["added_tokens"]}
             bpe = Encoding("byte-level", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=special)
-            self._encode = lambda texts: [bpe.encode_to_numpy(t, allowed_special="all") for t in texts]
+            uncut = functools.cache(lambda: _library_encoder(content))
+            self._encode = lambda texts: [
+                bpe.encode_to_numpy(t, allowed_special="all") if len(t) < UNCUT_CHARS else np.array(*uncut()([t]), np.uint32) for t in texts
+            ]
             self.cuts = True
         else:
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_buffer(content)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            self._encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            self._encode = _library_encoder(content)
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -68,6 +70,16 @@ class Encoder:
         return [np.concatenate(self._encode(cut)) if len(cut := segments(t)) > 1 else self._encode(cut)[0] for t in texts]
 
 
+def _library_encoder(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """The tokenizers library's own encoding of whole texts."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def segments(text: str, size: int = SEGMENT_CHARS) -> list[str]:
     """``text`` cut at safe places, each segment ending at the first one after ``size`` characters."""
     out, start = [], 0
@@ -102,14 +114,10 @@ def encoder(kind: str, content: bytes) -> Encoder:
     return Encoder(kind, content)
 
 
-def portions(texts: Iterable[str | None], most: int = PORTION_CHARS) -> Iterator[list[str]]:
-    """Consecutive texts in lists of about ``most`` characters; a null text counts as empty."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1])
-        if size >= most:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def portions(texts: pa.Array, most: int = PORTION_BYTES) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about ``most`` UTF-8 bytes each; a null text counts as empty."""
+    texts = pc.fill_null(texts, "")
+    before = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // most
+    ends = [*(np.flatnonzero(np.diff(before)) + 1).tolist(), len(texts)]
+    for start, end in zip([0, *ends], ends, strict=False):
+        yield texts.slice(start, end - start).to_pylist()

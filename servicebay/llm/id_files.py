@@ -92,7 +92,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> No
             return pa.record_batch([pa.array(v, t) for v, t in zip(row, arrow.types, strict=True)], schema=arrow)
 
         for batch in batches:
-            texts = (ids for some in portions(batch.column("text").to_pylist()) for ids in encode(some))
+            texts = (ids for some in portions(batch.column("text")) for ids in encode(some))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 doc_ids.append(doc_id)
                 held.append(np.append(ids, np.uint32(end_id)))

@@ -95,7 +95,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
         encode, part, seen = encoder(kind, content).ids, TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows: dict[str, list] = {n: [] for n in names}
-            texts = (ids for some in portions(batch.column("text").to_pylist()) for ids in encode(some))
+            texts = (ids for some in portions(batch.column("text")) for ids in encode(some))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 ids, start = np.append(ids, np.uint32(end_id)).astype("<u4"), 0
                 for k, length in enumerate(cut_lengths(len(ids), capacity)):
@@ -132,6 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
             yield pa.record_batch([*(batch.column(n) for n in kept), *found], [*kept, "sequence_id", "offset"])
 
     kept = [n for n in names if n not in ("part", "nth")]
-    ranked = pieces.join(by_part.select("part", "length", "before"), ["part", "length"])
+    # The counts grow with the corpus, so they are not broadcast; the pieces to sort are narrow rows.
+    ranked = pieces.join(by_part.select("part", "length", "before").hint("merge"), ["part", "length"])
     ranked = ranked.select(*kept, (F.col("nth") + F.col("before")).alias("rank"))
     return ranked.mapInArrow(place, f"{ranked.select(*kept).schema.simpleString()[7:-1]}, sequence_id:long, offset:long")

@@ -24,7 +24,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
         encode = encoder(kind, content).ids
         for batch in batches:
             text = batch.column("text")
-            tokens = pa.array([len(ids) for texts in portions(text.to_pylist()) for ids in encode(texts)], pa.int64())
+            tokens = pa.array([len(ids) for texts in portions(text) for ids in encode(texts)], pa.int64())
             size = pc.fill_null(pc.binary_length(text), 0).cast(pa.int64())
             yield pa.record_batch(
                 [batch.column("doc_id"), size, tokens, pc.greater(tokens, limit)],

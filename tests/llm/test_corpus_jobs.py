@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,7 +34,7 @@ from servicebay.llm import (
     warc,
 )
 from servicebay.llm.components import connected_components
-from servicebay.llm.encoding import encoder, read_tokenizer, segments
+from servicebay.llm.encoding import encoder, portions, read_tokenizer, segments
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(BPE)
@@ -66,6 +67,20 @@ def test_ids_are_those_of_the_tokenizers_library(text):
     assert [i for part in segments(text, 3) for i in encode([part])[0].tolist()] == want
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\u00a0", "a", "-"])
+def test_two_million_equal_characters_in_a_row(run):
+    text = "before" + run * 2_000_000 + " after"
+    assert encoder(*read_tokenizer(BPE)).ids([text])[0].tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text(max_size=9), max_size=20), st.integers(1, 30))
+def test_portions_hold_all_texts_in_order_and_are_balanced_by_bytes(texts, most):
+    found = list(portions(pa.array(texts, pa.string()), most))
+    assert [t for some in found for t in some] == [t or "" for t in texts]
+    assert all(len("".join(some[1:]).encode()) < most for some in found)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_tokenizer_files_are_encoded_by_their_library(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
