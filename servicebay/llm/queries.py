@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.llm import decontamination, id_files, language, main_text, packing, shingle_join, token_counts, toxicity, warc
+from servicebay.llm import (
+    decontamination,
+    filter_audit,
+    id_files,
+    language,
+    main_text,
+    packing,
+    repeated_passages,
+    shingle_join,
+    token_counts,
+    toxicity,
+    warc,
+)
 from servicebay.llm import exact_copies as copies
 from servicebay.session import new_table_path
 from servicebay.sources.tables import read_table
@@ -74,3 +86,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, without menus, adverts and other surroundings."""
     return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, by language, and each one's fair share."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
