@@ -27,13 +27,15 @@ from servicebay.llm.storage import stored
 
 WINDOW = 50
 PREFIX = 8
-#: Suffixes in a subtree's group, and most suffixes with one short prefix.
+#: Suffixes in a subtree's group, and most suffixes with one short prefix: some 100 MB of Python memory.
 GROUP_SUFFIXES = 4_000
-CROWDED = 1_000
+CROWDED = 20_000
+BATCH_ROWS = 5_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 32) - 1)
-ANCHORS = "prefix long, start int, windows int, before int"
+SUFFIX_SCHEMA = "doc_id long, version long, prefix long, windows int, before int, words binary, starts array<int>"
+WINDOW_SCHEMA = "doc_id long, version long, passage binary, starts array<int>"
 
 
 def find_anchors(words: list[bytes], window: int, prefix: int) -> np.ndarray:
@@ -83,18 +85,58 @@ def repeated_windows(group: pa.Table, window: int, prefix: int) -> pa.Table:
     forward = tree_nodes(codes[np.where(after < ends[:, None], after, len(words))])
     ago = np.arange(1, window - prefix + 2)
     backward = tree_nodes(codes[np.where(ago <= before[:, None], anchor - ago, len(words))])
-    suffixes, starts = [], []
+    repeated = np.zeros((len(group), window - prefix + 1), bool)
     for ahead in range(window - prefix + 1):  # words of the window before its anchor
         own = np.flatnonzero((before >= ahead) & (before - ahead < windows))
         passage = forward(window - ahead)[own] * len(group) + backward(ahead)[own]
         _, passage = np.unique(passage, return_inverse=True)
         first = np.full(len(own), np.iinfo(np.int64).max)
         np.minimum.at(first, passage, doc_id[own])
-        later = own[first[passage] < doc_id[own]]
-        suffixes.append(later)
-        starts.append(group["start"].to_numpy()[later] + before[later] - ahead)
-    suffixes = pa.array(np.concatenate(suffixes))
-    return pa.table([group["doc_id"].take(suffixes), group["version"].take(suffixes), pa.array(np.concatenate(starts), pa.int32())], ["doc_id", "version", "start"])
+        repeated[own, before[own] - ahead] = first[passage] < doc_id[own]
+    found = np.flatnonzero(repeated.any(axis=1))
+    starts = [np.add.outer(group["starts"][i].values.to_numpy(), np.flatnonzero(repeated[i])).ravel() for i in found.tolist()]
+    rows = group.select(["doc_id", "version"]).take(pa.array(found))
+    return rows.append_column("starts", pa.array(starts, pa.list_(pa.int32())))
+
+
+def cut_passages(batches: Iterator[pa.RecordBatch], window: int, prefix: int, whole: bool) -> Iterator[pa.RecordBatch]:
+    """The words around each wanted anchor, or with ``whole`` a digest of each of its windows.
+
+    What a document repeats comes once, with all its places.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64())])
+    if whole:
+        schema = schema.append(pa.field("passage", pa.binary()))
+    else:
+        for name, kind in (("prefix", pa.int64()), ("windows", pa.int32()), ("before", pa.int32()), ("words", pa.binary())):
+            schema = schema.append(pa.field(name, kind))
+    schema = schema.append(pa.field("starts", pa.list_(pa.int32())))
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+
+    rows: list[tuple] = []
+    for batch in batches:
+        for row in range(len(batch)):
+            key = batch["doc_id"][row].as_py(), batch["version"][row].as_py()
+            words = batch["text"][row].as_py().split()
+            anchors = find_anchors(words, window, prefix)
+            anchors = anchors[np.isin(anchors[:, 0], batch["wanted"][row].values.to_numpy())]
+            places: dict[tuple, list[int]] = {}
+            for gram, start, windows, before in anchors.tolist():
+                if whole:
+                    for at in range(start, start + windows):
+                        digest = hashlib.blake2b(b" ".join(words[at:at + window]), digest_size=16).digest()
+                        places.setdefault((digest,), []).append(at)
+                else:
+                    passage = b" ".join(words[start:start + windows + window - 1])
+                    places.setdefault((gram, windows, before, passage), []).append(start)
+            rows += [(*key, *passage, starts) for passage, starts in places.items()]
+            if len(rows) >= BATCH_ROWS:
+                yield batch_of(rows)
+                rows = []
+    if rows:
+        yield batch_of(rows)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX) -> DataFrame:
@@ -114,69 +156,37 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, prefix: int
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, found = [], [], [np.zeros((0, 4), np.int64)]
+            sizes, digests, grams, counts = [], [], [], []
             for text in batch.column("text"):
                 words = text.as_py().split()
                 sizes.append(len(words))
                 digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
-                found.append(find_anchors(words, window, prefix))
-            offsets = pa.array(np.cumsum([len(x) for x in found]), pa.int32())
-            columns = np.concatenate(found).T
-            fields = [pa.array(columns[0]), *(pa.array(c, pa.int32()) for c in columns[1:])]
-            anchors = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["prefix", "start", "windows", "before"]))
-            yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("version"), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), anchors],
-                ["doc_id", "version", "n_words", "kept_sha256", "anchors"],
-            )
-
-    kinds = ANCHORS.replace(" ", ":").replace(",:", ",")
-    signed = docs.mapInArrow(sign, f"doc_id long, version long, n_words long, kept_sha256 string, anchors array<struct<{kinds}>>")
+                for held, found in zip((grams, counts), np.unique(find_anchors(words, window, prefix)[:, 0], return_counts=True), strict=True):
+                    held.append(found)
+            offsets = pa.array(np.cumsum([0, *map(len, grams)]), pa.int32())
+            anchors = pa.StructArray.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (grams, counts)], ["prefix", "n"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.ListArray.from_arrays(offsets, anchors)]
+            yield pa.record_batch([*(batch.column(c) for c in key), *columns], [*key, "n_words", "kept_sha256", "anchors"])
+
+    signed = docs.mapInArrow(sign, "doc_id long, version long, n_words long, kept_sha256 string, anchors array<struct<prefix:long,n:long>>")
     signed = stored(signed, "anchors")
     anchors = signed.select(*key, F.explode("anchors").alias("anchor")).select(*key, "anchor.*")
-    shared = anchors.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
-    shared = shared.filter("first < last").select("prefix", (F.col("n") > CROWDED).alias("crowded"))
-    wanted = anchors.join(shared, "prefix").groupBy(*key).agg(F.collect_set(F.struct("prefix", "start", "windows", "before", "crowded")).alias("anchors"))
+    shared = anchors.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.sum("n").alias("n"))
+    crowded = F.col("n") > CROWDED
+    shared = shared.filter("first < last").select("prefix", F.when(~crowded, F.col("prefix")).alias("short"), F.when(crowded, F.col("prefix")).alias("long"))
+    wanted = anchors.join(shared, "prefix").groupBy(*key).agg(F.collect_set("short").alias("short"), F.collect_set("long").alias("long"))
     candidates = stored(docs.join(wanted, key), "candidates")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words around each anchor."""
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, version, text, anchors in zip(*(batch.column(c).to_pylist() for c in (*key, "text", "anchors")), strict=True):
-                words = text.split()
-                for a in anchors:
-                    passage = b" ".join(words[a["start"]:a["start"] + a["windows"] + window - 1])
-                    rows.append((doc_id, version, a["prefix"], a["start"], a["windows"], a["before"], passage))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), suffix.types, strict=True)], schema=suffix)
-
-    def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each window at a crowded anchor, as a digest of its words."""
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, version, text, anchors in zip(*(batch.column(c).to_pylist() for c in (*key, "text", "anchors")), strict=True):
-                words = text.split()
-                for start in (s for a in anchors for s in range(a["start"], a["start"] + a["windows"])):
-                    passage = b" ".join(words[start:start + window])
-                    rows.append((doc_id, version, start, hashlib.blake2b(passage, digest_size=16).digest()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), whole.types, strict=True)], schema=whole)
-
-    small = [("start", pa.int32()), ("windows", pa.int32()), ("before", pa.int32())]
-    suffix = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("prefix", pa.int64()), *small, ("words", pa.binary())])
-    whole = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), small[0], ("passage", pa.binary())])
-
-    def with_anchors(crowded: bool) -> DataFrame:
-        chosen = candidates.withColumn("anchors", F.filter("anchors", lambda a: a["crowded"] == crowded))
-        return chosen.filter(F.size("anchors") > 0)
-
-    n_suffixes = with_anchors(False).agg(F.sum(F.size("anchors"))).first()[0] or 0
-    suffixes = with_anchors(False).mapInArrow(cut, "doc_id long, version long, " + ANCHORS + ", words binary")
-    groups = suffixes.groupBy(F.pmod("prefix", F.lit(n_suffixes // GROUP_SUFFIXES + 1)).alias("group"))
-    in_trees = groups.applyInArrow(lambda group: repeated_windows(group, window, prefix), "doc_id long, version long, start int")
-    windows = stored(with_anchors(True).mapInArrow(cut_windows, "doc_id long, version long, start int, passage binary"), "windows")
+    def passages(prefixes: str, whole: bool) -> DataFrame:
+        chosen = candidates.filter(F.size(prefixes) > 0).select(*key, "text", F.col(prefixes).alias("wanted"))
+        return chosen.mapInArrow(lambda batches: cut_passages(batches, window, prefix, whole), WINDOW_SCHEMA if whole else SUFFIX_SCHEMA)
+
+    n_groups = (anchors.agg(F.sum("n")).first()[0] or 0) // GROUP_SUFFIXES + 1
+    groups = passages("short", whole=False).groupBy(F.pmod("prefix", F.lit(n_groups)).alias("group"))
+    in_trees = groups.applyInArrow(lambda group: repeated_windows(group, window, prefix), "doc_id long, version long, starts array<int>")
+    windows = stored(passages("long", whole=True), "windows")
     first = windows.groupBy("passage").agg(F.min("doc_id").alias("first"))
-    crowded = windows.join(first, "passage").filter("first < doc_id").select(*key, "start")
+    in_windows = windows.join(first, "passage").filter("first < doc_id").select(*key, "starts")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +203,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, prefix: int
             columns = [*(batch.column(c) for c in key), pa.array(removed, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.binary()).cast(pa.string())]
             yield pa.record_batch(columns, [*key, "n_removed", "left_sha256", "kept_text"])
 
-    starts = in_trees.union(crowded).groupBy(*key).agg(F.collect_set("start").alias("starts"))
+    starts = in_trees.union(in_windows).groupBy(*key).agg(F.flatten(F.collect_list("starts")).alias("starts"))
     stripped = candidates.select(*key, "text").join(starts, key).mapInArrow(
         strip, "doc_id long, version long, n_removed long, left_sha256 string, kept_text string"
     )
