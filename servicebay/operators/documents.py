@@ -9,7 +9,8 @@ built-in expressions and aggregations.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from servicebay.functions.labels import MODELS, SERVICE_GUIDE, WARRANTY_POLICY,
 from servicebay.functions.pdf import PdfError, layout_text
 from servicebay.sources import versioned
 
-EXTRACTED_SCHEMA = "relative_path string, content string, error string"
 RAW_TEXT_COLUMNS = ("relative_path", "document_type", "document_title", "model_number", "extracted_text")
 
 
@@ -40,12 +40,13 @@ def _decode_partition(batches):
             except Exception as e:  # any decoder failure is recorded per file
                 texts.append(None)
                 errors.append(f"unreadable PDF: {type(e).__name__}: {e}")
-        yield pd.DataFrame({"relative_path": batch["relative_path"], "content": texts, "error": errors})
+        yield batch.assign(content=texts, error=errors)
 
 
-def extract_text(files: DataFrame) -> DataFrame:
-    """Layout text or an error per file of ``relative_path, content`` rows."""
-    return files.select("relative_path", "content").mapInPandas(_decode_partition, EXTRACTED_SCHEMA)
+def extract_text(files: DataFrame, key: Sequence[str] = ("relative_path",)) -> DataFrame:
+    """Layout text or an error per file: ``key..., content, error`` from rows of ``key..., content``."""
+    kinds = [f"{c} {files.schema[c].dataType.simpleString()}" for c in key]
+    return files.select(*key, "content").mapInPandas(_decode_partition, ", ".join([*kinds, "content string", "error string"]))
 
 
 def raw_text(files: DataFrame) -> DataFrame:

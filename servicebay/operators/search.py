@@ -23,6 +23,7 @@ the matching postings; statistics always come from the whole index.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -85,10 +86,17 @@ def build_index(chunks: DataFrame, key: tuple[str, ...] = KEY, text: str = "chun
 
 
 INDEX_TABLES = ("index_chunks", "postings", "stats")
+POSITIONS = "positions"
+
+
+def term_positions(chunks: DataFrame, key: tuple[str, ...] = KEY, text: str = "chunk_text") -> DataFrame:
+    """``term, relative_path, chunk_index, positions``: where each token stands in each chunk, from 0."""
+    placed = chunks.select(*key, F.posexplode(tokens(F.col(text))).alias("position", "term"))
+    return placed.groupBy("term", *key).agg(F.array_sort(F.collect_list("position")).alias("positions"))
 
 
 def write_index(spark: SparkSession, index: Index, base: str, postings_partitions: int | None = None) -> None:
-    """Publish the three index tables as one new version of the table set at ``base``.
+    """Publish the three index tables and the positions of their terms as one new version of the table set at ``base``.
 
     Postings are range-partitioned and sorted by term, chunks by key, so
     term lookups and key lookups both skip row groups by their statistics.
@@ -105,6 +113,7 @@ def write_index(spark: SparkSession, index: Index, base: str, postings_partition
         "index_chunks": chunks,
         "postings": postings.sortWithinPartitions("term", *KEY),
         "stats": index.stats,
+        POSITIONS: term_positions(index.chunks).repartitionByRange("term").sortWithinPartitions("term", *KEY),
     }
     versioned.publish(spark, base, frames)
 
@@ -156,13 +165,16 @@ def top_hits(
     limit: int,
     columns: tuple[str, ...] = DEFAULT_COLUMNS,
     where: Column | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Best ``limit`` chunks for ``terms``: ``rank, relative_path, chunk_index, score, columns...``.
 
-    A ``where`` condition on chunk attributes is applied before the limit;
-    statistics still come from the whole index.
+    A ``where`` condition on chunk attributes and the chunk keys ``among`` which
+    to search are applied before the limit; statistics still come from the whole index.
     """
     ranked = scores(index.postings, index.stats, terms)
+    if among is not None:
+        ranked = ranked.join(among, list(KEY), "left_semi")
     if where is not None:
         allowed = index.chunks.filter(where).select(*KEY)
         ranked = ranked.join(allowed, list(KEY), "left_semi")
@@ -192,6 +204,46 @@ def search(
     return top_hits(index, query_terms(spark, query), limit, columns, where)
 
 
+def query_phrases(spark: SparkSession, query: str) -> list[list[str]]:
+    """The tokens of each text between two double quotes of ``query``; a last quote without partner opens none."""
+    pieces = query.split('"')
+    quoted = pieces[1:len(pieces) - 1:2]
+    rows = spark.createDataFrame([(q,) for q in quoted], "q string").select(tokens(F.col("q")).alias("t")).collect() if quoted else []
+    return [list(r.t) for r in rows if r.t]
+
+
+def chunks_with_phrase(positions: DataFrame, phrase: list[str]) -> DataFrame:
+    """Keys of the chunks in which the tokens of ``phrase`` follow each other directly.
+
+    The phrase starts where the positions of all its tokens, each less its place in the phrase, meet. Only the
+    positions of these tokens are read.
+    """
+    places = [F.max(F.when(F.col("term") == term, F.col("positions"))).alias(f"_{k}") for k, term in enumerate(phrase)]
+    held = positions.filter(F.col("term").isin(*phrase)).groupBy(*KEY).agg(*places)
+
+    def starts(k: int) -> Column:
+        return F.transform(F.col(f"_{k}"), lambda position: position - k)
+
+    meeting = reduce(F.array_intersect, [starts(k) for k in range(len(phrase))])
+    return held.filter(F.size(meeting) > 0).select(*KEY)
+
+
+def search_phrases(
+    spark: SparkSession,
+    index: Index,
+    positions: DataFrame,
+    query: str,
+    limit: int = DEFAULT_LIMIT,
+    columns: tuple[str, ...] = DEFAULT_COLUMNS,
+) -> DataFrame:
+    """Answer a query whose quoted phrases every result must hold word by word."""
+    among = None
+    for phrase in query_phrases(spark, query):
+        found = chunks_with_phrase(positions, phrase)
+        among = found if among is None else among.join(found, list(KEY), "left_semi")
+    return top_hits(index, query_terms(spark, query), limit, columns, among=among)
+
+
 # ---------------------------------------------------------------------------
 # Batch search over JSON requests.
 
@@ -279,30 +331,46 @@ def query_key(query: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(tokens(query))), " ")
 
 
-def _best_hits(queries: pa.Table, chunks: pa.Table) -> pa.Table:
-    """The best ``k`` chunks of a block for each query of a block, ties by chunk key."""
-    chunks = chunks.sort_by([(c, "ascending") for c in KEY])
+def block_postings(chunks: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Rows of a block of chunks that hold each term, and the term's score there."""
     held = chunks["held"].combine_chunks()
     encoded = pc.list_flatten(held).dictionary_encode()
     codes = encoded.indices.to_numpy()
     by_term = np.argsort(codes, kind="stable")
-    rows = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy(zero_copy_only=False))[by_term]
+    lengths = pc.fill_null(pc.list_value_length(held), 0).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(held)), lengths)[by_term]
     parts = pc.list_flatten(chunks["parts"].combine_chunks()).to_numpy()[by_term]
     ends = np.searchsorted(codes[by_term], np.arange(len(encoded.dictionary) + 1))
-    postings = {t: slice(ends[i], ends[i + 1]) for i, t in enumerate(encoded.dictionary.to_pylist())}
+    return {t: (rows[a:b], parts[a:b]) for t, a, b in zip(encoded.dictionary.to_pylist(), ends, ends[1:])}
+
+
+def keyword_totals(postings: dict[str, tuple[np.ndarray, np.ndarray]], terms: str, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a block of ``n`` chunks that hold one of the blank-separated ``terms``, and the scores of all rows."""
+    total, found = np.zeros(n, np.int64), np.zeros(n, bool)
+    for rows, parts in [postings[t] for t in terms.split(" ") if t in postings]:
+        total[rows] += parts
+        found[rows] = True
+    return np.flatnonzero(found), total
+
+
+def best_rows(hits: np.ndarray, total: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` of the rows ``hits`` with the largest ``total``, ties by row."""
+    if len(hits) <= k:
+        return hits
+    last = np.partition(total[hits], -k)[-k]
+    above = hits[total[hits] > last]
+    return np.concatenate([above, hits[total[hits] == last][: k - len(above)]])
+
+
+def _best_hits(queries: pa.Table, chunks: pa.Table) -> pa.Table:
+    """The best ``k`` chunks of a block for each query of a block, ties by chunk key."""
+    chunks = chunks.sort_by([(c, "ascending") for c in KEY])
+    postings = block_postings(chunks)
     best, best_scores = [], []
     for terms, k in zip(queries["terms"].to_pylist(), queries["k"].to_pylist()):
-        total, found = np.zeros(len(held), np.int64), np.zeros(len(held), bool)
-        for span in [postings[t] for t in terms.split(" ") if t in postings]:
-            total[rows[span]] += parts[span]
-            found[rows[span]] = True
-        hits = np.flatnonzero(found)
-        if len(hits) > k:
-            last = np.partition(total[hits], -k)[-k]
-            above = hits[total[hits] > last]
-            hits = np.concatenate([above, hits[total[hits] == last][: k - len(above)]])
-        best.append(hits)
-        best_scores.append(total[hits])
+        hits, total = keyword_totals(postings, terms, len(chunks))
+        best.append(best_rows(hits, total, k))
+        best_scores.append(total[best[-1]])
     query_rows = np.repeat(np.arange(len(best)), [len(h) for h in best])
     keys = chunks.select(KEY).take(pa.array(np.concatenate([*best, np.zeros(0, np.int64)]), pa.int64()))
     return pa.table(
@@ -311,6 +379,18 @@ def _best_hits(queries: pa.Table, chunks: pa.Table) -> pa.Table:
     )
 
 
+def weighted_chunks(index: Index, queries: DataFrame) -> DataFrame:
+    """``relative_path, chunk_index, held, parts``: the terms of ``queries`` in each chunk, with their scores in billionths."""
+    wanted = queries.filter(F.col("terms") != "").select(F.explode(F.split("terms", " ")).alias("term")).distinct()
+    df = index.postings.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("_df"))
+    part = _part(F.col("tf").cast("double"), F.col("chunk_tokens").cast("double"), F.col("_df"), F.col("_n"), F.col("_avgdl"))
+    weighted = index.postings.join(df, "term").crossJoin(F.broadcast(_stats_columns(index.stats))).select(
+        *KEY, F.struct("term", (part * BILLION).cast("long").alias("part")).alias("_p")
+    )
+    held = weighted.groupBy(*KEY).agg(F.collect_list("_p").alias("_p"))
+    return held.select(*KEY, F.col("_p.term").alias("held"), F.col("_p.part").alias("parts"))
+
+
 def batch_scores(queries: DataFrame, index: Index, query_block: int = QUERY_BLOCK, chunk_block: int = CHUNK_BLOCK) -> DataFrame:
     """Top-k BM25 hits of many queries: ``terms, relative_path, chunk_index, score, rank``.
 
@@ -323,16 +403,8 @@ def batch_scores(queries: DataFrame, index: Index, query_block: int = QUERY_BLOC
     queries = materialize(queries.filter(F.col("terms") != ""))
     query_blocks = queries.count() // query_block + 1
     chunk_blocks = index.stats.first().chunks // chunk_block + 1
-    wanted = queries.select(F.explode(F.split("terms", " ")).alias("term")).distinct()
-    df = index.postings.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("_df"))
-    part = _part(F.col("tf").cast("double"), F.col("chunk_tokens").cast("double"), F.col("_df"), F.col("_n"), F.col("_avgdl"))
-    weighted = index.postings.join(df, "term").crossJoin(F.broadcast(_stats_columns(index.stats))).select(
-        *KEY, F.struct("term", (part * BILLION).cast("long").alias("part")).alias("_p")
-    )
-    chunks = weighted.groupBy(*KEY).agg(F.collect_list("_p").alias("_p")).select(
-        *KEY,
-        F.col("_p.term").alias("held"),
-        F.col("_p.part").alias("parts"),
+    chunks = weighted_chunks(index, queries).select(
+        "*",
         F.pmod(F.xxhash64(*KEY), F.lit(chunk_blocks)).cast("int").alias("chunk_block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
     )
@@ -360,9 +432,15 @@ def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
     parsed = materialize(parse_requests(requests).withColumn("terms", query_key(F.col("query"))))
     valid = parsed.filter(F.col("problem").isNull())
     ranked = batch_scores(valid.groupBy("terms").agg(F.max("limit").alias("k")), index)
+    return responses(parsed, ranked, "terms", index)
+
+
+def responses(parsed: DataFrame, ranked: DataFrame, by: str, index: Index) -> DataFrame:
+    """``request_id, response, error`` of parsed requests, from the hits ranked for each value of their column ``by``."""
     attrs = index.chunks.select(*KEY, *[c for c in SEARCHABLE_COLUMNS if c not in KEY])
-    question = ["terms", "columns", "limit"]
-    hits = valid.select(*question).distinct().join(ranked.join(attrs, list(KEY)), "terms").filter(
+    valid = parsed.filter(F.col("problem").isNull())
+    question = [by, "columns", "limit"]
+    hits = valid.select(*question).distinct().join(ranked.join(attrs, list(KEY)), by).filter(
         F.col("rank") <= F.col("limit")
     )
     fields = [

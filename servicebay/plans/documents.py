@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators import chunks as chunking
-from servicebay.operators import documents, freshness, search
+from servicebay.operators import documents, freshness, manuals, search
 from servicebay.session import materialize, new_table_path
 from servicebay.sources import stage, versioned
 from servicebay.sources.tables import read_table
@@ -139,6 +139,15 @@ def search_filtered(
     return search.search(spark, search.read_index(spark, base), query, limit, search.DEFAULT_COLUMNS, where)
 
 
+PHRASE_QUERY = 'P0420 diagnostic procedure "oxygen sensor" test'
+
+
+def search_phrase(spark: SparkSession, base: str, query: str = PHRASE_QUERY, limit: int = search.DEFAULT_LIMIT) -> DataFrame:
+    """Best chunks of the published index that hold every quoted phrase of ``query`` word by word."""
+    positions = versioned.read_current(spark, base, search.POSITIONS)
+    return search.search_phrases(spark, search.read_index(spark, base), positions, query, limit)
+
+
 def search_json(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
     """JSON responses (or errors) for a table of search requests."""
     return search.answer_requests(requests, search.read_index(spark, base))
@@ -200,3 +209,8 @@ def fault_code_guides(spark: SparkSession, service: DataFrame, index_path: str,
     return hits.join(codes, hits["query_key"] == codes["fault_code"]).select(
         "fault_code", "events", "rank", *search.KEY, F.col("score").cast(search.SCORE).alias("score")
     )
+
+
+def manual_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Sections added, removed or reworded in each new version of a document."""
+    return manuals.section_changes(manuals.version_texts(read_table(spark, root, "doc_files")))

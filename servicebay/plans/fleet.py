@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import fleet, mining, revenue, sketches, timelines
+from servicebay.operators import fleet, mining, revenue, sketches, survival, timelines
 from servicebay.sources.tables import read_table, read_tables
 
 
@@ -121,3 +121,9 @@ def parts_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
 def parts_association_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules 'when these parts are replaced, this part is too'."""
     return mining.association_rules(read_table(spark, root, "service"))
+
+
+def part_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long each part lasts per truck model, trucks on their first part included."""
+    tables = read_tables(spark, root, "vehicles", "vehicle_sales", "service")
+    return survival.part_survival(*tables.values())

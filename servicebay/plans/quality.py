@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import quality
+from servicebay.operators import quality, quarantine
+from servicebay.session import new_table_path
 from servicebay.sources.tables import STAR_TABLES, read_table, read_tables
 
 
@@ -59,3 +60,9 @@ def technician_dealer_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return quality.technician_dealer_mismatch(
         read_table(spark, root, "service"), read_table(spark, root, "technicians")
     )
+
+
+def service_load_quarantine(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Load the service records that keep the declared rules and set the others aside; returns a verdict per service id."""
+    parents = read_tables(spark, root, "vehicles", "dealers", "technicians")
+    return quarantine.load_checked(spark, read_table(spark, root, "service"), parents, base or new_table_path(spark, "checked"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import revenue
+from servicebay.operators import cleaning, revenue
 from servicebay.sources.tables import read_table
 
 
@@ -96,3 +96,17 @@ def analytics_run(spark: SparkSession, extracts: dict[str, str], base: str) -> D
     tables = csv_tables.load_star_schema(spark, extracts, base)
     versioned.publish(spark, base, {"row_counts": csv_tables.loaded_row_counts(tables)})
     return revenue.warranty_report(tables["dealers"], tables["vehicle_sales"], tables["service"])
+
+
+def warranty_risk_clean(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Each dealer's risk flag on the raw and on cleaned records; publishes the cleaned tables at ``base``."""
+    from servicebay.session import new_table_path
+    from servicebay.sources import versioned
+
+    base = base or new_table_path(spark, "clean")
+    dealers, sales, service = _facts(spark, root)
+    versioned.publish(
+        spark, base, {"vehicle_sales": cleaning.clean_sales(sales, dealers), "service": cleaning.clean_service(service, dealers)}
+    )
+    clean = [versioned.read_current(spark, base, name) for name in ("vehicle_sales", "service")]
+    return cleaning.compare_flags(revenue.risk_flags(dealers, sales, service), revenue.risk_flags(dealers, *clean))
