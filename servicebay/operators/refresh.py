@@ -1,8 +1,8 @@
 """Incremental maintenance of the keyword index.
 
-The index tables (chunks, postings, statistics) live in a keyed table set
-(:mod:`servicebay.sources.keyed`): an update writes the changed chunks, their
-postings and one difference of the statistics, and publishes them together.
+The index tables (chunks and postings) are kept as changes
+(:mod:`servicebay.sources.changes`): an update writes the changed chunks and their
+postings, and both become visible together.
 
 ``refresh`` compares two chunk snapshots by chunk key: a key only in the
 new snapshot is ADDED, only in the old one DELETED, in both with any
@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from servicebay.operators import search
 from servicebay.session import work_root
-from servicebay.sources import keyed
+from servicebay.sources import changes
 
 KEY = list(search.KEY)
 CHUNK_FIELDS = ["relative_path", "document_type", "document_title", "model_number", "chunk_index", "chunk_text"]
@@ -44,42 +44,27 @@ POSTINGS_SCHEMA = StructType(
         StructField("chunk_tokens", IntegerType()),
     ]
 )
-STATS_SCHEMA = StructType([StructField("chunks", LongType()), StructField("total_tokens", LongType())])
 
 
 class IndexStore:
-    """The keyword index as an incrementally maintained table set under ``base``."""
+    """The keyword index as tables under ``base`` that changes are appended to."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
-        self.chunks = keyed.KeyedTable(spark, base, "chunks", INDEX_CHUNKS_SCHEMA, KEY, KEY)
-        self.postings = keyed.KeyedTable(spark, base, "postings", POSTINGS_SCHEMA, KEY, ["term", *KEY])
-        # Differences made by each update; their sum is the statistics row.
-        self.stats = keyed.KeyedTable(spark, base, "stats", STATS_SCHEMA, [])
+        self.chunks = changes.ChangingTable(spark, base, "chunks", INDEX_CHUNKS_SCHEMA, KEY)
+        self.postings = changes.ChangingTable(spark, base, "postings", POSTINGS_SCHEMA, KEY)
 
     def index(self) -> search.Index:
-        stats = self.stats.read().agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in STATS_SCHEMA.fieldNames()]
-        )
-        return search.Index(self.chunks.read(), self.postings.read(), stats)
+        """The index as of the last complete change, with statistics counted from its chunks."""
+        chunks = self.chunks.read()
+        return search.Index(chunks, self.postings.read(), search.index_stats(chunks))
 
-    def update(self, new_chunks: DataFrame, replaced_keys: DataFrame) -> list[tuple]:
-        """Log rows of a change in which the chunks at ``replaced_keys`` become ``new_chunks``."""
+    def update(self, change: int, new_chunks: DataFrame, replaced_keys: DataFrame) -> None:
+        """Write, as part of ``change``, that the chunks at ``replaced_keys`` become ``new_chunks``."""
         built = search.build_index(new_chunks.select(*CHUNK_FIELDS))
-        keys = replaced_keys.select(*KEY).distinct()
-        old = self.chunks.read().join(keys, KEY, "left_semi")
-        lost = old.agg(
-            (-F.count(F.lit(1))).alias("chunks"), (-F.coalesce(F.sum("chunk_tokens"), F.lit(0))).alias("total_tokens")
-        )
-        return [
-            *self.stats.add(built.stats.unionByName(lost)),
-            *self.chunks.replace_groups(built.chunks, keys),
-            *self.postings.replace_groups(built.postings, keys),
-        ]
-
-    def publish(self, log_rows: list[tuple]) -> None:
-        keyed.publish(self.spark, self.base, log_rows)
+        self.chunks.replace(change, built.chunks, replaced_keys)
+        self.postings.replace(change, built.postings, replaced_keys)
 
 
 def diff_chunks(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -110,14 +95,19 @@ def refresh(store: IndexStore, new_snapshot: DataFrame) -> DataFrame:
     """
     work_root(store.spark)
     current = store.index().chunks.select(*CHUNK_FIELDS)
-    changes = diff_chunks(current, new_snapshot).checkpoint()
-    if changes.isEmpty():
-        return changes
-    touched = new_snapshot.join(changes.filter(F.col("change") != "DELETED"), KEY, "left_semi")
-    store.publish(store.update(touched, changes.select(*KEY)))
-    return changes
+    found = diff_chunks(current, new_snapshot).checkpoint()
+    if not found.isEmpty():
+        touched = new_snapshot.join(found.filter(F.col("change") != "DELETED"), KEY, "left_semi")
+        _apply(store, touched, found)
+    return found
 
 
 def build(store: IndexStore, snapshot: DataFrame) -> None:
     """Publish an index of ``snapshot`` in an empty store."""
-    store.publish(store.update(snapshot, snapshot.select(*KEY)))
+    _apply(store, snapshot, snapshot)
+
+
+def _apply(store: IndexStore, new_chunks: DataFrame, keys: DataFrame) -> None:
+    change = changes.next_change(store.spark, store.base)
+    store.update(change, new_chunks, keys)
+    changes.complete(store.spark, store.base, change)

@@ -79,10 +79,12 @@ def build_index(chunks: DataFrame, key: tuple[str, ...] = KEY, text: str = "chun
     occurrences = tokenized.select(*key, F.size("_toks").alias("chunk_tokens"), F.explode("_toks").alias("term"))
     postings = occurrences.groupBy("term", *key, "chunk_tokens").agg(F.count(F.lit(1)).cast("int").alias("tf"))
     postings = postings.select("term", *key, "tf", "chunk_tokens")
-    stats = chunk_table.agg(
-        F.count(F.lit(1)).alias("chunks"), F.coalesce(F.sum("chunk_tokens"), F.lit(0)).alias("total_tokens")
-    )
-    return Index(chunk_table, postings, stats)
+    return Index(chunk_table, postings, index_stats(chunk_table))
+
+
+def index_stats(chunks: DataFrame) -> DataFrame:
+    """The statistics row of an index: its number of chunks and their tokens."""
+    return chunks.agg(F.count(F.lit(1)).alias("chunks"), F.coalesce(F.sum("chunk_tokens"), F.lit(0)).alias("total_tokens"))
 
 
 INDEX_TABLES = ("index_chunks", "postings", "stats")

@@ -12,8 +12,8 @@ The upload log is read as a stream of file versions. Each micro-batch:
    postings in the index;
 5. publishes state and index together.
 
-Progress is checkpointed by Structured Streaming; state and index live in
-a keyed table set, so a batch writes only what it changes. A stream started
+Progress is checkpointed by Structured Streaming; state and index are tables
+of changes, so a batch writes only what it changes. A stream started
 with a new checkpoint on existing state reads the log again and changes
 nothing until newer versions come.
 """
@@ -30,7 +30,7 @@ from servicebay.operators import chunks as chunking
 from servicebay.operators import documents
 from servicebay.operators.refresh import KEY, IndexStore
 from servicebay.session import work_root
-from servicebay.sources import keyed
+from servicebay.sources import changes
 
 RAW_STATE_SCHEMA = StructType(
     [
@@ -55,7 +55,7 @@ class DocumentState:
     def __init__(self, spark: SparkSession, base: str, with_index: bool = False):
         self.spark = spark
         self.base = base
-        self.state = keyed.KeyedTable(spark, base, "raw_state", RAW_STATE_SCHEMA, ["relative_path"])
+        self.state = changes.ChangingTable(spark, base, "raw_state", RAW_STATE_SCHEMA, ["relative_path"])
         self.index = IndexStore(spark, base) if with_index else None
 
     def raw_text(self) -> DataFrame:
@@ -96,7 +96,8 @@ class DocumentState:
         if rows.isEmpty():
             return
         paths = rows.select("relative_path")
-        log_rows = self.state.replace_groups(rows, paths)
+        change = changes.next_change(self.spark, self.base)
+        self.state.replace(change, rows, paths)
         if self.index is not None:
             present = rows.filter(
                 F.col("removed_at").isNull() & is_pdf(F.col("relative_path")) & (F.col("size") > 0)
@@ -104,8 +105,8 @@ class DocumentState:
             new_chunks = chunking.chunk_documents(present.select(*documents.RAW_TEXT_COLUMNS)).checkpoint()
             old_keys = self.index.chunks.read().join(paths, "relative_path", "left_semi")
             replaced = old_keys.select(*KEY).unionByName(new_chunks.select(*KEY))
-            log_rows += self.index.update(new_chunks, replaced)
-        keyed.publish(self.spark, self.base, log_rows)
+            self.index.update(change, new_chunks, replaced)
+        changes.complete(self.spark, self.base, change)
 
 
 def start(

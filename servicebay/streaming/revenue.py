@@ -10,7 +10,7 @@ dealer count and the time span bound.
 * The revenue mix keeps one row per raw dealer id and republishes the whole
   (small) mix after each batch.
 * The monthly amounts emit only the groups a batch changed ("update"
-  mode) and replace exactly those rows in a keyed table, so late records rewrite the
+  mode) and write them as one change of a table, so late records rewrite the
   months they belong to.
 
 A repeated batch publishes the same amounts once more, and a stream started
@@ -27,7 +27,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from servicebay.functions.text import month_start
 from servicebay.operators import revenue
 from servicebay.session import materialize
-from servicebay.sources import keyed, versioned
+from servicebay.sources import changes, versioned
 
 MONEY = DecimalType(20, 2)
 MONTHLY_SCHEMA = StructType(
@@ -84,8 +84,8 @@ def current_mix(spark: SparkSession, out: str) -> DataFrame:
     return versioned.read_current(spark, out, "mix")
 
 
-def monthly_table(spark: SparkSession, out: str) -> keyed.KeyedTable:
-    return keyed.KeyedTable(spark, out, "monthly", MONTHLY_SCHEMA, ["service_dealer_id", "month"])
+def monthly_table(spark: SparkSession, out: str) -> changes.ChangingTable:
+    return changes.ChangingTable(spark, out, "monthly", MONTHLY_SCHEMA, ["service_dealer_id", "month"])
 
 
 def start_monthly(
@@ -117,7 +117,9 @@ def start_monthly(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Stored once: the keys and the rows are written apart, and a stateful batch is costly to repeat.
         rows = materialize(batch.select(*MONTHLY_SCHEMA.fieldNames()))
-        keyed.publish(spark, out, table.replace_groups(rows, rows))
+        change = changes.next_change(spark, out)
+        table.replace(change, rows, rows)
+        changes.complete(spark, out, change)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, trigger).start()

@@ -1,4 +1,4 @@
-"""Keyed table sets, versioned publishing and a restartable stream with late rows."""
+"""Tables of changes, versioned publishing and a restartable stream with late rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from servicebay.sources import keyed, versioned
+from servicebay.sources import changes, versioned
 from servicebay.streaming import revenue as revenue_stream
 
 SCHEMA = StructType([StructField("k", StringType()), StructField("v", IntegerType())])
@@ -18,48 +18,45 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def _table(spark, base, **options):
-    return keyed.KeyedTable(spark, str(base), "t", SCHEMA, ["k"], **options)
+def _replace(table, rows, keys, finish=True):
+    change = changes.next_change(table.spark, table.base)
+    table.replace(change, table.spark.createDataFrame(rows, SCHEMA), table.spark.createDataFrame([(k,) for k in keys], "k string"))
+    if finish:
+        changes.complete(table.spark, table.base, change)
 
 
-def _replace(table, rows, keys):
-    new = table.spark.createDataFrame(rows, SCHEMA)
-    changes = table.replace_groups(new, table.spark.createDataFrame([(k,) for k in keys], "k string"))
-    keyed.publish(table.spark, table.base, changes)
-    return changes
-
-
-def test_replaced_groups_hold_only_their_new_rows(spark, tmp_path):
-    table = _table(spark, tmp_path / "set")
+def test_replaced_keys_hold_only_their_new_rows(spark, tmp_path):
+    table = changes.ChangingTable(spark, str(tmp_path / "set"), "t", SCHEMA, ["k"])
     assert table.read().isEmpty()
     _replace(table, [("a", 1), ("b", 2), (None, 3)], ["a", "b", None])
     before = table.read()
-    # Replace group a, delete group NULL (no new rows), keep b.
-    changes = _replace(table, [("a", 10), ("a", 11)], ["a", None])
+    # Replace a, delete the NULL key (no new rows), keep b.
+    _replace(table, [("a", 10), ("a", 11)], ["a", None])
     assert _rows(table.read()) == Counter([("a", 10), ("a", 11), ("b", 2)])
-    # Only the change was written, and a reader of the table before it is not disturbed.
-    assert {part: spark.read.parquet(path).count() for _, _, part, path in changes} == {"removed": 2, "added": 2}
+    # A reader that began before the change is not disturbed.
     assert _rows(before) == Counter([("a", 1), ("b", 2), (None, 3)])
 
 
-def test_unpublished_and_repeated_changes(spark, tmp_path):
-    table = _table(spark, tmp_path / "set")
+def test_broken_off_and_repeated_changes(spark, tmp_path):
+    table = changes.ChangingTable(spark, str(tmp_path / "set"), "t", SCHEMA, ["k"])
     _replace(table, [("a", 1), ("b", 2)], ["a", "b"])
-    lost = spark.createDataFrame([("b", 9)], SCHEMA)
-    table.replace_groups(lost, lost)
+    _replace(table, [("b", 9)], ["b"], finish=False)
     assert _rows(table.read()) == Counter([("a", 1), ("b", 2)])
     for _ in range(2):
         _replace(table, [("a", 5)], ["a"])
+    # Later changes don't bring back what was broken off.
     assert _rows(table.read()) == Counter([("a", 5), ("b", 2)])
 
 
-def test_many_changes_are_merged(spark, tmp_path):
-    table = _table(spark, tmp_path / "set", sort_cols=["v"], merge_after=2)
-    parts = []
-    for i in range(6):
-        parts.append([part for _, _, part, _ in _replace(table, [("a", i), (f"k{i}", i)], ["a", f"k{i}", f"k{i - 2}"])])
-    assert parts == [["whole"], ["removed", "added"], ["removed", "added"]] * 2
-    assert _rows(table.read()) == Counter([("a", 5), ("k4", 4), ("k5", 5)])
+def test_tables_of_a_folder_change_together(spark, tmp_path):
+    one, two = (changes.ChangingTable(spark, str(tmp_path / "set"), n, SCHEMA, ["k"]) for n in ("one", "two"))
+    rows = spark.createDataFrame([("a", 1)], SCHEMA)
+    change = changes.next_change(spark, one.base)
+    one.replace(change, rows, rows)
+    two.replace(change, rows, rows)
+    assert one.read().isEmpty() and two.read().isEmpty()
+    changes.complete(spark, one.base, change)
+    assert _rows(one.read()) == _rows(two.read()) == Counter([("a", 1)])
 
 
 def test_versioned_set_publishes_tables_together(spark, tmp_path):
