@@ -36,7 +36,7 @@ def test_quoting_and_nulls(spark, tmp_path, newline):
         ("CH2", 'say "hi"', date(2020, 1, 3), Decimal("1.00")),
         ("CH3", "a\\b", None, None),
         ("CH4", None, date(2020, 1, 5), Decimal("3.00")),
-        ("CH5", "two\nlines", date(2020, 1, 6), Decimal("4.00")),
+        ("CH5", f"two{newline}lines", date(2020, 1, 6), Decimal("4.00")),
         ("CH6", " pad ", date(2020, 1, 7), Decimal("5.00")),
     ]
 
@@ -72,3 +72,30 @@ def test_rerun_replaces(spark, tmp_path):
     csv_tables.load_table(spark, path, "vehicle_sales", base)
     assert versioned.read_current(spark, base, "vehicle_sales").count() == 2
     assert versioned.latest_version(spark, base) == 2
+
+
+@pytest.mark.parametrize("split_bytes", [64, 150, 1000])
+def test_one_file_is_read_in_many_tasks(spark, tmp_path, split_bytes):
+    """Line breaks, quotes and header words inside quoted fields, at every place of a split."""
+    texts = ["plain", "two\r\nlines", 'a "quoted" word', "\n\n", f"{HEADER}\nCH0,x,2020-01-01,1", ",", '"', "long\n" * 60]
+    want = [(f"CH{k}", texts[k % len(texts)], date(2020, 1, 1), Decimal(k)) for k in range(300)]
+    for newline in ("\n", "\r\n"):
+        lines = [HEADER, *(f'{c},"{t.replace(chr(34), chr(34) * 2)}",{d},{n}' for c, t, d, n in want)]
+        path = tmp_path / f"one-{len(newline)}.csv"
+        path.write_bytes(newline.join(lines).encode())
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", 0)
+        spark.conf.set("spark.sql.files.minPartitionNum", 1)
+        try:
+            rows = csv_tables.read_csv(spark, str(path), csv_tables.STAR_SCHEMAS["vehicle_sales"])
+            assert rows.rdd.getNumPartitions() > 10
+            assert sorted(tuple(r) for r in rows.collect()) == sorted(want)
+        finally:
+            for name in ("maxPartitionBytes", "openCostInBytes", "minPartitionNum"):
+                spark.conf.unset(f"spark.sql.files.{name}")
+
+
+def test_an_unclosed_quote_fails(spark, tmp_path):
+    path = _write(tmp_path, "s.csv", f'{HEADER}\nCH1,"D1,2020-01-02,1\nCH2,D1,2020-01-02,2\n')
+    with pytest.raises(Exception):
+        csv_tables.read_csv(spark, path, csv_tables.STAR_SCHEMAS["vehicle_sales"]).collect()
