@@ -11,7 +11,6 @@ text is in any of them is therefore judged by how usual its subwords are in each
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ BUCKETS = 1 << 14
 BENEFIT_OF_DOUBT = 20
 #: Digits and signs belong to no language and count as spaces.
 _SPACED = np.array([32 if b < 97 or 122 < b < 128 else b for b in range(256)], np.uint8)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def subword_counts(text: str) -> np.ndarray:
@@ -55,7 +53,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether the text is rejected as none of the known languages."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         counts = subword_counts(text)
         seen = np.flatnonzero(counts)

@@ -18,7 +18,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[/!?][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)>|<[/!?][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z", re.S)
 _LABEL = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -31,6 +31,14 @@ LABELS_LEFT_OUT = {
     "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
     "sharing", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+#: A class with one of these words, such as ``no-sidebar``, ``ad-free`` or ``has-menu``, says nothing about the element itself.
+ABOUT_OTHERS = {"free", "has", "hide", "no", "non", "not", "with", "without"}
+#: A header with one of these words belongs to the article.
+OF_ARTICLE = {"article", "entry", "post", "story"}
+#: Labels of things that may be longer than an article; any other label is taken back where it hides nearly all of the text.
+NEVER_ARTICLE = {
+    "ad", "ads", "advert", "advertisement", "comment", "comments", "cookie", "cookies", "disqus", "notice", "popup", "promo", "sponsored",
+}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
     "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -44,7 +52,7 @@ GENERAL = {"div", "article"}
 class Element:
     """An element with its text pieces and children in page order, and what lies below it."""
 
-    __slots__ = ("name", "parent", "parts", "left_out", "chars", "linked", "tags", "total", "densest", "whole", "holds")
+    __slots__ = ("name", "parent", "parts", "left_out", "chars", "linked", "tags", "total", "densest", "whole", "holds", "marked")
 
     def __init__(self, name: str, parent: Element | None, left_out: bool) -> None:
         self.name, self.parent, self.left_out = name, parent, left_out
@@ -53,14 +61,29 @@ class Element:
         self.total = 0.0
         self.densest = self  # the block in this subtree with the largest total
         self.whole = self.holds = False  # kept as it is, or above an element that is
+        self.marked: Element | None = None  # the outermost element that only its label leaves out
 
     def density(self) -> float:
         """Characters outside links for each tag."""
         return (self.chars - self.linked) / max(1, self.tags)
 
 
-def parse(page: str) -> list[Element]:
-    """All elements in the order of their start tags; the first is the page."""
+def _marks(attributes: str) -> set[str]:
+    """Words that mark an element as no part of the article, from its class, id and role."""
+    found: set[str] = set()
+    for value in _LABEL.findall(attributes) if "=" in attributes else []:
+        for label in value.lower().split():
+            words = set(re.split(r"[^a-z]+", label))
+            if not words & ABOUT_OTHERS:
+                found |= words & LABELS_LEFT_OUT | (words & {"header"} if not words & OF_ARTICLE else set())
+    return found
+
+
+def parse(page: str, kept: frozenset[int] = frozenset()) -> list[Element]:
+    """All elements in the order of their start tags; the first is the page. Labels don't leave out those at ``kept``.
+
+    An element that its label leaves out counts its characters outside links in ``chars``.
+    """
     top = Element("page", None, False)
     elements, open_, at = [top], top, 0
     while at < len(page):
@@ -68,6 +91,8 @@ def parse(page: str) -> list[Element]:
         text = page[at : tag.start() if tag else len(page)]
         if text and not open_.left_out:
             open_.parts.append(html.unescape(text) if "&" in text else text)
+        elif open_.marked and open_.name not in RAW | {"a"}:
+            open_.marked.chars += len(text.strip())
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
@@ -81,10 +106,14 @@ def parse(page: str) -> list[Element]:
             continue
         if name not in INLINE:
             open_ = _end_implied(open_, name)
-        labels = {w for m in _LABEL.findall(tag[3]) for w in re.split(r"[^a-z]+", m.lower())} if "=" in tag[3] else set()
-        left_out = open_.left_out or name in LEFT_OUT or name not in ("html", "body", "article", "main") and bool(labels & LABELS_LEFT_OUT)
-        left_out = left_out or (name == "header" or "header" in labels) and not _within(open_, "article")
-        element = Element(name, open_, left_out)
+        marks = _marks(tag[3]) if name not in ("html", "body", "article", "main") and len(elements) not in kept else set()
+        if _within(open_, "article"):
+            marks.discard("header")
+        elif name == "header" and not OF_ARTICLE & set(re.split(r"[^a-z]+", tag[3].lower())):
+            marks.add("header")
+        element = Element(name, open_, open_.left_out or name in LEFT_OUT or bool(marks))
+        if element.left_out and name not in LEFT_OUT:
+            element.marked = open_.marked if open_.left_out else None if marks & NEVER_ARTICLE else element
         elements.append(element)
         open_.parts.append(element)
         if name in RAW:
@@ -112,9 +141,22 @@ def _within(e: Element | None, name: str) -> bool:
     return e is not None
 
 
+def _elements(page: str) -> list[Element]:
+    """The elements of a page. A label leaves none out that holds over three quarters of the text outside links."""
+    kept: frozenset[int] = frozenset()
+    while True:
+        elements = parse(page, kept)
+        texts = sum(len(p.strip()) for e in elements if e.name != "a" for p in e.parts if isinstance(p, str))
+        marked = {k: e.chars for k, e in enumerate(elements) if e.marked is e}
+        most = max(marked, key=marked.get, default=None)
+        if most is None or 4 * marked[most] <= 3 * (texts + sum(marked.values())):
+            return elements
+        kept |= {most}
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by spaces; empty if the page has no text outside left-out parts."""
-    elements = parse(page or "")
+    elements = _elements(page or "")
     for e in reversed(elements):
         e.chars += sum(len(p.strip()) for p in e.parts if isinstance(p, str))
         if e.name == "a":

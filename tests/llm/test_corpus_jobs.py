@@ -256,6 +256,12 @@ def test_texts_in_an_unknown_language_are_rejected(spark):
     assert [r.doc_id for r in language.identify(docs, model).filter("not rejected").orderBy("doc_id").collect()] == list(range(300))
 
 
+@pytest.mark.parametrize("text", [None, "", "12", "½", "① 12", "_ ² !"])
+def test_texts_without_letters_have_no_language(text):
+    model = language.LanguageModel(["fr"], np.ones((language.BUCKETS, 1)), np.zeros(1), np.zeros((language.BUCKETS, 1)), 0.0)
+    assert model.predict(text) == ("und", 0.0, True)
+
+
 def test_profiles_multiply_like_a_full_matrix():
     counts = [language.subword_counts(prose(k, k)) for k in (30, 0, 5, *range(40, 80))]
     seen = [np.flatnonzero(c) for c in counts]
@@ -316,6 +322,26 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.main_text(t) for t in (None, "", "<nav>x</nav>", "plain < text", "<p>cut <a hre")] == ["", "", "", "plain < text", "cut"]
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div><p title=don't>{0}</p><p class=a'>{1}</p><p>It isn't over.</p></div></body>",
+    "<body class=has-menu><div class='content no-sidebar'><p>{0}</p><p>{1}</p><p>It isn't over.</p></div></body>",
+    '<body><div class="ad-free post"><p data-x="a > b">{0}</p><p>{1}</p><p>It isn\'t over.</p></div><div class=sidebar><p>More</p></div></body>',
+    "<body><div class='widget blog'><p>{0}</p><p>{1}</p><p>It isn't over.</p></div><div class=ads>Buy this</div></body>",
+])
+def test_quotes_and_labels_lose_no_text(page):
+    assert main_text.main_text(page.format(prose(1, 60), prose(2, 60))) == f"{prose(1, 60)} {prose(2, 60)} It isn't over."
+
+
+def test_titles_outside_article_elements_stay_and_long_comments_go():
+    page = f"<body><div class=site-header>Site</div><div id=main><div class=post-header><h1>Title</h1></div><p>{prose(1, 60)}</p><p>{prose(2, 50)}</p></div>"
+    page += f"<div class=comments><p>{prose(3, 500)}</p></div></body>"
+    assert main_text.main_text(page) == f"Title {prose(1, 60)} {prose(2, 50)}"
+
+
+def test_pages_of_open_tags_and_quotes_end_soon():
+    assert main_text.main_text("<p a='x' " * 20_000) == "" and main_text.main_text("<p a=\"" * 20_000) == ""
+
+
 def test_main_text_keeps_all_sections_of_an_article():
     sections = ["<h2>Part</h2>" + "".join(f"<p>{prose(10 * k + i, 40)}</p>" for i in range(8)) for k in range(3)]
     sections.append("<h2>End</h2><p>Short.</p>")
