@@ -172,11 +172,12 @@ def revenue_rollup(dealers: DataFrame, service: DataFrame) -> DataFrame:
         F.col("service_dealer_id").alias("dealer_id"), month_start(F.col("service_date")).alias("month"), "service_type"
     ).agg(F.sum("service_amount").alias("_amount"), F.count(F.lit(1)).alias("_rows"))
     located = reduced.join(dealers.select("dealer_id", "region"), "dealer_id")
-    rolled = located.rollup("region", "month", "service_type").agg(
-        F.sum("_amount").cast(MONEY).alias("amount"),
-        F.sum("_rows").alias("service_rows"),
-        (F.grouping("region") + F.grouping("month") + F.grouping("service_type")).alias("level"),
-    )
+    sums = [F.sum("_amount").cast(MONEY).alias("amount"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("service_rows")]
+    level = F.grouping("region") + F.grouping("month") + F.grouping("service_type")
+    rolled = located.rollup("region", "month", "service_type").agg(*sums, level.alias("level"))
+    # Without rows a rollup has no grand total, but an aggregation without keys has.
+    total = located.agg(*sums, F.lit(3).alias("level"))
+    rolled = rolled.filter("level < 3").unionByName(total, allowMissingColumns=True)
     return rolled.select(
         F.col("level").cast("int").alias("level"), "region", "month", "service_type", "amount", "service_rows"
     )

@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from table_helpers import ODD, SMALL, assert_matches_sql, rows_of
+from table_helpers import ODD, SMALL, TINY, assert_matches_sql, rows_of
 from servicebay.operators import fleet, freshness, timelines
 from servicebay.plans import documents as document_jobs
 from servicebay.plans import fleet as jobs
+from servicebay.sources.tables import read_table
 
 CASES = [
     (jobs.fault_code_by_model, fleet.FAULT_CODE_BY_MODEL_SQL),
@@ -73,3 +74,8 @@ def test_visits_chain_consecutive_days(spark):
         ("C", "D", date(2020, 1, 1), date(2020, 1, 3), 3, Decimal("15")),
         ("C", "D", date(2020, 1, 5), date(2020, 1, 5), 1, Decimal("1")),
     ]
+
+
+def test_rollup_without_rows_has_a_grand_total(spark):
+    dealers, service = (read_table(spark, TINY, name) for name in ("dealers", "service"))
+    assert rows_of(fleet.revenue_rollup(dealers, service.limit(0))) == [(3, None, None, None, None, 0)]
