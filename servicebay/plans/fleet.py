@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import fleet, mining, revenue, sketches, survival, timelines
+from servicebay.operators import fault_model, fleet, forecast, mining, revenue, sketches, survival, timelines
 from servicebay.sources.tables import read_table, read_tables
 
 
@@ -127,3 +127,14 @@ def part_survival(spark: SparkSession, root: str) -> DataFrame:
     """How long each part lasts per truck model, trucks on their first part included."""
     tables = read_tables(spark, root, "vehicles", "vehicle_sales", "service")
     return survival.part_survival(*tables.values())
+
+
+def warranty_cost_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next quarter's monthly warranty cost per model and region, with the error of the last quarter's forecast."""
+    tables = read_tables(spark, root, "service", "vehicles", "dealers")
+    return forecast.forecast_costs(forecast.monthly_costs(*tables.values()))
+
+
+def fault_code_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted fault codes of service events that lack one, and of known ones held out of training."""
+    return fault_model.predict_fault_codes(read_table(spark, root, "service"))
