@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -100,25 +101,47 @@ def shares_held(question: list[str], answer: list[str], passage: list[str], over
     return shares[0], shares[1]
 
 
+@dataclass(frozen=True)
+class ItemStatistics:
+    """Of all items with words: their number, mean and largest length, and in how many each word stands."""
+
+    items: int
+    mean: float
+    longest: int
+    df: dict[str, int]
+
+
+def item_statistics(items: DataFrame) -> ItemStatistics:
+    """Statistics of the whole benchmark, so that scores do not depend on how it is divided into indexes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [words(t) for t in batch.column("text").to_pylist()]
+            yield pa.record_batch([pa.array(map(len, found), pa.int64()), pa.array([list(set(w)) for w in found], pa.list_(pa.string()))], ["n", "words"])
+
+    counted = items.select("text").mapInArrow(count, "n long, words array<string>").filter("n > 0")
+    whole = counted.agg(F.count(F.lit(1)).alias("items"), F.avg("n").alias("mean"), F.max("n").alias("longest")).first()
+    df = {r.word: r.df for r in counted.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df")).collect()}
+    return ItemStatistics(whole.items, whole.mean or 1.0, whole.longest or 1, df)
+
+
 class ItemIndex:
-    """Block-max BM25 index over a bounded number of test items, given as (id, text)."""
+    """Block-max BM25 index over a bounded number of a benchmark's test items, given as (id, text)."""
 
-    def __init__(self, items: list[tuple[object, str]], k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(self, items: list[tuple[object, str]], known: ItemStatistics, k1: float = 1.2, b: float = 0.75) -> None:
         items = sorted(((i, t, words(t)) for i, t in items if words(t)), key=lambda x: (len(x[2]), x[1], str(x[0])))
         self.ids = [i for i, _, _ in items]
         self.parts = [question_and_answer(t) for _, t, _ in items]
-        self.stride = max((len(w) for _, _, w in items), default=1)
+        self.stride = known.longest
         counts = [Counter(w) for _, _, w in items]
-        df = Counter(t for c in counts for t in c)
         self.block_items = max(1, -(-len(items) // BLOCKS))
-        self.terms = {t: k for k, t in enumerate(sorted(df))}
-        mean = sum(len(w) for _, _, w in items) / max(1, len(items))
+        self.terms = {t: k for k, t in enumerate(sorted({t for c in counts for t in c}))}
         self.block_max = np.zeros((len(self.terms), -(-len(items) // self.block_items)), np.float32)
         self.postings: list[dict[int, float]] = [{} for _ in self.terms]
         for k, (c, (_, _, own)) in enumerate(zip(counts, items, strict=True)):
-            norm = k1 * (1 - b + b * len(own) / mean)
-            weight = {t: np.log(1 + (len(items) - df[t] + 0.5) / (df[t] + 0.5)) * n * (k1 + 1) / (n + norm) for t, n in c.items()}
-            total = sum(weight.values())
+            norm = k1 * (1 - b + b * len(own) / known.mean)
+            weight = {t: np.log(1 + (known.items - known.df[t] + 0.5) / (known.df[t] + 0.5)) * n * (k1 + 1) / (n + norm) for t, n in c.items()}
+            total = sum(weight[t] for t in sorted(weight))
             for t, w in weight.items():
                 term, block = self.terms[t], k // self.block_items
                 self.postings[term][k] = w / total
@@ -171,8 +194,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
     types = [docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {types[0]}, item_id {types[1]}, score double, question_overlap double, answer_overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
+    known = item_statistics(items) if portions else None
     for k in range(portions):
-        index = ItemIndex([(r.item_id, r.text) for r in items.filter(part == k).collect()])
+        index = ItemIndex([(r.item_id, r.text) for r in items.filter(part == k).collect()], known)
         found = found.union(docs.select("doc_id", "text").mapInArrow(_search(index, threshold, overlap, run, types), schema))
     return found
 

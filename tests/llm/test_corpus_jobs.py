@@ -282,6 +282,34 @@ def test_test_items_are_found_whole_only(spark):
     assert decontamination.find_benchmark_items(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_dividing_the_benchmark_changes_no_result(spark, monkeypatch):
+    items = [prose(1000 + k, 15 + 3 * k) + ". " + prose(2000 + k, 8) + "." for k in range(20)]
+    docs = documents(spark, [f"{prose(k, 70)} {' '.join(items[k].split()[k % 4:])} {prose(k + 50, 90)}" for k in range(20)])
+    table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    whole = [tuple(r) for r in decontamination.find_benchmark_items(docs, table).collect()]
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 3)
+    parts = [tuple(r) for r in decontamination.find_benchmark_items(docs, table).collect()]
+    assert len(whole) >= 15
+    assert [pytest.approx(r) for r in sorted(whole)] == sorted(parts)
+
+
+def test_retrieval_equals_scoring_every_item(spark):
+    texts = [prose(k, 5 + 7 * k % 40) for k in range(250)]
+    known = decontamination.item_statistics(spark.createDataFrame([(t,) for t in texts], "text string"))
+    index = decontamination.ItemIndex([*enumerate(texts)], known)
+    tokens = decontamination.words(" ".join([prose(900, 100), texts[7], prose(901, 60), texts[200], texts[3]]))
+    want = {}
+    for k in range(len(index.ids)):
+        weights = {t: index.postings[i][k] for t, i in index.terms.items() if k in index.postings[i]}
+        assert sum(weights.values()) == pytest.approx(1)
+        for start in range(0, len(tokens), index.stride):
+            held = set(tokens[start:start + 2 * index.stride])
+            if (score := sum(w for t, w in weights.items() if t in held)) >= 0.6:
+                want.setdefault(k, []).append((pytest.approx(score), start))
+    got = index.search(tokens, 0.6)
+    assert len(want) > 3 and {k: sorted(v, key=lambda x: x[1]) for k, v in got.items()} == want
+
+
 def test_test_items_with_one_changed_word_are_found(spark):
     lengths = [(q, a) for q in (12, 20, 28) for a in (3, 4, 5, 8)]
     items = [[f"q{k}x{i}" for i in range(q)] + [f"a{k}x{i}" for i in range(a)] for k, (q, a) in enumerate(lengths)]
