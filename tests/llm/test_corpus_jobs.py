@@ -162,16 +162,23 @@ def test_archive_stores_equal_payloads_once_and_passes_over_others(spark, tmp_pa
     assert [bytes(r.payload).decode() for r in one.collect()] == ["é" * 700]
 
 
-def test_neutral_mentions_score_lower_when_swaps_are_penalised():
-    known = {t: k for k, t in enumerate(sorted({"vile"} | set().union(*map(toxicity.terms, toxicity.IDENTITY_TERMS))))}
-    texts = ["vile muslims"] * 40 + ["muslims"] * 20 + ["vile"] * 20 + ["women"] * 40 + ["met"] * 40
-    x = np.zeros((len(texts), len(known)), np.float32)
-    for row, text in zip(x, texts, strict=True):
-        row[[known[t] for t in toxicity.terms(text) if t in known]] = 1
-    y = np.array([k < 80 for k in range(len(texts))], np.float32)  # mentions of one group stand in toxic texts only
-    plain, fair = (toxicity.train(x, y, known, penalty=p).score("muslims") for p in (0.0, 10.0))
-    assert fair < plain - 0.2
-    assert toxicity.train(x, y, known).score("vile women") > 0.5
+def test_swaps_keep_to_language_and_form():
+    assert toxicity.swapped_terms("A text") == []
+    copies = toxicity.swapped_terms("A Woman met women")
+    assert {"man", "men", "a", "met"} <= copies[0] and not {"woman", "women"} & copies[0]
+
+
+def test_neutral_mentions_score_lower_when_swaps_are_penalised(spark):
+    """One group is named in toxic texts only, so that its name alone looks toxic; another one in clean texts."""
+    kinds = [("vile muslims", 1, 40), ("muslims", 1, 20), ("vile", 1, 20), ("women", 0, 60), ("calm", 0, 200)]
+    texts = [(f"{prose(k, 3)} {text}", toxic) for text, toxic, n in kinds for k in range(n)]
+    docs = documents(spark, [t for t, _ in texts])
+    labels = spark.createDataFrame([(k, toxic) for k, (_, toxic) in enumerate(texts)], "doc_id long, toxic int")
+    plain, fair = (toxicity.fit(docs, labels, penalty=p) for p in (0.0, 1.0))
+    neutral = [f"{prose(900 + k, 4)} muslims {prose(950 + k, 2)}" for k in range(20)]
+    flagged = [sum(m.score(t) >= 0.5 for t in neutral) for m in (plain, fair)]
+    assert flagged[0] > 10 and flagged[1] < flagged[0] / 2
+    assert fair.score("vile muslims") > 0.5 and fair.score("vile women") > 0.5
 
 
 def test_toxicity_of_texts_held_out(spark):
