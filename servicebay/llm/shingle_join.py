@@ -4,13 +4,16 @@ Equal sets are joined at once. Of the others, two sets of Jaccard similarity t e
 the other. So in any common order of all n-grams they share about a third of the first 1.5 (1 - t) of
 theirs, and a document that shares fewer with the rest of the corpus has no partner. The order puts common
 n-grams last, so that passages that many documents quote bring few together. All remaining documents
-that share an early n-gram meet in one group, named by its smallest document. In a group the sets form a prefix tree: a set is held
-against a whole branch at once, and a branch is left as soon as what remains cannot reach the threshold.
+that share an early n-gram meet in one group, named by its smallest document. In a group the sets form a prefix tree, rarest
+n-grams first. What other sets share with a common beginning is counted once for the whole branch, and a set or branch is
+left as soon as what remains cannot reach the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from servicebay.llm.storage import stored
 COMMON_SHARE = 0.001
 #: Groups with more n-grams than this are compared in parts, each pair of parts by a task of its own.
 PART_SHINGLES = 4_000_000
-BRANCH_STEP = 32
+_ARROW_IDS = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 _RNG = np.random.default_rng(20)
 _BYTE = _RNG.integers(1, 1 << 63, 256, np.uint64)
@@ -63,50 +66,124 @@ def shingles(text: str | None, n: int) -> np.ndarray:
 
 
 class PrefixTree:
-    """Sorted sets in a tree of steps of up to 32 elements; similar sets are united as they are added."""
+    """Sets of n-grams, each in the same order, rarest first, in a tree that keeps equal beginnings once.
 
-    def __init__(self, percent: int) -> None:
+    The sets are sorted, so a node is a range of them with the length of the beginning that they share. An
+    n-gram that no other set has counts in the size of its set, but is left out of the tree, and so is a
+    set with too many of these to be similar to any other.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
         self.percent = percent
-        self.root: dict[bytes, list] = {}
-        self.leader: list[int] = []
-
-    def find(self, k: int) -> int:
-        while self.leader[k] != k:
-            self.leader[k] = k = self.leader[self.leader[k]]
-        return k
-
-    def add(self, own: np.ndarray) -> list[int]:
-        """Add a set. Returns the earlier sets it is similar to, one at least of each group not yet united with it."""
-        me, size, t = len(self.leader), len(own), self.percent
-        self.leader.append(me)
-        links, ahead = [], [(node, 0, 0, 0) for node in self.root.values()]
+        sizes = np.array([len(s) for s in sets])
+        _, grams, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.grams = len(times)
+        rank = np.empty(self.grams, np.int64)
+        rank[np.argsort(times, kind="stable")] = np.arange(self.grams)
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        met = times[grams] > 1
+        spare = (100 - percent) * sizes // 100 - np.bincount(owner[~met], minlength=len(sets))
+        met &= spare[owner] >= 0
+        ordered = np.sort(owner[met] * self.grams + rank[grams[met]])
+        ends = np.searchsorted(ordered, np.arange(1, len(sets)) * self.grams)
+        lists = np.split(ordered % self.grams, ends)
+        self.members = np.array(sorted((k for k, own in enumerate(lists) if len(own)), key=lambda k: lists[k].astype(">u4").tobytes()), np.int64)
+        self.size, self.spare = sizes[self.members], spare[self.members]
+        self.length = np.array([len(lists[k]) for k in self.members], np.int64)
+        self.start = np.concatenate([[0], np.cumsum(self.length)])
+        self.flat = np.concatenate([lists[k] for k in self.members] or [np.empty(0, np.int64)])
+        holder = np.repeat(np.arange(len(self.members)), self.length)
+        self.keys = holder * self.grams + self.flat
+        self.holders = holder[np.argsort(self.flat, kind="stable")]
+        self.holders_end = np.cumsum(np.bincount(self.flat, minlength=self.grams))
+        self.wanted = np.zeros(self.grams, bool)
+        self.group = np.arange(len(self.members))
+        self.grouped = [[k] for k in range(len(self.members))]
+
+    def own(self, k: int) -> np.ndarray:
+        return self.flat[self.start[k] : self.start[k + 1]]
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Pairs of similar sets that unite all similar sets, as places in the list given."""
+        nothing = np.empty(0, np.int64)
+        ahead = [(0, len(self.members), 0, nothing, nothing)] if len(self.members) else []
         while ahead:
-            (step, below, ends, sizes, group), at, shared, depth = ahead.pop()
-            if group[0] >= 0 and self.find(group[0]) == self.find(me):
-                continue
-            if 100 * size < t * sizes[0] or 100 * sizes[1] < t * size:
+            lo, hi, depth, near, shared = ahead.pop()
+            path, last = self.own(lo), self.own(hi - 1)
+            end = min(len(path), len(last))
+            parted = np.flatnonzero(path[depth:end] != last[depth:end])
+            end = depth + int(parted[0]) if len(parted) else end
+            # A similar set has one of the first `spare + 1` n-grams. After these no new one can turn up.
+            opening = int(self.spare[lo:hi].max()) + 1
+            if depth < min(opening, end):
+                step = path[depth : min(opening, end)]
+                near, shared = self._met(step, near, shared)
+                depth += len(step)
+                near, shared = self._possible(lo, hi, depth, near, shared)
+            if hi - lo > 1 and depth < end and len(near):
+                shared = shared + self._matches(near, path[depth:end])
+                near, shared = self._possible(lo, hi, end, near, shared)
+            if end >= opening and not len(near):
                 continue
-            place = np.searchsorted(own, step)
-            match = own[np.minimum(place, size - 1)] == step
-            shared += int(np.count_nonzero(match))
-            at, depth = int(place[-1]) + int(match[-1]), depth + len(step)
-            most = shared + min(size - at, sizes[1] - depth)
-            if (100 + t) * most < t * (size + max(sizes[0], depth)):
-                continue
-            if ends and (100 + t) * shared >= t * (size + depth):
-                links.append(ends[0])
-                self.leader[self.find(me)] = self.find(ends[0])
-            ahead += [(node, at, shared, depth) for node in below.values()]
-        below = self.root
-        for k in range(0, size, BRANCH_STEP):
-            step = own[k : k + BRANCH_STEP]
-            node = below.setdefault(step.tobytes(), [step, {}, [], [size, size], [me]])
-            node[3][:] = min(node[3][0], size), max(node[3][1], size)
-            if node[4][0] >= 0 and self.find(node[4][0]) != self.find(me):
-                node[4][0] = -1
-            below = node[1]
-        node[2].append(me)
-        return links
+            if hi - lo > 1:
+                depth = end
+            while lo < hi and self.length[lo] == end:
+                yield from self._finish(lo, depth, near, shared)
+                lo += 1
+            if lo < hi:
+                turns = np.flatnonzero(np.diff(self.flat[self.start[lo:hi] + end])) + lo + 1
+                bounds = [lo, *turns.tolist(), hi]
+                ahead += [(i, j, end, near, shared) for i, j in zip(bounds[-2::-1], bounds[:0:-1], strict=True)]
+
+    def _met(self, step: np.ndarray, near: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All sets with an n-gram of ``step`` join those near; with how many n-grams each shares."""
+        found = [self.holders[self.holders_end[g - 1] if g else 0 : self.holders_end[g]] for g in step.tolist()]
+        sets, place = np.unique(np.concatenate([near, *found]), return_inverse=True)
+        times = np.concatenate([shared, np.ones(len(place) - len(near), np.int64)])
+        return sets, np.bincount(place, times, len(sets)).astype(np.int64)
+
+    def _matches(self, sets: np.ndarray, step: np.ndarray) -> np.ndarray:
+        """How many n-grams of ``step``, a part of a path, each of ``sets`` has."""
+        if not len(step):
+            return np.zeros(len(sets), np.int64)
+        first = np.searchsorted(self.keys, sets * self.grams + step[0])
+        counts = np.searchsorted(self.keys, sets * self.grams + step[-1], "right") - first
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        self.wanted[step] = True
+        held = self.wanted[self.flat[np.repeat(first - upto[:-1], counts) + np.arange(upto[-1])]]
+        self.wanted[step] = False
+        held = np.concatenate([[0], np.cumsum(held)])
+        return held[upto[1:]] - held[upto[:-1]]
+
+    def _possible(self, lo: int, hi: int, depth: int, near: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``near`` that what remains of them and of the branch can still make similar to a set of the branch."""
+        t, size, sizes = self.percent, self.size[near], self.size[lo:hi]
+        left = self.start[near + 1] - np.searchsorted(self.keys, near * self.grams + self.flat[self.start[lo] + depth - 1], "right")
+        most = shared + np.minimum(left, self.length[lo:hi].max() - depth)
+        keep = (near < hi) & (100 * size >= t * sizes.min()) & (100 * sizes.max() >= t * size) & ((100 + t) * most >= t * (size + sizes.min()))
+        return near[keep], shared[keep]
+
+    def _finish(self, k: int, depth: int, near: np.ndarray, shared: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of set ``k`` to earlier ones, the nearest first; sets already united with it are passed over."""
+        t, rest, some = self.percent, self.own(k)[depth:], 8
+        open_ = (near < k) & (self.group[near] != self.group[k])
+        near, shared = near[open_], shared[open_]
+        order = np.argsort(-shared, kind="stable")
+        near, shared = near[order], shared[order]
+        while len(near):
+            total = shared[:some] + self._matches(near[:some], rest)
+            for other in near[:some][(100 + t) * total >= t * (self.size[near[:some]] + self.size[k])].tolist():
+                if self.group[other] != self.group[k]:
+                    self._unite(k, other)
+                    yield int(self.members[k]), int(self.members[other])
+            near, shared, some = near[some:], shared[some:], 4 * some
+            apart = self.group[near] != self.group[k]
+            near, shared = near[apart], shared[apart]
+
+    def _unite(self, a: int, b: int) -> None:
+        small, large = sorted((int(self.group[a]), int(self.group[b])), key=lambda g: len(self.grouped[g]))
+        self.group[self.grouped[small]] = large
+        self.grouped[large] += self.grouped[small]
 
 
 def early_shingles(size: int, percent: int) -> tuple[int, int]:
@@ -206,18 +283,13 @@ def _links(docs: DataFrame, members: DataFrame, n: int, percent: int, id_type: s
     placed = members.join(sizes, "group").select("doc_id", "group", F.explode(pairs).alias("pair"))
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, tree, ids = None, PrefixTree(percent), []
-        for batch in batches:
-            a, b = [], []
-            keys = zip(batch.column("group").to_pylist(), batch.column("i").to_pylist(), batch.column("j").to_pylist(), strict=True)
-            for key, own, text in zip(keys, batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                if key != task:
-                    task, tree, ids = key, PrefixTree(percent), []
-                ids.append(own)
-                for other in tree.add(shingles(text, n)):
-                    a.append(own)
-                    b.append(ids[other])
-            yield pa.record_batch([pa.array(a, batch.column("doc_id").type), pa.array(b, batch.column("doc_id").type)], ["a", "b"])
+        kind = pa.schema([("a", _ARROW_IDS[id_type]), ("b", _ARROW_IDS[id_type])])
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("group", "i", "j", "doc_id", "text")), strict=True))
+        for _, met in groupby(rows, itemgetter(0, 1, 2)):
+            ids, sets = zip(*((row[3], shingles(row[4], n)) for row in met), strict=True)
+            links = [(ids[a], ids[b]) for a, b in PrefixTree(sets, percent).links()]
+            if links:
+                yield pa.record_batch([pa.array(side, t) for side, t in zip(zip(*links, strict=True), kind.types, strict=True)], schema=kind)
 
     texts = placed.join(docs, "doc_id").select("group", "pair.i", "pair.j", "doc_id", "text")
     texts = texts.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")

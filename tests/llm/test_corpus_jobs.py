@@ -220,6 +220,36 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, n, percent, part):
     assert rows == linked_by_brute_force(texts, n, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_prefix_tree_unites_what_all_pairs_do(percent):
+    rng = random.Random(percent)
+    for _ in range(150):
+        sets = []
+        for _ in range(rng.randrange(1, 25)):
+            own = set(rng.choice(sets)) if sets and rng.random() < 0.7 else {rng.randrange(60) for _ in range(rng.randrange(1, 40))}
+            for _ in range(rng.randrange(6)):  # n-grams of its own, some that others have, and some fewer
+                own ^= {rng.choice([rng.randrange(60), rng.randrange(10**9)])}
+            sets.append(own or {1})
+        similar = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+        found = list(shingle_join.PrefixTree([np.array(sorted(s), np.uint64) for s in sets], percent).links())
+        assert {tuple(sorted(p)) for p in found} <= set(similar)
+        groups = []
+        for pairs in (similar, found):
+            group = list(range(len(sets)))
+            for a, b in pairs:
+                group = [group[a] if g == group[b] else g for g in group]
+            groups.append({frozenset(k for k, g in enumerate(group) if g == own) for own in group})
+        assert groups[0] == groups[1]
+
+
+def test_sets_of_one_template_are_not_compared_pair_by_pair(monkeypatch):
+    template = np.arange(150, dtype=np.uint64)
+    sets = [np.concatenate([template, np.arange(1000 * k, 1000 * k + 150, dtype=np.uint64)]) for k in range(1, 3000)]
+    compared = []
+    monkeypatch.setattr(shingle_join.PrefixTree, "_finish", lambda self, k, depth, near, shared: compared.extend(near) or iter(()))
+    assert list(shingle_join.PrefixTree(sets, 80).links()) == [] == compared
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (100, 95), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
