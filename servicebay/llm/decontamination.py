@@ -3,14 +3,16 @@
 The test items form the inverted index and every passage of every document is a query against it.
 BM25 weights are divided by the item's own total, so a passage that holds all of an item scores 1.
 Items of similar length form blocks, and an index term keeps its largest weight in each block. A block
-whose largest weights cannot add up to the threshold is skipped for a passage (block-max WAND); the
-items of the others are scored exactly. What remains is aligned with the item word by word, so that a
+whose largest weights cannot add up to the threshold is skipped for a passage. In the others the lists of
+the passage's terms skip to the next item that could still reach it, and only such items are scored
+(block-max WAND). What remains is aligned with the item word by word, so that a
 copy with a few changed words is found too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W_]+")
 _LAST_PART = re.compile(r"(?<=[.?!:])\s+|\n+")
-ITEMS_PER_INDEX = 4000
+#: Bounds the size of an index, which every task holds. The documents are read once for each index.
+WORDS_PER_INDEX = 500_000
 BLOCKS = 100
 
 
@@ -146,6 +149,36 @@ class ItemIndex:
                 term, block = self.terms[t], k // self.block_items
                 self.postings[term][k] = w / total
                 self.block_max[term, block] = max(self.block_max[term, block], w / total)
+        self.holders = [list(held) for held in self.postings]
+
+    def _pivots(self, terms: list[int], block: int, threshold: float) -> Iterator[tuple[int, float]]:
+        """Items of a block that score ``threshold`` or more for a passage with ``terms``.
+
+        The terms stand in order of their next item. Where their largest weights first add up to the threshold is
+        the pivot: no item before it can score enough, so the terms ahead of it skip to it.
+        """
+        start, end = block * self.block_items, (block + 1) * self.block_items
+        most = dict(zip(terms, self.block_max[terms, block].tolist(), strict=True))
+
+        def cursor(term: int, item: int, lo: int = 0) -> list[tuple[int, int, int]]:
+            at = bisect_left(self.holders[term], item, lo)
+            return [(self.holders[term][at], term, at)] if at < len(self.holders[term]) and self.holders[term][at] < end else []
+
+        ahead = sorted(c for term in terms if most[term] for c in cursor(term, start))
+        while ahead:
+            reach = 0.0
+            for pivot, term, _ in ahead:
+                reach += most[term]
+                if reach >= threshold * 0.9999:
+                    break
+            else:
+                return
+            if ahead[0][0] == pivot:
+                score = sum(self.postings[term][pivot] for item, term, _ in ahead if item == pivot)
+                if score >= threshold:
+                    yield pivot, score
+                pivot += 1
+            ahead = sorted(c for item, term, at in ahead for c in (cursor(term, pivot, at) if item < pivot else [(item, term, at)]))
 
     def search(self, tokens: list[str], threshold: float) -> dict[int, list[tuple[float, int]]]:
         """For each item the passages that score at least ``threshold`` for it: score and first word.
@@ -165,16 +198,10 @@ class ItemIndex:
         bound[stride[first]] = np.add.reduceat(self.block_max[term], first)
         hits: dict[int, list[tuple[float, int]]] = {}
         passages, blocks = np.nonzero(bound[:-1] + bound[1:] >= threshold * 0.9999)
-        for passage in np.unique(passages):
+        for passage, block in zip(passages.tolist(), blocks.tolist(), strict=True):
             lo, hi = np.searchsorted(stride, (passage, passage + 2))
-            opened, scores = set(blocks[passages == passage].tolist()), Counter()
-            for t in set(term[lo:hi].tolist()):
-                for k, w in self.postings[t].items():
-                    if k // self.block_items in opened:
-                        scores[k] += w
-            for k, score in scores.items():
-                if score >= threshold:
-                    hits.setdefault(k, []).append((score, int(passage) * self.stride))
+            for k, score in self._pivots(np.unique(term[lo:hi]).tolist(), block, threshold):
+                hits.setdefault(k, []).append((score, passage * self.stride))
         return hits
 
 
@@ -189,12 +216,12 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
     in portions of bounded size, each of which is held against all documents.
     """
     items = items.select("item_id", "text").filter(F.col("text").isNotNull())
-    portions = -(-items.count() // ITEMS_PER_INDEX)
+    known = item_statistics(items)
+    portions = -(-round(known.items * known.mean) // WORDS_PER_INDEX) if known.items else 0
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, portions)))
     types = [docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {types[0]}, item_id {types[1]}, score double, question_overlap double, answer_overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
-    known = item_statistics(items) if portions else None
     for k in range(portions):
         index = ItemIndex([(r.item_id, r.text) for r in items.filter(part == k).collect()], known)
         found = found.union(docs.select("doc_id", "text").mapInArrow(_search(index, threshold, overlap, run, types), schema))

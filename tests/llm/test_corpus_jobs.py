@@ -324,7 +324,7 @@ def test_dividing_the_benchmark_changes_no_result(spark, monkeypatch):
     docs = documents(spark, [f"{prose(k, 70)} {' '.join(items[k].split()[k % 4:])} {prose(k + 50, 90)}" for k in range(20)])
     table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     whole = [tuple(r) for r in decontamination.find_benchmark_items(docs, table).collect()]
-    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 3)
+    monkeypatch.setattr(decontamination, "WORDS_PER_INDEX", 150)
     parts = [tuple(r) for r in decontamination.find_benchmark_items(docs, table).collect()]
     assert len(whole) >= 15
     assert [pytest.approx(r) for r in sorted(whole)] == sorted(parts)
