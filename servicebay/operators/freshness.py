@@ -18,13 +18,20 @@ def _whole_seconds(span: Column) -> Column:
     return F.floor(sum((F.extract(F.lit(unit), span) * size for size, unit in parts), F.lit(0))).cast("long")
 
 
+def _changes_before(events: DataFrame, unit: str, *within: str) -> DataFrame:
+    """For each ``unit``, the sum of ``change`` over earlier units of the same ``within``: ``before_<unit>``."""
+    earlier = Window.partitionBy(*within).orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
+    sums = events.groupBy(*within, unit).agg(F.sum("change").alias("change"))
+    return sums.select(*within, unit, F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias(f"before_{unit}"))
+
+
 def index_lag(batches: DataFrame, doc_files: DataFrame) -> DataFrame:
     """Per index batch, the lag of the files it made searchable and the files overdue at that time.
 
     A file version counts in its first batch only. It is overdue from one hour
     after its upload until a batch takes it in, a newer version replaces it or it
-    is removed. Starts and ends of these spans are summed up per day first, so
-    that no task orders more than the days, or the events of one day.
+    is removed. Starts and ends of these spans are summed up by time, minute and day
+    first, so that no task orders more than the days, the minutes of a day or the times within a minute.
     """
     target = F.expr(TARGET)
     first = (
@@ -51,20 +58,21 @@ def index_lag(batches: DataFrame, doc_files: DataFrame) -> DataFrame:
         .filter("end is null or start < end")
     )
     # At equal times a span that ends no longer counts for a batch, and one that starts does not count yet.
-    no_batch = F.lit(None).cast("long").alias("batch_id")
+    changes = (
+        spans.filter("end is not null").select(F.col("end").alias("at"), F.lit(0).alias("turn"), F.lit(-1).alias("change"))
+        .unionByName(spans.select(F.col("start").alias("at"), F.lit(2).alias("turn"), F.lit(1).alias("change")))
+        .groupBy("at", "turn").agg(F.sum("change").alias("change"))
+    )
     events = (
-        spans.filter("end is not null").select(F.col("end").alias("at"), F.lit(0).alias("turn"), F.lit(-1).alias("change"), no_batch)
+        changes.withColumn("batch_id", F.lit(None).cast("long"))
         .unionByName(batches.select(F.col("published_at").alias("at"), F.lit(1).alias("turn"), F.lit(0).alias("change"), "batch_id"))
-        .unionByName(spans.select(F.col("start").alias("at"), F.lit(2).alias("turn"), F.lit(1).alias("change"), no_batch))
-        .withColumn("day", F.to_date("at"))
-    )
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy("day").agg(F.sum("change").alias("change")).select(
-        "day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("before")
+        .withColumns({"day": F.to_date("at"), "minute": F.hour("at") * 60 + F.minute("at")})
     )
-    so_far = Window.partitionBy("day").orderBy("at", "turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    open_spans = events.withColumn("within", F.sum("change").over(so_far)).filter("turn = 1").join(days, "day")
-    overdue = open_spans.select("batch_id", (F.col("before") + F.col("within")).alias("overdue_files"))
+    minutes = _changes_before(events, "minute", "day")
+    days = _changes_before(events, "day")
+    so_far = Window.partitionBy("day", "minute").orderBy("at", "turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = events.withColumn("within", F.sum("change").over(so_far)).filter("turn = 1").join(minutes, ["day", "minute"]).join(days, "day")
+    overdue = counted.select("batch_id", (F.col("before_day") + F.col("before_minute") + F.col("within")).alias("overdue_files"))
     return (
         batches.select("batch_id", "published_at").join(taken, "batch_id", "left").join(overdue, "batch_id")
         .select(
