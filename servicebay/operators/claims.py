@@ -52,8 +52,9 @@ def claims_outside_coverage(terms: DataFrame, vehicles: DataFrame, sales: DataFr
     claims = claims.select(
         "service_id", "chassis_number", "service_dealer_id", "service_date", "mileage", F.explode(F.array_distinct(parts)).alias("part")
     ).distinct()
-    known = claims.join(by_part, "part").join(first_sales(sales), "chassis_number")
-    known = known.join(vehicles.select("chassis_number", "model"), "chassis_number", "left")
+    # The terms come last: a row that carries them all is filtered where it arises and never shuffled.
+    known = claims.join(first_sales(sales), "chassis_number")
+    known = known.join(vehicles.select("chassis_number", "model"), "chassis_number", "left").join(by_part, "part")
     applying = F.filter("_terms", lambda t: t["model_number"].isNull() | (t["model_number"] == F.col("model")))
 
     def covers(term: Column) -> Column:

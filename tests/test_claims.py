@@ -126,3 +126,19 @@ def test_claim_audit_lists_findings_in_order(spark):
         (1, "D", "COVERAGE,COMEBACK,TECHNICIAN", 7, True, "Normal"),
         (2, None, "COMEBACK", None, False, None),
     ]
+
+
+def test_coverage_terms_are_not_shuffled_with_every_claim(spark):
+    """The join that adds all terms of a part is the last one, so rows that carry them are filtered where they arise."""
+    tables = read_tables(spark, TINY, "vehicles", "vehicle_sales", "service")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = claims.claims_outside_coverage(spark.createDataFrame([("p", None, "hose", 12, 60000)], TERMS), *tables.values())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert re.findall(r"Join \[(\w+)#", plan)[0] == "part"
