@@ -1,7 +1,7 @@
 """Document jobs: labels, text extraction, the raw text table, audits and duplicates.
 
 Text extraction is the only step that runs Python on the rows: a
-``mapInPandas`` task decodes the PDF bytes of its partition with the
+``mapInArrow`` task decodes the PDF bytes of its partition with the
 layout-text helper and returns text or an error per file, so one unreadable
 file never fails the job. Labels, audits and duplicate detection are
 built-in expressions and aggregations.
@@ -9,8 +9,9 @@ built-in expressions and aggregations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from servicebay.functions.pdf import PdfError, layout_text
 from servicebay.sources import versioned
 
 RAW_TEXT_COLUMNS = ("relative_path", "document_type", "document_title", "model_number", "extracted_text")
+# Files whose texts an extracting task holds at a time.
+FILES_AT_ONCE = 64
 
 
 def document_metadata(paths: DataFrame) -> DataFrame:
@@ -27,26 +30,32 @@ def document_metadata(paths: DataFrame) -> DataFrame:
     return pdfs.select("relative_path", *labelled(F.col("relative_path")))
 
 
-def _decode_partition(batches):
-    for batch in batches:
-        texts, errors = [], []
-        for data in batch["content"]:
-            try:
-                texts.append(layout_text(bytes(data)))
-                errors.append(None)
-            except PdfError as e:
-                texts.append(None)
-                errors.append(str(e) or "unreadable PDF")
-            except Exception as e:  # any decoder failure is recorded per file
-                texts.append(None)
-                errors.append(f"unreadable PDF: {type(e).__name__}: {e}")
-        yield batch.assign(content=texts, error=errors)
+def extract_text(files: DataFrame, key: Sequence[str] = ("relative_path",)) -> DataFrame:
+    """Layout text or an error per file: ``key..., content, error`` from rows of ``key..., content``.
 
+    Texts leave the task for every ``FILES_AT_ONCE`` files, so its memory doesn't grow with the number of files.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), FILES_AT_ONCE):
+                part = batch.slice(first, FILES_AT_ONCE)
+                texts, errors = zip(*(_decode(data) for data in part.column("content").to_pylist()), strict=True)
+                columns = [*(part.column(c) for c in key), pa.array(texts, pa.string()), pa.array(errors, pa.string())]
+                yield pa.record_batch(columns, [*key, "content", "error"])
 
-def extract_text(files: DataFrame, key: Sequence[str] = ("relative_path",)) -> DataFrame:
-    """Layout text or an error per file: ``key..., content, error`` from rows of ``key..., content``."""
     kinds = [f"{c} {files.schema[c].dataType.simpleString()}" for c in key]
-    return files.select(*key, "content").mapInPandas(_decode_partition, ", ".join([*kinds, "content string", "error string"]))
+    return files.select(*key, "content").mapInArrow(decode, ", ".join([*kinds, "content string", "error string"]))
+
+
+def _decode(data: bytes | None) -> tuple[str | None, str | None]:
+    """The text of a PDF file, or the reason why it has none."""
+    try:
+        return layout_text(bytes(data)), None
+    except PdfError as e:
+        return None, str(e) or "unreadable PDF"
+    except Exception as e:  # any decoder failure is recorded per file
+        return None, f"unreadable PDF: {type(e).__name__}: {e}"
 
 
 def raw_text(files: DataFrame) -> DataFrame:

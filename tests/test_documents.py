@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ import stagewriter
 from pdfwriter import make_pdf
 from servicebay.functions.labels import labelled
 from servicebay.functions.pdf import PdfError, layout_text
-from servicebay.operators import documents
+from servicebay.operators import chunks, documents
 from servicebay.plans import documents as jobs
 from servicebay.sources import stage
 
@@ -164,3 +165,16 @@ def test_audit_order(spark):
     )
     got = rows_of(documents.extraction_audit(raw))
     assert [(r[0], r[4]) for r in got] == [("b", None), ("d", 1), ("a", 3), ("c", 0)]
+
+
+def test_texts_and_chunks_are_handed_over_a_few_files_at_a_time(spark, monkeypatch):
+    """A task's memory depends on a few documents, not on how many stand in one batch."""
+    files = spark.createDataFrame([], "relative_path string, content binary")
+    texts = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(files), "mapInArrow", lambda self, task, schema: task)
+    batch = pa.record_batch({"relative_path": [str(k) for k in range(1000)], "content": [b"no PDF"] * 1000})
+    sizes = [len(part) for part in documents.extract_text(files)(iter([batch]))]
+    assert sum(sizes) == 1000 and max(sizes) <= 64
+    batch = pa.record_batch({"doc_id": range(1000), "text": ["one short text"] * 1000})
+    sizes = [len(part) for part in chunks.chunk_texts(texts)(iter([batch]))]
+    assert sum(sizes) == 1000 and max(sizes) <= 64
