@@ -22,6 +22,7 @@ the matching postings; statistics always come from the whole index.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -320,9 +321,11 @@ def _json_value(c: Column) -> Column:
     return F.substring(text, F.lit(2), F.length(text) - 2)
 
 
-# Most rows of each side that one scoring task holds: distinct term sets and chunks.
+# Distinct term sets that are worth a task of their own, and most chunks that one scoring task holds.
 QUERY_BLOCK = 5_000
 CHUNK_BLOCK = 20_000
+# Queries whose hits a scoring task holds at a time.
+QUERIES_AT_ONCE = 500
 # Scores are summed as whole billionths, so that they do not depend on the order of summing.
 BILLION = 1_000_000_000
 HIT_SCHEMA = "terms string, relative_path string, chunk_index int, billionths bigint"
@@ -364,21 +367,87 @@ def best_rows(hits: np.ndarray, total: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([above, hits[total[hits] == last][: k - len(above)]])
 
 
-def _best_hits(queries: pa.Table, chunks: pa.Table) -> pa.Table:
-    """The best ``k`` chunks of a block for each query of a block, ties by chunk key."""
+def _best_hits(chunks: pa.Table) -> Callable[[pa.Table], pa.Table]:
+    """The best ``k`` chunks of a block for each query, ties by chunk key."""
     chunks = chunks.sort_by([(c, "ascending") for c in KEY])
     postings = block_postings(chunks)
-    best, best_scores = [], []
-    for terms, k in zip(queries["terms"].to_pylist(), queries["k"].to_pylist()):
-        hits, total = keyword_totals(postings, terms, len(chunks))
-        best.append(best_rows(hits, total, k))
-        best_scores.append(total[best[-1]])
-    query_rows = np.repeat(np.arange(len(best)), [len(h) for h in best])
-    keys = chunks.select(KEY).take(pa.array(np.concatenate([*best, np.zeros(0, np.int64)]), pa.int64()))
-    return pa.table(
-        [queries["terms"].take(pa.array(query_rows, pa.int64())), *keys.columns, np.concatenate([*best_scores, np.zeros(0, np.int64)])],
-        names=["terms", *KEY, "billionths"],
+
+    def answer(queries: pa.Table) -> pa.Table:
+        best, best_scores = [], []
+        for terms, k in zip(queries["terms"].to_pylist(), queries["k"].to_pylist()):
+            hits, total = keyword_totals(postings, terms, len(chunks))
+            best.append(best_rows(hits, total, k))
+            best_scores.append(total[best[-1]])
+        query_rows = np.repeat(np.arange(len(best)), [len(h) for h in best])
+        keys = chunks.select(KEY).take(pa.array(np.concatenate([*best, np.zeros(0, np.int64)]), pa.int64()))
+        return pa.table(
+            [queries["terms"].take(pa.array(query_rows, pa.int64())), *keys.columns, np.concatenate([*best_scores, np.zeros(0, np.int64)])],
+            names=["terms", *KEY, "billionths"],
+        )
+
+    return answer
+
+
+def ask_blocks(
+    queries: DataFrame, chunks: DataFrame, blocks: tuple[int, int], by: str, prepare: Callable[[pa.Table], Callable[[pa.Table], pa.Table]], schema: str
+) -> DataFrame:
+    """Answers of every block of ``chunks`` to every row of ``queries``, which has the key ``by``.
+
+    ``prepare`` gets a block's chunks and returns what answers some queries. ``blocks`` are the numbers of query and
+    chunk blocks. In a task the chunks come first. The queries follow and are answered a few at a time, so a task
+    holds one block of chunks, however many queries there are.
+    """
+    query_blocks, chunk_blocks = blocks
+    pair = ["query_block", "chunk_block"]
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    chunk, query = F.struct(*chunks.columns), F.struct(*queries.columns)
+    chunk_type, query_type = (df.select(c.alias("s")).schema["s"].dataType for df, c in ((chunks, chunk), (queries, query)))
+    held = chunks.select(
+        every(query_blocks).alias("query_block"),
+        F.pmod(F.xxhash64(*KEY), F.lit(chunk_blocks)).cast("int").alias("chunk_block"),
+        F.lit(False).alias("asks"), chunk.alias("chunk"), F.lit(None).cast(query_type).alias("query"),
     )
+    asked = queries.select(
+        F.pmod(F.xxhash64(by), F.lit(query_blocks)).cast("int").alias("query_block"),
+        every(chunk_blocks).alias("chunk_block"),
+        F.lit(True).alias("asks"), F.lit(None).cast(chunk_type).alias("chunk"), query.alias("query"),
+    )
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, own, answer = None, [], None
+        for batch in batches:
+            places = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in (*pair, "asks")], axis=1)
+            turns = np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1
+            for a, b in zip([0, *turns], [*turns, len(batch)], strict=True):
+                if a == b:
+                    continue
+                *block, asks = places[a].tolist()
+                if block != current:
+                    current, own, answer = block, [], None
+                if not asks:
+                    own.append(batch.column("chunk").slice(a, b - a))
+                elif own or answer:
+                    if answer is None:
+                        answer, own = prepare(pa.Table.from_struct_array(pa.chunked_array(own))), []
+                    for first in range(a, b, QUERIES_AT_ONCE):
+                        some = batch.column("query").slice(first, min(QUERIES_AT_ONCE, b - first))
+                        yield from answer(pa.Table.from_struct_array(some)).combine_chunks().to_batches()
+
+    rows = held.union(asked).repartition(3 * query_blocks * chunk_blocks, *pair).sortWithinPartitions(*pair, "asks")
+    return rows.mapInArrow(answers, schema)
+
+
+def block_counts(queries: DataFrame, index: Index, query_block: int, chunk_block: int) -> tuple[int, int]:
+    """Into how many blocks queries and chunks are cut.
+
+    Chunks are copied for each block of queries, so there are only as many of these as keep all cores busy.
+    """
+    chunk_blocks = index.stats.first().chunks // chunk_block + 1
+    busy = -(-2 * queries.sparkSession.sparkContext.defaultParallelism // chunk_blocks)
+    return min(queries.count() // query_block + 1, busy), chunk_blocks
 
 
 def weighted_chunks(index: Index, queries: DataFrame) -> DataFrame:
@@ -397,27 +466,14 @@ def batch_scores(queries: DataFrame, index: Index, query_block: int = QUERY_BLOC
     """Top-k BM25 hits of many queries: ``terms, relative_path, chunk_index, score, rank``.
 
     ``queries`` holds distinct ``terms`` (see :func:`query_key`) and their ``k``.
-    Queries and chunks are cut into blocks of bounded size, and each pair of
-    blocks is scored by one task, which returns only the best ``k`` chunks of
-    its block for each query. No row stands for a query and a chunk that does
+    Chunks are cut into blocks of bounded size, and each block is scored by a
+    task for many queries, which returns only the best ``k`` chunks of its
+    block for each query. No row stands for a query and a chunk that does
     not rank, and a term that most chunks hold does not gather in one task.
     """
     queries = materialize(queries.filter(F.col("terms") != ""))
-    query_blocks = queries.count() // query_block + 1
-    chunk_blocks = index.stats.first().chunks // chunk_block + 1
-    chunks = weighted_chunks(index, queries).select(
-        "*",
-        F.pmod(F.xxhash64(*KEY), F.lit(chunk_blocks)).cast("int").alias("chunk_block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
-    )
-    asked = queries.select(
-        "terms",
-        "k",
-        F.pmod(F.xxhash64("terms"), F.lit(query_blocks)).cast("int").alias("query_block"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunk_blocks - 1))).alias("chunk_block"),
-    )
-    pair = ["query_block", "chunk_block"]
-    hits = asked.groupBy(*pair).cogroup(chunks.groupBy(*pair)).applyInArrow(_best_hits, HIT_SCHEMA)
+    blocks = block_counts(queries, index, query_block, chunk_block)
+    hits = ask_blocks(queries, weighted_chunks(index, queries), blocks, "terms", _best_hits, HIT_SCHEMA)
     order = Window.partitionBy("terms").orderBy(F.col("billionths").desc(), *[F.col(k).asc() for k in KEY])
     ranked = hits.withColumn("rank", F.row_number().over(order)).join(queries, "terms").filter(F.col("rank") <= F.col("k"))
     score = (F.col("billionths").cast("decimal(20,0)") / F.lit(BILLION)).cast(SCORE)

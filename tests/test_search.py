@@ -307,3 +307,12 @@ def test_an_empty_index_has_no_hits(spark):
     chunks = spark.createDataFrame([], "relative_path string, chunk_index int, chunk_text string")
     index = search.build_index(chunks)
     assert search.scores(index.postings, index.stats, ["oil"]).collect() == []
+
+
+def test_chunks_are_copied_for_few_blocks_of_queries(spark):
+    """However many queries there are, chunks are copied only as often as it takes to keep all cores busy."""
+    chunks = spark.range(70).selectExpr("cast(id as string) relative_path", "0 chunk_index", "'a word' chunk_text")
+    index = search.build_index(chunks)
+    cores = spark.sparkContext.defaultParallelism
+    query_blocks, chunk_blocks = search.block_counts(spark.range(100_000), index, 1, 7)
+    assert chunk_blocks == 11 and (query_blocks - 1) * chunk_blocks < 2 * cores
