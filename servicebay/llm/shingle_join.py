@@ -1,16 +1,21 @@
 """Joining documents whose sets of word n-grams are similar, and the groups that such links form.
 
-Equal sets are joined at once. Of the others, two sets of Jaccard similarity t each lack at most (1 - t) of
-the other. So in any common order of all n-grams they share about a third of the first 1.5 (1 - t) of
-theirs, and a document that shares fewer with the rest of the corpus has no partner. The order puts common
-n-grams last, so that passages that many documents quote bring few together. All remaining documents
-that share an early n-gram meet in one group, named by its smallest document. In a group the sets form a prefix tree, rarest
+Equal sets are joined at once. Of the others, two sets of Jaccard similarity t differ in at most (1 - t) / t of the
+n-grams of either. So if all n-grams are dealt into more classes than that, some class holds the same of both. All
+documents that have the same n-grams in a class meet in one group, named by its smallest document. A class holds several
+n-grams of a document, so single n-grams that many documents have in common bring none together, however large the corpus.
+
+If t is small, classes would hold too few n-grams. Then single ones are compared: in any common order of all n-grams two similar
+sets share about a third of the first 1.5 (1 - t) of theirs. The order puts common n-grams last.
+
+In a group the sets form a prefix tree, rarest
 n-grams first. What other sets share with a common beginning is counted once for the whole branch, and a set or branch is
 left as soon as what remains cannot reach the threshold.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -27,6 +32,14 @@ from servicebay.llm.storage import stored
 COMMON_SHARE = 0.001
 #: Groups with more n-grams than this are compared in parts, each pair of parts by a task of its own.
 PART_SHINGLES = 4_000_000
+#: Most numbers of 64 bits that tell which documents are compared.
+FILTER_WORDS = 1 << 17
+#: From this similarity on, classes of n-grams are compared instead of single ones.
+CLASSES_FROM_PERCENT = 75
+#: Sets are dealt into as many classes as suit the largest set of their range of sizes. These are the ends of the ranges.
+SIZE_RANGES = [8]
+while SIZE_RANGES[-1] < 1 << 40:
+    SIZE_RANGES.append(SIZE_RANGES[-1] * 3 // 2)
 _ARROW_IDS = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 _RNG = np.random.default_rng(20)
@@ -201,6 +214,32 @@ def early_shingles(size: int, percent: int) -> tuple[int, int]:
     return min(size, sum(allowance(size))), allowance(smallest)[1]
 
 
+def class_keys(own: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of the shingles that a sorted set has in each class, and how many of them a similar set shares at least.
+
+    Two sets meet in the size range of the smaller one, so a set is also dealt out for ranges below its own that
+    a similar set can be in. Each shingle that only one of two sets has spoils one class. Empty classes count only
+    for a set that has shingles in too few classes to be sure of an unspoilt one.
+    """
+    keys, least, n = [], len(own), len(own)
+    own_range = bisect_left(SIZE_RANGES, n)
+    for k in range(own_range, -1, -1):
+        if percent * n > 100 * SIZE_RANGES[k]:
+            break
+        most = (100 - percent) * SIZE_RANGES[k] // percent
+        classes = most + most // 8 + 1
+        first = np.searchsorted(own, np.arange(classes, dtype=np.uint64) * np.uint64((1 << 63) // classes))
+        held = np.diff(first, append=n) > 0
+        sums = np.zeros(classes, np.uint64)
+        sums[held] = np.add.reduceat(_mixed(own * _ODD), first[held])
+        spoilt = (100 - percent) * min(n, SIZE_RANGES[k]) // percent
+        sure = int(held.sum()) - spoilt
+        found = _mixed(sums + _mixed((np.arange(classes, dtype=np.uint64) + np.uint64(k << 40)) * _ODD + np.uint64(1)))
+        keys.append(found[held] if sure > 0 else found)
+        least = min(least, max(sure, 1))
+    return np.concatenate(keys) >> np.uint64(1) if n else own, least
+
+
 def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     """Hashes of the n-grams that a share of all documents holds, found in every part of the corpus."""
 
@@ -226,36 +265,40 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     without words, have no shingles and no links; a row without ``doc_id`` has no links either. Repeated rows are linked like copies. Other columns are
     ignored. Two different shingles count as one with a chance of one in 2**63.
     """
-    common = _common_shingles(docs, n)
+    common = _common_shingles(docs, n) if percent < CLASSES_FROM_PERCENT else np.empty(0, np.uint64)
+
+    def early_of(own: np.ndarray) -> tuple[np.ndarray, int]:
+        place = np.searchsorted(common, own)
+        rare = own[common[np.minimum(place, len(common) - 1)] != own] if len(common) else own
+        early, least = early_shingles(len(own), percent)
+        if len(rare) < early:
+            rare = np.concatenate([rare, np.setdiff1d(own, rare, assume_unique=True)])
+        return rare[:early], least
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 own = shingles(text, n)
-                place = np.searchsorted(common, own)
-                rare = own[common[np.minimum(place, len(common) - 1)] != own] if len(common) else own
-                early, least = early_shingles(len(own), percent)
-                if len(rare) < early:
-                    rare = np.concatenate([rare, np.setdiff1d(own, rare, assume_unique=True)])
-                rows.append((len(own), None if doc_id is None else _digest(own), least, rare[:early].astype(np.int64)))
+                keys, least = early_of(own) if percent < CLASSES_FROM_PERCENT else class_keys(own, percent)
+                rows.append((len(own), None if doc_id is None else _digest(own), least, keys.astype(np.int64)))
             kinds = (pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
             columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)]
-            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "digest", "least", "early"])
+            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "digest", "least", "keys"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    sets = stored(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, least long, early array<long>"), "shingle-sets")
+    sets = stored(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, least long, keys array<long>"), "shingle-sets")
 
-    distinct = sets.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "least", "early")).alias("s"), F.count(F.lit(1)).alias("copies"))
+    distinct = sets.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "least", "keys")).alias("s"), F.count(F.lit(1)).alias("copies"))
     distinct = stored(distinct.select("digest", "copies", "s.*"), "distinct-sets")
-    early = distinct.select("doc_id", F.explode("early").alias("shingle"))
-    meeting = early.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    meeting = stored(meeting.select("shingle", "group"), "shared-shingles")
-    shared = early.join(meeting, "shingle").groupBy("doc_id", "group").agg(F.count(F.lit(1)).alias("n"))
+    held = distinct.select("doc_id", F.explode("keys").alias("key"))
+    meeting = held.groupBy("key").agg(F.min("doc_id").alias("group"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    meeting = stored(meeting.select("key", "group"), "shared-keys")
+    shared = held.join(meeting, "key").groupBy("doc_id", "group").agg(F.count(F.lit(1)).alias("n"))
     own = Window.partitionBy("doc_id")  # a row for each group of one document
     shared = shared.withColumns({"total": F.sum("n").over(own), "upto": F.sum("n").over(own.orderBy("n", "group").rowsBetween(Window.unboundedPreceding, 0))})
-    # Two similar documents share `least` early shingles or more. Each may leave its smallest groups as long as
+    # Two similar documents share `least` keys or more. Each may leave its smallest groups as long as
     # they hold fewer than half of these, and still the two meet in some group.
     shared = shared.join(distinct, "doc_id").filter("total >= least and 2 * upto >= least")
     members = stored(shared.select("group", "doc_id", "n_shingles"), "groups")
@@ -274,6 +317,18 @@ def _digest(own: np.ndarray) -> bytes | None:
     return np.array([_mixed(own * _ODD).sum(), _mixed(own + _ODD).sum()], np.uint64).tobytes()
 
 
+def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most of those that are not ``members``, so that few texts are shuffled to meet these.
+
+    Bits of at most ``FILTER_WORDS`` numbers say which hashes members have. With very many members they let all pass.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    word, mask = F.floor(bit / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))
+    held = members.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    found = docs.withColumn("_word", word).join(F.broadcast(held), "_word")
+    return found.filter(F.col("_bits").bitwiseAND(mask) != 0).select(*docs.columns)
+
+
 def _links(docs: DataFrame, members: DataFrame, n: int, percent: int, id_type: str) -> DataFrame:
     """Links (``a``, ``b``) that unite all similar members of each group."""
     sizes = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
@@ -291,6 +346,6 @@ def _links(docs: DataFrame, members: DataFrame, n: int, percent: int, id_type: s
             if links:
                 yield pa.record_batch([pa.array(side, t) for side, t in zip(zip(*links, strict=True), kind.types, strict=True)], schema=kind)
 
-    texts = placed.join(docs, "doc_id").select("group", "pair.i", "pair.j", "doc_id", "text")
+    texts = placed.join(_likely(docs, members), "doc_id").select("group", "pair.i", "pair.j", "doc_id", "text")
     texts = texts.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
     return texts.mapInArrow(unite, f"a {id_type}, b {id_type}")

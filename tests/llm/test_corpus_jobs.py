@@ -204,7 +204,7 @@ def linked_by_brute_force(texts, n, percent):
     return [(k, len(s), g) for k, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
-@pytest.mark.parametrize(("n", "percent", "part"), [(3, 90, 4_000_000), (5, 80, 4_000_000), (3, 90, 300)])
+@pytest.mark.parametrize(("n", "percent", "part"), [(3, 90, 4_000_000), (5, 80, 4_000_000), (3, 90, 300), (3, 60, 4_000_000)])
 def test_similar_groups_match_all_pairs(spark, monkeypatch, n, percent, part):
     monkeypatch.setattr(shingle_join, "PART_SHINGLES", part)
     rng, texts = random.Random(n), [None, "", "one", "one", "one two", "ONE two", " \t "]
@@ -220,6 +220,34 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, n, percent, part):
     assert rows == linked_by_brute_force(texts, n, percent)
 
 
+def test_similar_sets_share_class_keys():
+    rng = np.random.default_rng(5)
+    for percent, size in itertools.product((75, 80, 90, 100), (1, 7, 8, 9, 13, 19, 100, 301)):
+        for _ in range(30):
+            union = rng.integers(0, 1 << 63, size, np.uint64)
+            apart = (100 - percent) * size // 100
+            side = rng.integers(0, 2, apart) * rng.integers(0, 2)
+            sets = [np.sort(np.concatenate([union[apart:], union[:apart][side == k]])) for k in (0, 1)]
+            (a, least_a), (b, least_b) = (shingle_join.class_keys(s, percent) for s in sets)
+            assert len(np.intersect1d(a, b)) >= max(least_a, least_b, 1)
+
+
+def test_documents_of_quoted_sentences_are_not_compared(spark, monkeypatch):
+    """Every shingle also stands in other documents, but no two documents are similar."""
+    sentences = [prose(1000 + k, 12) for k in range(200)]
+    texts = [" ".join(sentences[(k * step + k // 20) % 200] for step in range(1, 49, 2)) for k in range(60)]
+    compared, links = [], shingle_join._links
+
+    def counted(docs, members, *others):
+        compared.append(members.count())
+        return links(docs, members, *others)
+
+    monkeypatch.setattr(shingle_join, "_links", counted)
+    rows = sorted(tuple(r) for r in shingle_join.similar_groups(documents(spark, texts), 3, 90).collect())
+    assert rows == linked_by_brute_force(texts, 3, 90)
+    assert compared == [0]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90])
 def test_prefix_tree_unites_what_all_pairs_do(percent):
     rng = random.Random(percent)
