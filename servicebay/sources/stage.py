@@ -23,6 +23,7 @@ from datetime import datetime
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ from servicebay.session import materialize
 
 LISTING_SCHEMA = "relative_path string, size bigint, modified timestamp"
 BYTES_PER_TASK = 64 * 1024 * 1024
+# Bytes of file contents after which a reading task hands over what it has read.
+BYTES_AT_ONCE = 1024 * 1024
+# Entries of a folder that a listing task hands over at a time.
+ENTRIES_AT_ONCE = 10_000
 
 
 def stage_files(doc_files: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -66,11 +71,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         for batch in batches:
             for folder in batch["relative_path"]:
                 entries = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/")))
-                found = [
-                    (e.path[len(base) :].lstrip("/"), e.size or 0, e.mtime, e.type == pafs.FileType.Directory)
-                    for e in entries
-                ]
-                yield pd.DataFrame(found, columns=["relative_path", "size", "modified", "is_folder"])
+                for first in range(0, len(entries), ENTRIES_AT_ONCE):
+                    found = [
+                        (e.path[len(base) :].lstrip("/"), e.size or 0, e.mtime, e.type == pafs.FileType.Directory)
+                        for e in entries[first : first + ENTRIES_AT_ONCE]
+                    ]
+                    yield pd.DataFrame(found, columns=["relative_path", "size", "modified", "is_folder"])
 
     tasks = spark.sparkContext.defaultParallelism
     folders = spark.createDataFrame([("",)], "relative_path string")
@@ -86,18 +92,24 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def scan_pdfs(spark: SparkSession, root: str) -> DataFrame:
     """``relative_path, size, content`` of every non-empty ``.pdf`` file under ``root``.
 
-    Only paths are shuffled; each task then reads about ``BYTES_PER_TASK``, one file at a time.
+    Only paths are shuffled; each task then reads about ``BYTES_PER_TASK`` and hands its files over in small batches.
     """
 
     def read(batches):
         fs, base = _open(root)
         for batch in batches:
-            for path, size in zip(batch["relative_path"], batch["size"]):
+            first, held, size = 0, [], 0
+            for row, path in enumerate(batch.column("relative_path").to_pylist(), 1):
                 with fs.open_input_stream(f"{base}/{path}") as file:
-                    yield pd.DataFrame({"relative_path": [path], "size": [size], "content": [file.read()]})
+                    held.append(file.read())
+                size += len(held[-1])
+                if size >= BYTES_AT_ONCE or row == len(batch):
+                    done = batch.slice(first, row - first)
+                    yield pa.record_batch([*done.columns, pa.array(held, pa.binary())], ["relative_path", "size", "content"])
+                    first, held, size = row, [], 0
 
     files = list_files(spark, root).filter(is_pdf(F.col("relative_path")) & (F.col("size") > 0))
     total = files.agg(F.sum("size")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total // BYTES_PER_TASK + 1)
     paths = files.select("relative_path", "size").repartition(tasks, "relative_path")
-    return paths.mapInPandas(read, "relative_path string, size bigint, content binary")
+    return paths.mapInArrow(read, "relative_path string, size bigint, content binary")

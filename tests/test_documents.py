@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +123,21 @@ def test_stage_listing_and_scan(spark, tmp_path):
     assert scanned == {k: v for k, v in files.items() if k.endswith(".pdf") and v}
 
 
+def test_stage_is_handed_over_in_small_batches(spark, tmp_path, monkeypatch):
+    for k in range(7):
+        (tmp_path / f"{k}.pdf").write_bytes(b"x" * (k + 1))
+
+    def small(rows, columns):
+        assert len(rows) <= 2
+        return pd.DataFrame(rows, columns=columns)
+
+    monkeypatch.setattr(stage, "pd", SimpleNamespace(DataFrame=small))
+    monkeypatch.setattr(stage, "ENTRIES_AT_ONCE", 2)
+    monkeypatch.setattr(stage, "BYTES_AT_ONCE", 5)
+    found = {r.relative_path: (r.size, bytes(r.content)) for r in stage.scan_pdfs(spark, str(tmp_path)).collect()}
+    assert found == {f"{k}.pdf": (k + 1, b"x" * (k + 1)) for k in range(7)}
+
+
 def test_stage_resolution_by_time(spark):
     from datetime import datetime
 
