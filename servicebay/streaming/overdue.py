@@ -1,82 +1,33 @@
 """Trucks that have gone too long without service, reported as records arrive.
 
-Each truck's service dates are kept in the stream's state. A gap between two of them is known at once. Whether a
-truck is overdue since its last service depends on the time that has passed, which is the latest service date in the
-stream. A timer waits for it, so that a truck is reported without a record of its own.
+Each truck's service days are kept in a table of changes, and so are the reports. A batch adds its days to them and
+compares what is overdue before and after. Time passes with the latest service date in the stream, so a truck is
+reported once its time is up, without a record of its own.
 
 Late records count, however old. They can fill a gap, which withdraws its report, or move the date of the next
-service, which corrects it. Each report is a row of a table of changes, so a repeated batch or a restart writes the
-same rows once more and readers see each report once.
+service, which corrects it. Days and reports become visible together. A repeated batch or a restart finds its days
+known and changes nothing.
 
-Spark drops records behind the watermark and fires timers by it. So the watermark runs ``LATEST_DAYS`` behind the
-stream, and the timers are set as much earlier.
+A batch reads the days of all trucks, one row for each truck, and compares them inside that row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, DateType, IntegerType, StringType, StructField, StructType
 
 from servicebay.session import materialize
 from servicebay.sources import changes
 
 INTERVAL_DAYS = 365
-# The oldest record that still counts, in days before the latest one: twenty years.
-LATEST_DAYS = 7300
-DAY_MS = 86_400_000
 REPORT_SCHEMA = StructType(
     [StructField("chassis_number", StringType()), *[StructField(c, DateType()) for c in ("last_service", "overdue_since", "next_service")]]
 )
 KEY = ["chassis_number", "last_service"]
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class ServiceGaps(StatefulProcessor):
-    """Reports of one truck as ``last`` and ``next`` service day; ``next`` is NULL while there is none.
-
-    Days count from 1970. ``waiting`` in the state says that the last service day is not reported as overdue yet.
-    """
-
-    def __init__(self, interval_days: int) -> None:
-        self.interval = interval_days
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("services", "days array<int>, waiting boolean")
-
-    def _reports(self, days: list[int], waiting: bool) -> dict[int, int | None]:
-        gaps: dict[int, int | None] = {a: b for a, b in pairwise(days) if b - a > self.interval}
-        return gaps if waiting or not days else gaps | {days[-1]: None}
-
-    def _timer(self, day: int) -> int:
-        """When the watermark shows that more than the interval has passed since ``day``, with half a day to spare."""
-        return (day + self.interval + 1 - LATEST_DAYS) * DAY_MS - DAY_MS // 2
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        known, waiting = self.state.get() if self.state.exists() else ([], True)
-        before = self._reports(known, waiting)
-        days = sorted({*known, *(r.day for r in rows)})
-        timer = self._timer(days[-1])
-        waiting = timerValues.getCurrentWatermarkInMs() < timer
-        if waiting and (not known or days[-1] != known[-1]):
-            self.handle.registerTimer(timer)
-        self.state.update((days, waiting))
-        after = self._reports(days, waiting)
-        for last in sorted(before.keys() | after.keys()):
-            if last not in after or last not in before or before[last] != after[last]:
-                yield Row(chassis_number=key[0], last=last, next=after.get(last), withdrawn=last not in after)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        days, waiting = self.state.get()
-        if waiting and self._timer(days[-1]) <= expiredTimerInfo.getExpiryTimeInMs():
-            self.state.update((days, False))
-            yield Row(chassis_number=key[0], last=days[-1], next=None, withdrawn=False)
+# Days count from 1970 and are in order.
+DAYS_SCHEMA = StructType([StructField("chassis_number", StringType()), StructField("days", ArrayType(IntegerType()))])
 
 
 def _table(spark: SparkSession, out: str) -> changes.ChangingTable:
@@ -88,6 +39,46 @@ def overdue_trucks(spark: SparkSession, out: str) -> DataFrame:
     return _table(spark, out).read()
 
 
+def _gaps(days: str, latest: int | None, interval_days: int) -> Column:
+    """``last, next`` of each service day that no other follows in time; ``next`` is NULL while there is none."""
+    spans = F.transform(days, lambda day, k: F.struct(day.alias("last"), F.get(days, k + 1).alias("next")))
+    return F.filter(spans, lambda s: F.coalesce(s["next"], F.lit(latest).cast("int")) - s["last"] > interval_days)
+
+
+def _apply_batch(spark: SparkSession, out: str, batch: DataFrame, interval_days: int) -> None:
+    """Add the ``chassis_number, day`` of a batch to the stored days, and bring the reports up to date."""
+    services = changes.ChangingTable(spark, out, "services", DAYS_SCHEMA, ["chassis_number"])
+    known = services.read().select("chassis_number", F.col("days").alias("known"))
+    arrived = batch.groupBy("chassis_number").agg(F.collect_set("day").alias("arrived"))
+    old, new = (F.coalesce(c, F.array().cast("array<int>")) for c in ("known", "arrived"))
+    trucks = materialize(
+        known.join(arrived, "chassis_number", "full").select(
+            "chassis_number", old.alias("known"), F.array_sort(F.array_union(old, new)).alias("days")
+        )
+    )
+    before, now = trucks.agg(F.max(F.array_max("known")), F.max(F.array_max("days"))).first()
+    gaps = trucks.select(
+        "chassis_number", _gaps("known", before, interval_days).alias("before"), _gaps("days", now, interval_days).alias("after")
+    )
+    reported = F.transform(F.array_except("after", "before"), lambda r: F.struct(r["last"], r["next"], F.lit(False).alias("withdrawn")))
+    withdrawn = F.transform(
+        F.array_except("before.last", "after.last"),
+        lambda last: F.struct(last.alias("last"), F.lit(None).cast("int").alias("next"), F.lit(True).alias("withdrawn")),
+    )
+    found = gaps.select("chassis_number", F.inline(F.concat(reported, withdrawn))).select(
+        "chassis_number",
+        F.date_from_unix_date("last").alias("last_service"),
+        F.date_from_unix_date(F.col("last") + interval_days + 1).alias("overdue_since"),
+        F.date_from_unix_date("next").alias("next_service"),
+        "withdrawn",
+    )
+    changed = trucks.filter(F.size("days") > F.size("known"))
+    change = changes.next_change(spark, out)
+    services.replace(change, changed, changed)
+    _table(spark, out).replace(change, found.filter("not withdrawn"), found)
+    changes.complete(spark, out, change)
+
+
 def start(
     spark: SparkSession,
     source: str,
@@ -102,37 +93,15 @@ def start(
     """Start the watch over a folder of service records; its reports are kept under ``out``."""
     service = spark.readStream.schema(schema).parquet(source)
     dated = service.filter(F.col("service_date").isNotNull() & F.col("chassis_number").isNotNull()).select(
-        "chassis_number", F.unix_date("service_date").alias("day"), F.col("service_date").cast("timestamp").alias("at")
-    )
-    reports = (
-        dated.withWatermark("at", f"{LATEST_DAYS} days")
-        .groupBy("chassis_number")
-        .transformWithState(ServiceGaps(interval_days), "chassis_number string, last int, next int, withdrawn boolean", "Update", "EventTime")
+        "chassis_number", F.unix_date("service_date").alias("day")
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        found = materialize(
-            batch.select(
-                "chassis_number",
-                F.date_from_unix_date("last").alias("last_service"),
-                F.date_from_unix_date(F.col("last") + interval_days + 1).alias("overdue_since"),
-                F.date_from_unix_date("next").alias("next_service"),
-                "withdrawn",
-            )
-        )
-        change = changes.next_change(spark, out)
-        _table(spark, out).replace(change, found.filter("not withdrawn"), found)
-        changes.complete(spark, out, change)
+        _apply_batch(spark, out, batch, interval_days)
 
-    writer = reports.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = dated.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    # Timers need this state store. A query takes the setting over when it starts, so others keep theirs.
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(PROVIDER, before)
+    return writer.start()
 
 
 # ---------------------------------------------------------------------------

@@ -31,3 +31,5 @@ def test_reports_come_once_and_late_records_correct_them(spark, tmp_path):
     # One late record moves the next service, the other one fills B's gap up to the present.
     assert feed(("A", "2021-06-01"), ("B", "2021-12-31")) == [("A", "2020-01-01", "2021-01-01", "2021-06-01")]
     assert feed(("A", "2020-12-31")) == []
+    # A record counts however late it comes, also after decades.
+    assert feed(("A", "1990-01-01")) == [("A", "1990-01-01", "1991-01-02", "2020-01-01")]
