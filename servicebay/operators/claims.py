@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -34,14 +34,23 @@ def coverage_terms(raw: DataFrame) -> DataFrame:
     )
 
 
+def widest_terms(terms: DataFrame) -> DataFrame:
+    """``part, model_number, months, miles`` of the terms that no other one of their part and model includes.
+
+    What any term covers, one of these covers as well. However many policies there are, few remain for a part.
+    """
+    longest = terms.groupBy("part", "model_number", "months").agg(F.max("miles").alias("miles"))
+    longer = Window.partitionBy("part", "model_number").orderBy(F.desc("months")).rowsBetween(Window.unboundedPreceding, -1)
+    included = F.coalesce(F.max("miles").over(longer) >= F.col("miles"), F.lit(False))
+    return longest.withColumn("_included", included).filter(~F.col("_included")).drop("_included")
+
+
 def claims_outside_coverage(terms: DataFrame, vehicles: DataFrame, sales: DataFrame, service: DataFrame) -> DataFrame:
     """Replaced parts of warranty claims that some policy names but none covers at the vehicle's age and mileage.
 
-    All terms of a part come in one row: per model and number of months only the most miles matter. So each part of
-    a claim meets one row, and the two ranges are tested there.
+    The widest terms of a part come in one row. So each part of a claim meets one row, and the two ranges are tested there.
     """
-    widest = terms.groupBy("part", "model_number", "months").agg(F.max("miles").alias("miles"))
-    by_part = widest.groupBy("part").agg(F.collect_list(F.struct("model_number", "months", "miles")).alias("_terms"))
+    by_part = widest_terms(terms).groupBy("part").agg(F.collect_list(F.struct("model_number", "months", "miles")).alias("_terms"))
     claims = service.filter(
         (F.col("service_type") == "WARRANTY")
         & F.col("chassis_number").isNotNull()

@@ -62,6 +62,15 @@ def test_coverage_at_month_ends_and_for_models_without_policy(spark):
     assert sorted(found) == [(1, "pump"), (3, "hose"), (4, "hose"), (5, "hose"), (6, "hose")]
 
 
+def test_terms_within_wider_ones_are_left_out(spark):
+    ranges = [(m, 1000 * miles) for m in range(1, 61) for miles in range(1, 4)] + [(12, 9000), (72, 500), (72, 400)]
+    given = [(f"p{k}", model, "hose", *r) for model in (None, "T4000") for k, r in enumerate(ranges)]
+    given.append(("q", "T6000", "hose", 1, 1))
+    found = rows_of(claims.widest_terms(spark.createDataFrame(given, TERMS)).select("model_number", "months", "miles"))
+    kept = [(12, 9000), (60, 3000), (72, 500)]
+    assert sorted(found, key=str) == sorted([(m, *r) for m in (None, "T4000") for r in kept] + [("T6000", 1, 1)], key=str)
+
+
 def _plus_months(day: date, months: int) -> date:
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
     return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
