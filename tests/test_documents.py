@@ -15,7 +15,7 @@ from table_helpers import ODD, SMALL, assert_matches_sql, duck, rows_of
 import stagewriter
 from pdfwriter import make_pdf
 from servicebay.functions.labels import labelled
-from servicebay.functions.pdf import PdfError, layout_text
+from servicebay.functions.pdf import PdfError, _tokens, layout_text
 from servicebay.operators import chunks, documents
 from servicebay.plans import documents as jobs
 from servicebay.sources import stage
@@ -83,6 +83,20 @@ def test_broken_files_raise(data):
         layout_text(data)
 
 
+def test_strings_are_read_in_runs():
+    class Content(bytes):
+        reads = 0
+
+        def __getitem__(self, key):
+            Content.reads += 1
+            return super().__getitem__(key)
+
+    content = Content(b"(" + b"a" * 5000 + b"\\051(" + b"b" * 5000 + b"))" + b" " * 5000 + b"[(" + b"c" * 5000 + b")] TJ")
+    found = [("str", b"a" * 5000 + b")(" + b"b" * 5000 + b")"), ("[",), ("str", b"c" * 5000), ("]",), ("op", b"TJ")]
+    assert list(_tokens(content)) == found
+    assert Content.reads < 50
+
+
 def test_extraction_keeps_going(spark, tmp_path):
     # One readable PDF and two deliberately corrupted ones, made up for the test.
     good = make_pdf([[(10, "fine")]])
